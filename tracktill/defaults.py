@@ -4,6 +4,9 @@ from datetime import date
 
 HOME_COUNTRY = "USA"
 
+# The catalog database in which jobs publish their tables.
+DATABASE = "music_store"
+
 # Reports never read the clock, so that a rerun gives the same answer.
 AS_OF = date(2020, 12, 30)
 

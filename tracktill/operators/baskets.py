@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracktill.operators.ranking import top_per_group
-from tracktill.session import materialize, small_table
+from tracktill.scratch import materialize, small_table
 
 BLOCK_SIZE = 1_000
 
@@ -129,13 +129,7 @@ class Baskets:
 
     def _pairs(self, skip: Sequence) -> DataFrame:
         """``basket``, ``item1`` < ``item2``, once each, for all baskets but those to ``skip``."""
-        later_items = F.slice("items", F.col("place") + 2, F.size("items"))
-        pairs = (
-            self._sets()
-            .where(F.size("items") > 1)
-            .select("basket", "items", F.posexplode("items").alias("place", "item1"))
-            .select("basket", "item1", F.explode(later_items).alias("item2"))
-        )
+        pairs = pairs_in_sets(self._sets())
         if self.wide is None:
             return pairs
         wide = self.wide.where(~F.col("basket").isin(*skip)) if skip else self.wide
@@ -187,6 +181,17 @@ class Baskets:
         )
 
 
+def pairs_in_sets(sets: DataFrame) -> DataFrame:
+    """Replace ``items``, a short sorted array, by a row for each ``item1`` < ``item2`` in it."""
+    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
+    return (
+        sets.where(F.size("items") > 1)
+        .select("*", F.posexplode("items").alias("place", "item1"))
+        .withColumn("item2", F.explode(later_items))
+        .drop("items", "place")
+    )
+
+
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Turn each row of ``item1`` and ``item2`` into two rows of ``item`` and ``partner``."""
     ways = F.array(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tracktill.operators.joins import join_with_nulls
-from tracktill.session import materialize, materialize_and_measure, small_table
+from tracktill.scratch import materialize, materialize_and_measure, small_table
 
 Order = Sequence[Column | str]
 

@@ -1,13 +1,8 @@
-"""Spark settings, and the shared folder in which jobs keep intermediate results."""
+"""Spark settings."""
 
-import tempfile
-import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 # Several plans let an aggregate reuse a join's partitioning. Without this setting Spark would
 # rather keep that partitioning than split a hot key.
@@ -44,54 +39,9 @@ def build_session(
     return SparkSession.builder.appName("tracktill").config(map=chosen).getOrCreate()
 
 
-def set_where_unset(spark: SparkSession, key: str, value: str) -> None:
-    """Give a runtime setting a value, unless the session's owner has chosen one."""
-    if spark.conf.get(key, None) is None:
+def set_where_unset(spark: SparkSession, key: str, value: str) -> bool:
+    """Give a runtime setting a value unless the session's owner has; tells whether it did."""
+    unset = spark.conf.get(key, None) is None
+    if unset:
         spark.conf.set(key, value)
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach: ``spark.checkpoint.dir``.
-
-    Only a single-machine session may fall back to a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tracktill-"))
-    return context.getCheckpointDir()
-
-
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/tracktill/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as a Parquet table in the shared folder.
-
-    The result outlives any executor and has no lineage. Unlike a row checkpoint it has a known
-    size, from which Spark chooses later joins, and its readers skip the columns they don't need.
-    """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch/rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`materialize`, and evaluate aggregates of the rows in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A few rows held in the plan itself, so that reading them starts no Python workers."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return unset

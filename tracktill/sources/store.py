@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import functools
 import os
 import threading
@@ -9,7 +10,8 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracktill.session import SPLIT_HOT_JOINS, materialize, set_where_unset
+from tracktill.scratch import materialize
+from tracktill.session import SPLIT_HOT_JOINS, set_where_unset
 from tracktill.sources.schemas import (
     MAY_REPEAT,
     SCHEMAS,
@@ -21,6 +23,9 @@ from tracktill.sources.schemas import (
 
 Reader = Callable[[str], DataFrame]
 
+# By default a stream ignores a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 class Store:
     """Gives the reports their input tables by name.
@@ -30,14 +35,24 @@ class Store:
     """
 
     def __init__(
-        self, spark: SparkSession, read: Reader, inspect: Reader | None = None, repeats: bool = True
+        self,
+        spark: SparkSession,
+        read: Reader,
+        inspect: Reader | None = None,
+        stream: Reader | None = None,
+        repeats: bool = True,
+        origin: str | None = None,
     ):
         """``inspect`` reads a table with the types it really has, if ``read`` imposes them."""
         set_where_unset(spark, SPLIT_HOT_JOINS, "true")
         self.spark = spark
+        self.origin = origin
         self._read = functools.cache(read)
         self._inspect = inspect or read
+        self._stream = stream or read
         self._repeats = repeats
+        self._stages: dict[Callable, DataFrame] | None = None
+        self._locks: dict[Callable, threading.Lock] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Store:
@@ -45,27 +60,46 @@ class Store:
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str | os.PathLike, file_format: str = "parquet"
+        cls,
+        spark: SparkSession,
+        folder: str | os.PathLike,
+        file_format: str = "parquet",
+        files_per_batch: int | None = None,
     ) -> Store:
-        """Exports named ``<table>.parquet`` or ``<table>.orc``, each a file or a folder."""
+        """Exports named ``<table>.parquet`` or ``<table>.orc``, each a file or a folder.
+
+        Streams follow such a folder as files land in it, ``files_per_batch`` at a time.
+        """
 
         def path(table: str) -> str:
             return f"{folder}/{table}.{file_format}"
 
+        def stream(table: str) -> DataFrame:
+            # A plain path would have to be a folder; a pattern may also match a single file.
+            pattern = f"{folder}/{{{table}}}.{file_format}"
+            pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+            return spark.readStream.load(
+                pattern, file_format, SCHEMAS[table], maxFileAge=ANY_FILE_AGE, **pace
+            )
+
         return cls(
             spark,
             read=lambda table: spark.read.load(path(table), file_format, SCHEMAS[table]),
             inspect=lambda table: spark.read.load(path(table), file_format),
+            stream=stream,
+            origin=str(folder).rstrip("/"),
         )
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Store:
         """Tables that the load job published. Their keys are verified, so repeats aren't sought."""
-        return cls(spark, lambda table: spark.table(f"{database}.{table}"), repeats=False)
+        return cls(
+            spark, lambda table: spark.table(f"{database}.{table}"), repeats=False, origin=database
+        )
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **tables: DataFrame) -> Store:
-        """DataFrames from any other source. Only the tables that a report reads are needed."""
+        """Batch or streaming DataFrames from any other source; only those in use are needed."""
         return cls(spark, tables.__getitem__)
 
     def check(self, tables: Iterable[str] = TABLES) -> None:
@@ -82,6 +116,10 @@ class Store:
         """All rows of a table, copies included."""
         return self._read(table)
 
+    def stream(self, table: str) -> DataFrame:
+        """The rows of a table as they arrive, copies included."""
+        return self._stream(table)
+
     def once(self, table: str, *columns: str) -> DataFrame:
         """The table's key and the named columns, with each row once.
 
@@ -125,19 +163,13 @@ class Store:
 
     def sharing_stages(self) -> Store:
         """The same tables, for running many reports: see :func:`shared_stage`."""
-        return _SharingStore(self.spark, self._read, self._inspect, self._repeats)
-
-    def stage(self, build: Callable[[Store], DataFrame]) -> DataFrame:
-        return build(self)
-
-
-class _SharingStore(Store):
-    def __init__(self, *arguments):
-        super().__init__(*arguments)
-        self._stages: dict[Callable, DataFrame] = {}
-        self._locks: dict[Callable, threading.Lock] = {}
+        sharing = copy.copy(self)
+        sharing._stages, sharing._locks = {}, {}
+        return sharing
 
     def stage(self, build: Callable[[Store], DataFrame]) -> DataFrame:
+        if self._stages is None:
+            return build(self)
         with self._locks.setdefault(build, threading.Lock()):
             if build not in self._stages:
                 self._stages[build] = materialize(build(self))

@@ -15,8 +15,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tracktill.operators.joins import join_with_nulls
+from tracktill.scratch import materialized, small_table
+from tracktill.sources.files import Folder
 
 WRITE_NO = "write_no"
 
@@ -57,7 +58,7 @@ class StoredTable:
         self.spark = spark
         self.key = list(key)
         self.partition_by = partition_by
-        self._files = _Folder(spark, folder)
+        self._files = Folder(spark, folder)
         self.folder = self._files.address
 
     @property
@@ -90,27 +91,37 @@ class StoredTable:
             rows = self._overlay(rows, changes)
         return rows.select(*schema.names)
 
-    def replace(self, rows: DataFrame, **notes) -> None:
-        """Make ``rows`` the whole table."""
+    def create(self, schema: StructType | str) -> None:
+        """Start the table without rows, unless it exists."""
+        if not self.exists:
+            schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            self._advance(Commit(), {}, schema=schema.jsonValue())
+
+    def replace(
+        self, rows: DataFrame, inspect: Callable[[DataFrame], dict] | None = None, **notes
+    ) -> None:
+        """Make ``rows`` the whole table.
+
+        ``inspect`` sees the written rows before the commit. It returns further notes, or raises to
+        leave the table as it was.
+        """
         current = self._commit()
-        self._advance(
-            current,
-            notes,
-            schema=rows.schema.jsonValue(),
-            folders=self._write(rows),
-            upserts=[],
-            increments=0,
-        )
+        folders = self._write(rows)
+        if inspect:
+            notes |= inspect(self._scan(folders, rows.schema))
+        schema = rows.schema.jsonValue()
+        self._advance(current, notes, schema=schema, folders=folders, upserts=[], increments=0)
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add ``rows`` to the table."""
         current = self._commit()
-        if not current.version:
+        rows = _shaped_like(current, rows)
+        if not current.folders:
             self.replace(rows, **notes)
         elif current.upserts or current.increments >= MAX_INCREMENTS:
             self.replace(self.read().unionByName(rows), **notes)
         else:
-            folders = [*current.folders, *self._write(_shaped_like(current, rows))]
+            folders = [*current.folders, *self._write(rows)]
             self._advance(current, notes, folders=folders, increments=current.increments + 1)
 
     def upsert(self, rows: DataFrame, **notes) -> None:
@@ -118,14 +129,28 @@ class StoredTable:
         if not self.key:
             raise ValueError("An upsert needs the table's key")
         current = self._commit()
-        if not current.version:
+        rows = _shaped_like(current, rows)
+        if not current.folders:
             self.replace(rows, **notes)
         elif current.increments >= MAX_INCREMENTS:
-            self.replace(self._overlay(self.read(), _shaped_like(current, rows)), **notes)
+            self.replace(self._overlay(self.read(), rows), **notes)
         else:
-            upserts = [*current.upserts, *self._write(_shaped_like(current, rows))]
+            upserts = [*current.upserts, *self._write(rows)]
             self._advance(current, notes, upserts=upserts, increments=current.increments + 1)
 
+    def accumulate(
+        self, increments: DataFrame, combine: Mapping[str, Callable] | None = None, **notes
+    ) -> None:
+        """Upsert one row per key, summed with the stored one or joined to it by ``combine``."""
+        if not self._commit().folders:
+            self.upsert(increments, **notes)
+            return
+        values = increments.drop(*self.key).columns
+        combined = [(combine or {}).get(name, F.sum)(name).alias(name) for name in values]
+        with materialized(self.spark, increments) as fresh:
+            touched = join_with_nulls(self.read(), fresh.select(*self.key), self.key, "left_semi")
+            self.upsert(touched.unionByName(fresh).groupBy(*self.key).agg(*combined), **notes)
+
     def replace_partitions(self, rows: DataFrame, days: Iterable[date | None]) -> None:
         """Make ``rows`` the content of the named partitions, leaving the others' files alone."""
         current = self._commit()
@@ -184,12 +209,14 @@ class StoredTable:
         return unchanged.unionByName(changes)
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(schema)).add(WRITE_NO, "long"))
+        schema = StructType(list(schema)).add(WRITE_NO, "long")
+        if not folders:
+            return small_table(self.spark, [], schema)
         paths = [f"{self.folder}/{folder}" for folder in folders]
-        return reader.option("basePath", self.folder).parquet(*paths)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
     def _writes(self) -> list[str]:
-        return [name for name in self._files.names(".") if name.startswith(f"{WRITE_NO}=")]
+        return [name for name in self._files.names() if name.startswith(f"{WRITE_NO}=")]
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write to a subfolder that no earlier attempt has used; returns the folders with rows."""
@@ -215,44 +242,11 @@ class StoredTable:
 
 def _shaped_like(commit: Commit, rows: DataFrame) -> DataFrame:
     """``rows`` with the stored columns and types, so that all of a table's files agree."""
+    if not commit.version:
+        return rows
     schema = StructType.fromJson(commit.schema)
     return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
 
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-class _Folder:
-    """Small files in a folder of any file system that Spark can reach."""
-
-    def __init__(self, spark: SparkSession, address: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        root = self._path(str(address))
-        self._system = root.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.address = self._system.makeQualified(root).toString()
-
-    def names(self, subfolder: str) -> list[str]:
-        path = self._path(self.address, subfolder)
-        if not self._system.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
-
-    def read(self, name: str) -> str:
-        stream = self._system.open(self._path(self.address, name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create(self, name: str, text: str) -> None:
-        """Make a new file appear with all its text at once."""
-        target = self._path(self.address, name)
-        draft = self._path(self.address, f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(f"Another job wrote {self.address}/{name} first")
