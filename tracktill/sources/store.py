@@ -161,6 +161,18 @@ class Store:
         for table in TABLES:
             self.whole(table).createOrReplaceTempView(table)
 
+    def checking_schemas(self) -> Store:
+        """The same tables, each passed through :meth:`check` when it is first used."""
+
+        @functools.cache
+        def checked(table: str) -> DataFrame:
+            self.check([table])
+            return self._read(table)
+
+        checking = copy.copy(self)
+        checking._read = checked
+        return checking
+
     def sharing_stages(self) -> Store:
         """The same tables, for running many reports: see :func:`shared_stage`."""
         sharing = copy.copy(self)
