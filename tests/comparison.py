@@ -1,5 +1,6 @@
 """Comparing a Spark result with what DuckDB computes from the same files."""
 
+import importlib.util
 import math
 from collections import Counter
 from pathlib import Path
@@ -60,3 +61,16 @@ def assert_matches_sql(result: DataFrame, folder, sql: str) -> int:
     expected = connection.sql(sql).fetchall()
     assert_same_rows(rows_of(result), expected)
     return len(expected)
+
+
+def sql_for(function) -> str | None:
+    """The statement of the same name in the ``_sql`` module beside the function's own."""
+    module = f"{function.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), function.__name__.upper(), None)
+
+
+def shown(result: DataFrame, *columns: str) -> list[str]:
+    """Rows as short texts, for comparing with results worked out by hand."""
+    return [" | ".join(map(str, row)) for row in rows_of(result, *columns)]

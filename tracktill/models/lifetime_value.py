@@ -9,13 +9,13 @@ from tracktill.defaults import AS_OF
 from tracktill.functions.dates import add_months, midnight
 from tracktill.models.evaluation import rank_correlation, save_with_quality
 from tracktill.models.history import features, net_spend, snapshots
-from tracktill.models.linear import fit_amount
+from tracktill.models.linear import fit_count
 from tracktill.sources.store import Source, Store
 
 CUT = date(AS_OF.year, 1, 1)
 
-# The log of about the largest amount that a money column holds; it keeps every prediction finite.
-MAX_LOG_SPEND = 41.0
+# A customer's own order value is blended with this many orders of the typical customer.
+TYPICAL_ORDERS = 4
 
 
 def lifetime_value_quality(predictions: DataFrame) -> DataFrame:
@@ -43,14 +43,19 @@ def lifetime_value_prediction(
 ) -> DataFrame:
     """Each earlier buyer's predicted and actual invoiced spend in the ``months`` from ``cut``.
 
-    A regression on tenure and purchase history learns from the ``months`` before the cut. If the
-    store is too young for that, customers are expected to spend again what they have spent so far.
+    The prediction is a number of invoices, which a regression on tenure and purchase history learns
+    from the ``months`` before the cut, times the customer's order value. Kept apart like this, one
+    absurd invoice total hardly affects the other customers.
     """
     within_horizon = F.col("invoice_date") < midnight(add_months(cut, months))
     training, current = snapshots(Store.open(spark, source), cut, months, within_horizon)
-    model = fit_amount(training, features(), F.col("next_spend"))
-    spend = F.exp(F.least(model.score, F.lit(MAX_LOG_SPEND))) if model else net_spend()
+    inputs = {name: value for name, value in features().items() if name != "order_value"}
+    invoices = F.exp(fit_count(training, inputs, F.col("next_invoices")).score)
+    typical = current.agg(F.expm1(F.avg(features()["order_value"]))).scalar()
+    order_value = (net_spend() + TYPICAL_ORDERS * typical) / (F.col("invoices") + TYPICAL_ORDERS)
     predictions = current.select(
-        "customer_id", spend.alias("predicted_spend"), F.col("next_spend").alias("actual_spend")
+        "customer_id",
+        (invoices * order_value).alias("predicted_spend"),
+        F.col("next_spend").alias("actual_spend"),
     )
     return save_with_quality("lifetime-value", predictions, lifetime_value_quality, output)

@@ -38,7 +38,7 @@ class LinearModel:
 
     @property
     def score(self) -> Column:
-        """The log of the odds for a chance, and the log of the expected value for an amount."""
+        """The log of the odds for a chance, and the log of the expected value for a count."""
         return self.intercept + self.effect_of(self.effects)
 
 
@@ -61,15 +61,15 @@ def fit_chance(rows: DataFrame, features: Mapping[str, Column], outcome: Column)
     return _fit(rows, scaled, outcome.cast("double"), "binomial")
 
 
-def fit_amount(
-    rows: DataFrame, features: Mapping[str, Column], amount: Column
-) -> LinearModel | None:
-    """Poisson regression, whose predictions add up to the total; None if there's nothing to fit."""
-    amount = F.greatest(amount.cast("double"), F.lit(0.0))
-    scaled = standardized(rows, {**features, "amount": amount})
-    if scaled.pop("amount", None) is None or not scaled:
-        return None
-    return _fit(rows, scaled, amount, "poisson")
+def fit_count(rows: DataFrame, features: Mapping[str, Column], count: Column) -> LinearModel:
+    """Poisson regression; with nothing to tell rows apart by, the smoothed overall mean."""
+    mean, varies = rows.agg(
+        (F.zeroifnull(F.sum(count)) + 1) / (F.count("*") + 1), F.max(count) > F.min(count)
+    ).collect()[0]
+    scaled = standardized(rows, features)
+    if not (varies and scaled):
+        return LinearModel(math.log(mean), {})
+    return _fit(rows, scaled, count.cast("double"), "poisson")
 
 
 def chance(log_odds: Column) -> Column:

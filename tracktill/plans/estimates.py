@@ -93,6 +93,8 @@ def approx_best_sellers(spark: SparkSession, source: Source, min_share: float =
             F.expr(f"approx_top_k_accumulate(track_id, {counters})").alias("sketch"),
             F.count("*").alias("lines"),
         )
+        # Grouped by a constant, since the ungrouped merge fails on a partition without sketches.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
             F.sum("lines").alias("lines"),

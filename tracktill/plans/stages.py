@@ -56,7 +56,7 @@ def billed_lines(store: Store, invoices: DataFrame, *line_columns: str) -> DataF
     largest table a second time. If one invoice is huge, Spark splits it and shuffles after all.
     """
     lines = store.delivered("invoice_line").select("invoice_line_id", "invoice_id", *line_columns)
-    return store.without_repeats("invoice_line", lines.join(invoices, "invoice_id"))
+    return store.without_repeats("invoice_line", lines.join(invoices.hint("merge"), "invoice_id"))
 
 
 def purchased_tracks(store: Store, *invoice_columns: str) -> DataFrame:

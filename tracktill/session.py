@@ -11,6 +11,9 @@ SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 SETTINGS = {
     SPLIT_HOT_JOINS: "true",
     "spark.sql.adaptive.enabled": "true",
+    # Compressed file sizes understate a table tenfold, so broadcast mostly by measured size.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -20,6 +23,8 @@ SETTINGS = {
 # One machine reads a few small files, which Spark's defaults would leave to a single core.
 LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.buffer.pageSize": "2m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.showConsoleProgress": "false",

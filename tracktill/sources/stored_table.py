@@ -39,6 +39,7 @@ MAX_INCREMENTS = 24
 class Commit:
     version: int = 0
     schema: dict | None = None
+    key: Sequence[str] = ()
     folders: Sequence[str] = ()
     upserts: Sequence[str] = ()
     increments: int = 0
@@ -46,7 +47,7 @@ class Commit:
 
 
 class StoredTable:
-    """A table in ``folder``; ``key`` serves upserts, and ``partition_by`` names a date column."""
+    """A table in ``folder``. Only writers need its ``key``, or the date it is partitioned by."""
 
     def __init__(
         self,
@@ -86,9 +87,9 @@ class StoredTable:
         if commit.upserts:
             changes = self._scan(commit.upserts, schema)
             if len(commit.upserts) > 1:
-                newest = changes.groupBy(*self.key).agg(F.max(WRITE_NO).alias(WRITE_NO))
-                changes = join_with_nulls(changes, newest, [*self.key, WRITE_NO], "left_semi")
-            rows = self._overlay(rows, changes)
+                newest = changes.groupBy(*commit.key).agg(F.max(WRITE_NO).alias(WRITE_NO))
+                changes = join_with_nulls(changes, newest, [*commit.key, WRITE_NO], "left_semi")
+            rows = _overlay(rows, changes, commit.key)
         return rows.select(*schema.names)
 
     def create(self, schema: StructType | str) -> None:
@@ -133,10 +134,11 @@ class StoredTable:
         if not current.folders:
             self.replace(rows, **notes)
         elif current.increments >= MAX_INCREMENTS:
-            self.replace(self._overlay(self.read(), rows), **notes)
+            self.replace(_overlay(self.read(), rows, self.key), **notes)
         else:
             upserts = [*current.upserts, *self._write(rows)]
-            self._advance(current, notes, upserts=upserts, increments=current.increments + 1)
+            increments = current.increments + 1
+            self._advance(current, notes, key=self.key, upserts=upserts, increments=increments)
 
     def accumulate(
         self, increments: DataFrame, combine: Mapping[str, Callable] | None = None, **notes
@@ -204,10 +206,6 @@ class StoredTable:
         }
         return [f"{self.folder}/{name}" for name in self._writes() if name not in used]
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = join_with_nulls(rows, changes.select(*self.key), self.key, "left_anti")
-        return unchanged.unionByName(changes)
-
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         schema = StructType(list(schema)).add(WRITE_NO, "long")
         if not folders:
@@ -240,6 +238,10 @@ class StoredTable:
         self._files.create(f"_commits/{commit.version}.json", json.dumps(dataclasses.asdict(commit)))
 
 
+def _overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    return join_with_nulls(rows, changes.select(*key), key, "left_anti").unionByName(changes)
+
+
 def _shaped_like(commit: Commit, rows: DataFrame) -> DataFrame:
     """``rows`` with the stored columns and types, so that all of a table's files agree."""
     if not commit.version:
