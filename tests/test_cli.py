@@ -30,7 +30,8 @@ def test_a_report_is_saved_under_its_name(spark, corner_shop, output):
 
 
 def test_reports_run_on_a_loaded_database(spark, corner_shop, output):
-    run(spark, "store_database_load", "--input", corner_shop, "--output", output, "--database", "db")
+    target = ("--output", output, "--database", "db")
+    run(spark, "store_database_load", "--input", corner_shop, *target)
     assert shown(run(spark, "churn_rate", "--input-database", "db")) == ["60.00"]
 
 

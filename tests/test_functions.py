@@ -34,7 +34,8 @@ def test_ratio_rounds_the_exact_quotient_once(spark, cents):
 
 
 def test_count_percent_is_exact(spark):
-    counts = [(part, whole) for whole in (0, 3, 800, 8 * 10**13) for part in (0, 1, whole // 7, whole)]
+    wholes = (0, 3, 800, 8 * 10**13)
+    counts = [(part, whole) for whole in wholes for part in (0, 1, whole // 7, whole)]
     rows = small_table(spark, counts, "part bigint, whole bigint")
     found = rows_of(rows.select(count_percent("part", "whole")))
     assert found == [(rounded(100 * part, whole, 2),) for part, whole in counts]

@@ -78,7 +78,8 @@ def test_a_reload_replaces_the_published_tables(spark, corner_shop, messy, outpu
     assert shown(spark.sql("SELECT COUNT(*) FROM reloaded.invoice")) == ["10"]
     store_database_load(spark, messy, output, "reloaded")
     for table in TABLES:
-        assert_matches_sql(spark.table(f"reloaded.{table}"), messy, f"SELECT DISTINCT * FROM {table}")
+        loaded = spark.table(f"reloaded.{table}")
+        assert_matches_sql(loaded, messy, f"SELECT DISTINCT * FROM {table}")
     published = Store.from_catalog(spark, "reloaded")
     assert_matches_sql(top_tracks(spark, published), messy, sql_for(top_tracks))
 
@@ -100,7 +101,8 @@ def test_later_readers_see_the_added_column(spark, corner_shop, output):
     files = data_files(output)
     assert rows_of(add_column(spark, corner_shop, output, "altered")) == first
     assert data_files(output) == files
-    for table in (spark.newSession().table("altered.album_with_year"), stored(spark, output, "album")):
+    published = spark.newSession().table("altered.album_with_year")
+    for table in (published, stored(spark, output, "album")):
         assert table.dtypes[-1] == ("ReleaseYear", "int")
         assert sorted(rows_of(table)) == sorted(first)
 
@@ -114,8 +116,8 @@ def test_a_late_or_unusable_notice_never_erases_a_year(spark, make_store, output
         (8, 3, "2001", "2020-09-01"),
         (9, 2, "2020", None),
     ]
-    album_release_backfill(spark, first, output, "dated")
-    album_release_backfill(spark, make_store(album=albums, album_release=later * 2), output, "dated")
+    for store in (first, make_store(album=albums, album_release=later * 2)):
+        album_release_backfill(spark, store, output, "dated")
     years = spark.table("dated.album_with_year")
     assert dict(rows_of(years, "album_id", "ReleaseYear")) == {1: 1999, 2: 2020}
     rejected = rows_of(stored(spark, output, "quarantine"), "notice_id", "reason")
@@ -161,7 +163,9 @@ def test_csv_lines_get_their_verdicts(spark, make_store, output):
     assert loaded[0] == (7, None, datetime(2020, 2, 29), ' A, "B"', None, "x\ny", Decimal("-1.5"))
     assert loaded[1][3] == 'long "text", ' * 50_000
     assert sorted(rows_of(stored(spark, output, "quarantine"))) == [
-        (*row, status) for row, (_, status) in zip(dump, verdicts) if status not in ("loaded", "header")
+        (*row, status)
+        for row, (_, status) in zip(dump, verdicts)
+        if status not in ("loaded", "header")
     ]
 
 
@@ -245,3 +249,22 @@ def test_rebuilding_months_leaves_the_others_untouched(spark, make_store, output
     ]
     assert before <= data_files(output)
     assert not any("2020-01-01" in str(path) for path in data_files(output) - before)
+
+
+def test_a_collation_merges_spellings_of_a_place(spark, corner_shop, make_store, output):
+    tables = stores.corner_shop()
+    tables["invoice"] = [
+        (*row[:3], row[3].lower().replace("a", "á"), *row[4:]) if row[0] % 2 else row
+        for row in tables["invoice"]
+    ]
+    store_report_run(spark, Store.open(spark, make_store(**tables)).collated(), output)
+
+    def plain(rows):
+        return [
+            tuple(each.lower().replace("á", "a") if isinstance(each, str) else each for each in row)
+            for row in rows
+        ]
+
+    for report in REPORTS:
+        found = rows_of(stored(spark, output, report.__name__))
+        assert_same_rows(plain(found), plain(sql_rows(corner_shop, sql_for(report))))

@@ -15,7 +15,7 @@ from tracktill.models.artist_taste import personal_artist_recommendations
 from tracktill.models.churn_risk import churn_prediction, churn_reasons
 from tracktill.models.clusters import customer_clusters
 from tracktill.models.genre_forecast import genre_revenue_forecast
-from tracktill.models.lifetime_value import lifetime_value_prediction
+from tracktill.models.lifetime_value import lifetime_value_prediction, segment_lifetime_value
 from tracktill.models.track_genres import track_genre_prediction
 from tracktill.plans.stages_sql import (
     ARTIST_TRACKS,
@@ -62,8 +62,8 @@ def test_churn_reasons_add_up_to_the_risk(spark, sample):
     assert chance.min() >= 0.5
     assert unexplained.std() < 1e-9
     assert customers.log_odds.is_monotonic_decreasing.all()
-    stayed = {customer for (customer,) in sql_rows(sample, f"SELECT customer_id FROM invoice WHERE {RECENT}")}
-    assert chance.index.isin(stayed).mean() < 0.2
+    stayed = sql_rows(sample, f"SELECT customer_id FROM invoice WHERE {RECENT}")
+    assert chance.index.isin([customer for (customer,) in stayed]).mean() < 0.2
 
 
 def test_churn_reasons_name_a_country_that_loses_its_customers(spark, make_store):
@@ -101,6 +101,14 @@ def test_lifetime_value(spark, sample, output):
     assert reported(spark, output) == pytest.approx(figures)
 
 
+def test_segments_are_worth_about_what_was_predicted(spark, sample):
+    found = frame(segment_lifetime_value(spark, sample))
+    assert len(found) == 6
+    assert tuple(found.iloc[0, :2]) == ("High Value", "Active")
+    actual = found.actual_per_customer.astype(float)
+    assert list(found.predicted_per_customer) == pytest.approx(list(actual), rel=0.35, abs=3)
+
+
 def test_clusters_are_tight(spark, sample):
     result = customer_clusters(spark, sample)
     measures = f"""SELECT customer_id, {DAYS_SINCE_LAST}, COUNT(*), {sum_or_zero("total")}

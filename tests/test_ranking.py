@@ -50,7 +50,8 @@ def test_running_sums_carry_across_ranges(spark, settings, group):
     rows = tied_rows(spark, 300)
     order = [F.desc("many"), "id", "tag"]
     window = Window.partitionBy(*group).orderBy(*order)
-    expected = rows.select("*", F.row_number().over(window), F.sum(F.zeroifnull("few")).over(window))
+    so_far = F.sum(F.zeroifnull("few")).over(window)
+    expected = rows.select("*", F.row_number().over(window), so_far)
     found = with_running_sums(rows, order, group, place=F.lit(1), so_far=F.col("few"))
     assert_same_rows(rows_of(found), rows_of(expected))
 

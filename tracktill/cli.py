@@ -63,6 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
         source.add_argument("--input", help="folder of exports")
         source.add_argument("--input-database", help="database published by store_database_load")
         command.add_argument("--input-format", choices=["parquet", "orc"], default="parquet")
+        command.add_argument("--collation", help="such as UNICODE_CI_AI (default: exact text)")
         command.add_argument("--output", help="folder to save in; otherwise rows are only shown")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         command.add_argument("--local-cores", type=int, help="run on this machine")
@@ -83,6 +84,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     else:
         store = Store.from_catalog(spark, options.input_database)
     store = store.checking_schemas()
+    if options.collation:
+        store = store.collated(options.collation)
     function = options.function
     arguments = {each.name: getattr(options, each.name) for each in _own_parameters(function)}
     if "output" in inspect.signature(function).parameters:

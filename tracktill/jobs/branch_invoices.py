@@ -13,9 +13,9 @@ from tracktill.sources.stored_table import StoredTable
 def invoice_dump_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load the first sound record of each invoice, and return every line with its ``status``.
 
-    Loaded records make up the table ``invoice``. Malformed lines, bad values and later repeats go to
-    ``quarantine`` with their file and text. Both are rebuilt from the whole dump, so a rerun loads
-    nothing twice.
+    Loaded records make up the table ``invoice``. Malformed lines, bad values and later repeats go
+    to ``quarantine`` with their file and text. Both are rebuilt from the whole dump, so a rerun
+    loads nothing twice.
     """
     output = output or new_folder(spark, "branch-invoices")
     parsed = materialize(parse_invoices(Store.open(spark, source).delivered("invoice_dump")))

@@ -12,7 +12,7 @@ unquoted AS (
            [NULLIF(NULLIF(IF(part[1] = '"', REPLACE(part[2:-2], '""', '"'), part), ''), '\N')
             FOR part IN [raw.a, raw.b, raw.c, raw.d, raw.e, raw.f, raw.g]] AS texts
     FROM split),
-judged AS (
+checked AS (
     SELECT dump_line_id,
            CASE WHEN well_formed IS NOT TRUE THEN 'malformed'
                 WHEN texts[1] = 'invoice_id' THEN 'header'
@@ -33,4 +33,4 @@ SELECT dump_line_id,
        CAST(sound[3] AS TIMESTAMP) AS invoice_date, sound[4] AS billing_country,
        sound[5] AS billing_state, sound[6] AS billing_city,
        CAST(sound[7] AS DECIMAL(10, 2)) AS total
-FROM judged WINDOW same AS (PARTITION BY CAST(sound[1] AS BIGINT))"""
+FROM checked WINDOW same AS (PARTITION BY CAST(sound[1] AS BIGINT))"""

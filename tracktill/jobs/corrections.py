@@ -61,8 +61,8 @@ def invoice_change_merge(
 ) -> DataFrame:
     """Merge the corrections into the job's own invoice table, and return its invoices.
 
-    An invoice's latest ``upsert`` or ``delete`` wins, in whatever runs and order they come, and only
-    the changed invoices are written. Unusable changes go to ``quarantine`` with a ``reason``.
+    An invoice's latest ``upsert`` or ``delete`` wins, in whatever runs and order they come, and
+    only the changed invoices are written. Unusable changes go to ``quarantine`` with a ``reason``.
     """
     output = output or new_folder(spark, "corrections")
     return _live(_merge_changes(Store.open(spark, source), output).read())

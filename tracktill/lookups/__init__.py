@@ -1,5 +1,6 @@
 """Short everyday questions about the store, each resting on one relational operation.
 
 They take ``(spark, source)`` like the reports, and double as patterns for analysts who are used to
-SQL: what a join, an aggregate or a window looks like here, with repeats, nulls and hot keys handled.
+SQL: what a join, an aggregate or a window looks like here, with repeats, nulls and hot keys
+handled.
 """

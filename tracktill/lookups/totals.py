@@ -17,7 +17,11 @@ from tracktill.sources.store import Source, Store
 def store_size(spark: SparkSession, source: Source) -> DataFrame:
     """One row: the number of customers, invoices and tracks."""
     store = Store.open(spark, source)
-    tables = {"customers": store.customers(), "invoices": store.invoices(), "tracks": store.tracks()}
+    tables = {
+        "customers": store.customers(),
+        "invoices": store.invoices(),
+        "tracks": store.tracks(),
+    }
     return spark.range(1).select(
         *[rows.agg(F.count("*")).scalar().alias(name) for name, rows in tables.items()]
     )

@@ -60,7 +60,7 @@ def churn_prediction(
     cut: date = CUT,
     months: int = CHURN_MONTHS,
 ) -> DataFrame:
-    """Each earlier buyer's chance of buying nothing in the ``months`` from ``cut``, and the outcome.
+    """Each buyer's chance of buying nothing in the ``months`` from ``cut``, and the outcome.
 
     A logistic regression learns from who stopped buying in the ``months`` before the cut.
     """
@@ -80,9 +80,10 @@ def churn_reasons(
 ) -> DataFrame:
     """For each customer at risk, a row per factor, from the one that raises the risk most.
 
-    The model is that of :func:`churn_prediction`, plus the churn in the customer's home country that
-    purchase histories don't explain. ``log_odds`` is a factor's effect against the average customer,
-    negative if it lowers the risk, and a customer's effects add up to their whole difference.
+    The model is that of :func:`churn_prediction`, plus the churn in the customer's home country
+    that purchase histories don't explain. ``log_odds`` is a factor's effect against the average
+    customer, negative if it lowers the risk, and a customer's effects add up to their whole
+    difference.
     """
     store = Store.open(spark, source)
     model, training, current = _learn(store, cut, months)

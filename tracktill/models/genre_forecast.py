@@ -77,7 +77,8 @@ def genre_revenue_forecast(
             .distinct()
             .withColumn("step", F.explode(F.sequence(F.lit(first), F.lit(last))))
             .join(monthly, ["genre_id", "step"], "left")
-            .withColumns({"revenue": or_zero("revenue"), "calendar_month": F.pmod("step", F.lit(12))})
+            .withColumn("revenue", or_zero("revenue"))
+            .withColumn("calendar_month", F.pmod("step", F.lit(12)))
         )
 
     history = every_month(-known_months, -1)

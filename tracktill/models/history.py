@@ -20,8 +20,8 @@ def snapshots(
 ) -> tuple[DataFrame, DataFrame]:
     """Customers to learn from and customers to predict for, from one pass over the invoices.
 
-    The first are seen ``months`` before ``cut``, with ``next_invoices`` and ``next_spend`` up to the
-    cut. The second are seen at the cut, with those two over the invoices ``within_horizon``.
+    The first are seen ``months`` before ``cut``, with ``next_invoices`` and ``next_spend`` up to
+    the cut. The second are seen at the cut, with those two over the invoices ``within_horizon``.
     """
     dated, training_cut = F.col("invoice_date"), add_months(cut, -months)
     seen_on = F.when(dated < midnight(cut), F.lit([training_cut, cut])).otherwise(F.lit([cut]))

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from tracktill.defaults import AS_OF
 from tracktill.functions.dates import add_months, midnight
+from tracktill.functions.money import exact_mean
 from tracktill.models.evaluation import rank_correlation, save_with_quality
 from tracktill.models.history import features, net_spend, snapshots
 from tracktill.models.linear import fit_count
+from tracktill.operators.ranking import first_per_group
+from tracktill.plans.segments import customer_value_segments
 from tracktill.sources.store import Source, Store
 
 CUT = date(AS_OF.year, 1, 1)
 
-# A customer's own order value is blended with this many orders of the typical customer.
-TYPICAL_ORDERS = 4
+# How many typical orders to blend into a customer's own; the training period picks one.
+BLENDS = (1, 2, 4, 8, 16, 32)
 
 
 def lifetime_value_quality(predictions: DataFrame) -> DataFrame:
@@ -34,6 +37,36 @@ def lifetime_value_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _expected_order_value(training: DataFrame, current: DataFrame) -> Column:
+    """A customer's mean order, pulled towards the store's as far as predicted best in training."""
+    own = net_spend() / F.col("invoices")
+    ceiling = current.agg(F.percentile_approx(own, 0.99)).scalar()
+    capped = current.select(F.least(own, ceiling).alias("order_value"))
+    typical = capped.agg(F.avg("order_value")).collect()[0][0] or 0.0
+
+    def blended(orders: int) -> Column:
+        return (net_spend() + orders * typical) / (F.col("invoices") + orders)
+
+    def error(orders: int) -> Column:
+        return F.sum(F.abs(blended(orders) * F.col("next_invoices") - F.col("next_spend")))
+
+    errors = training.agg(*[F.zeroifnull(error(orders)) for orders in BLENDS]).collect()[0]
+    return blended(min(zip(errors, BLENDS))[1])
+
+
+def _predicted_spend(store: Store, cut: date, months: int) -> DataFrame:
+    within_horizon = F.col("invoice_date") < midnight(add_months(cut, months))
+    training, current = snapshots(store, cut, months, within_horizon)
+    inputs = {name: value for name, value in features().items() if name != "order_value"}
+    invoices = F.exp(fit_count(training, inputs, F.col("next_invoices")).score)
+    order_value = _expected_order_value(training, current)
+    return current.select(
+        "customer_id",
+        (invoices * order_value).alias("predicted_spend"),
+        F.col("next_spend").alias("actual_spend"),
+    )
+
+
 def lifetime_value_prediction(
     spark: SparkSession,
     source: Source,
@@ -47,15 +80,29 @@ def lifetime_value_prediction(
     from the ``months`` before the cut, times the customer's order value. Kept apart like this, one
     absurd invoice total hardly affects the other customers.
     """
-    within_horizon = F.col("invoice_date") < midnight(add_months(cut, months))
-    training, current = snapshots(Store.open(spark, source), cut, months, within_horizon)
-    inputs = {name: value for name, value in features().items() if name != "order_value"}
-    invoices = F.exp(fit_count(training, inputs, F.col("next_invoices")).score)
-    typical = current.agg(F.expm1(F.avg(features()["order_value"]))).scalar()
-    order_value = (net_spend() + TYPICAL_ORDERS * typical) / (F.col("invoices") + TYPICAL_ORDERS)
-    predictions = current.select(
-        "customer_id",
-        (invoices * order_value).alias("predicted_spend"),
-        F.col("next_spend").alias("actual_spend"),
-    )
+    predictions = _predicted_spend(Store.open(spark, source), cut, months)
     return save_with_quality("lifetime-value", predictions, lifetime_value_quality, output)
+
+
+def segment_lifetime_value(
+    spark: SparkSession, source: Source, cut: date = CUT, months: int = 12
+) -> DataFrame:
+    """What each value and activity segment at ``cut`` is worth in the next ``months``.
+
+    A customer who bought in several countries belongs to the segment of the one where they spent
+    most. The predicted spend per customer bounds what a loyalty offer to that segment may cost.
+    """
+    store = Store.open(spark, source)
+    earlier = store.delivered("invoice").where(F.col("invoice_date") < midnight(cut))
+    profiles = customer_value_segments(spark, store.with_tables(invoice=earlier), as_of=cut)
+    main = first_per_group(profiles, ["customer_id"], [F.desc("total_spent"), "billing_country"])
+    return (
+        main.join(_predicted_spend(store, cut, months), "customer_id")
+        .groupBy("Cust_segment", "activity_status")
+        .agg(
+            F.count("*").alias("customers"),
+            F.avg("predicted_spend").alias("predicted_per_customer"),
+            exact_mean("actual_spend").alias("actual_per_customer"),
+        )
+        .orderBy(F.desc("predicted_per_customer"))
+    )

@@ -15,10 +15,22 @@ PRIOR_WEIGHT = 1.5
 
 
 def _genre_counts(labelled: DataFrame, *clue: str) -> DataFrame:
-    """Per value of a clue, a map from genre to tracks; no larger than the list of genres."""
+    """Per value of a clue: its ``total`` tracks, and a map with the ``tracks`` of each genre."""
     counts = labelled.groupBy(*clue, "known_genre_id").count()
-    entries = F.collect_list(F.struct("known_genre_id", "count"))
-    return counts.groupBy(*clue).agg(F.map_from_entries(entries))
+    tracks = F.map_from_entries(F.collect_list(F.struct("known_genre_id", "count")))
+    summary = F.struct(tracks.alias("tracks"), F.sum("count").alias("total"))
+    return counts.groupBy(*clue).agg(summary)
+
+
+def _votes(level: str) -> Column:
+    """The other tracks at this level that have the ``candidate`` genre."""
+    own_vote = F.col("candidate").eqNullSafe(F.col("known_genre_id")).cast("int")
+    return F.zeroifnull(F.try_element_at(f"by_{level}.tracks", "candidate") - own_vote)
+
+
+def _voters(level: str) -> Column:
+    """The other tracks at this level that have any genre."""
+    return F.zeroifnull(F.col(f"by_{level}.total") - F.isnotnull("known_genre_id").cast("int"))
 
 
 def track_genre_prediction(spark: SparkSession, source: Source) -> DataFrame:
@@ -37,34 +49,31 @@ def track_genre_prediction(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("composer", F.nullif(F.trim("composer"), F.lit("")))
     )
     labelled = tracks.where(F.isnotnull("known_genre_id"))
-    evidence = tracks.withColumn("by_catalogue", _genre_counts(labelled).scalar())
+    evidence = tracks
     for clue in CLUES:
         counts = _genre_counts(labelled, clue).toDF(clue, f"by_{clue}")
         evidence = join_summary(evidence, counts, clue, "left")
 
-    def other_tracks(level: str) -> Column:
-        total = F.aggregate(F.map_values(f"by_{level}"), F.lit(0.0), lambda sum_, n: sum_ + n)
-        return F.zeroifnull(total - F.isnotnull("known_genre_id").cast("int"))
+    # Of the genres that no clue names only the commonest can win, or the next without an own vote.
+    commonest = labelled.groupBy("genre_id").count().orderBy(F.desc("count"), "genre_id").limit(2)
+    named = [F.coalesce(F.map_keys(f"by_{clue}.tracks"), F.array()) for clue in CLUES]
+    candidates = evidence.withColumns(
+        {
+            "by_catalogue": _genre_counts(labelled).scalar(),
+            "commonest": commonest.agg(F.collect_list("genre_id")).scalar(),
+        }
+    ).withColumn("candidate", F.explode_outer(F.array_distinct(F.concat("commonest", *named))))
 
-    def other_votes(level: str, genre: Column) -> Column:
-        own_vote = genre.eqNullSafe(F.col("known_genre_id")).cast("int")
-        return F.zeroifnull(F.try_element_at(f"by_{level}", genre) - own_vote)
-
-    def option(genre: Column) -> Column:
-        chance = other_votes("catalogue", genre) / F.col("in_catalogue")
-        for clue in CLUES:
-            votes = other_votes(clue, genre) + PRIOR_WEIGHT * chance
-            chance = votes / (F.col(f"in_{clue}") + PRIOR_WEIGHT)
-        return F.struct((-chance).alias("against"), genre.alias("genre"))
-
-    seen = F.filter(F.map_keys("by_catalogue"), lambda genre: other_votes("catalogue", genre) > 0)
+    chance = F.try_divide(F.nullifzero(_votes("catalogue")), _voters("catalogue"))
+    for clue in CLUES:
+        chance = (_votes(clue) + PRIOR_WEIGHT * chance) / (_voters(clue) + PRIOR_WEIGHT)
+    likeliest = F.when(F.isnotnull("chance"), F.struct(-F.col("chance"), "candidate"))
     return (
-        evidence.withColumns({f"in_{level}": other_tracks(level) for level in ("catalogue", *CLUES)})
-        .withColumn("best", F.array_min(F.transform(seen, option)))
-        .select(
-            "track_id",
-            "known_genre_id",
-            F.col("best.genre").alias("predicted_genre_id"),
-            (-F.col("best.against")).alias("confidence"),
+        candidates.withColumn("chance", chance)
+        .groupBy("album_id", "track_id", "known_genre_id")
+        .agg(
+            F.min_by("candidate", likeliest).alias("predicted_genre_id"),
+            F.max("chance").alias("confidence"),
         )
+        .drop("album_id")
     )

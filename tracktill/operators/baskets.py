@@ -13,11 +13,12 @@ No basket is capped or sampled, and the result does not depend on the route.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracktill.operators.joins import broadcast_if_few
 from tracktill.operators.ranking import top_per_group
 from tracktill.scratch import materialize, small_table
 
@@ -29,11 +30,15 @@ MAX_GIANTS = 8
 
 @dataclass(frozen=True)
 class Baskets:
-    """Holdings, that is rows of ``basket`` and ``item``, sorted into their routes."""
+    """Holdings, that is rows of ``basket`` and ``item``, sorted into their routes.
+
+    ``sets`` has the ``items`` of each ordinary basket, and ``wide`` the distinct holdings of all
+    others with the basket's ``width``. ``giants`` lists the widest of those, in order.
+    """
 
     count: int
     block_size: int
-    ordinary: DataFrame
+    sets: DataFrame
     wide: DataFrame | None = None
     giants: Sequence = ()
 
@@ -48,25 +53,30 @@ class Baskets:
         that hold no item.
         """
         sizes = (holdings if lines is None else lines).groupBy("basket").count()
-        count, widest = sizes.agg(F.count("*"), F.max("count")).collect()[0]
-        if not count or widest <= block_size:
-            return cls(count, block_size, holdings)
+        too_long = F.col("count") > block_size
+        count, n_long = sizes.agg(F.count("*"), F.count_if(too_long)).collect()[0]
+        if not n_long:
+            return cls(count, block_size, _as_sets(holdings))
 
-        long_baskets = materialize(sizes.where(F.col("count") > block_size).select("basket"))
+        long_baskets = broadcast_if_few(materialize(sizes.where(too_long).select("basket")), n_long)
         wide = materialize(holdings.join(long_baskets, "basket", "left_semi").distinct())
         widths = materialize(wide.groupBy("basket").agg(F.count("*").alias("width")))
         giants = widths.where(F.col("width") > block_size).orderBy(F.desc("width"), "basket")
         return cls(
             count,
             block_size,
-            ordinary=holdings.join(long_baskets, "basket", "left_anti"),
+            sets=_as_sets(holdings.join(long_baskets, "basket", "left_anti")),
             wide=wide.join(widths, "basket"),
             giants=[row.basket for row in giants.take(MAX_GIANTS)],
         )
 
+    def materialized(self) -> Baskets:
+        """The same baskets, gathered only once for several questions."""
+        return replace(self, sets=materialize(self.sets))
+
     def item_counts(self) -> DataFrame:
         """``item`` and the number of ``baskets`` that hold it."""
-        held = self._sets().select(F.explode("items").alias("item"))
+        held = self.sets.select(F.explode("items").alias("item"))
         if self.wide is not None:
             held = held.unionByName(self.wide.select("item"))
         return held.groupBy("item").agg(F.count("*").alias("baskets"))
@@ -110,26 +120,22 @@ class Baskets:
             .select(F.struct("basket", "anchor").alias("basket"), F.col("follower").alias("item"))
         )
         if self.wide is None:
-            around_anchors = Baskets(self.count, self.block_size, followers)
+            around_anchors = Baskets(self.count, self.block_size, _as_sets(followers))
         else:
             around_anchors = Baskets.of(materialize(followers), block_size=self.block_size)
         trios = around_anchors._pairs(skip=()).join(frequent, ["item1", "item2"], "left_semi")
-        members = F.sort_array(F.array("anchor", "item1", "item2"))
+        counts = _count(trios, "basket.anchor", "item1", "item2")
+        ordered = F.sort_array(F.array("anchor", "item1", "item2"))
         names = ["item1", "item2", "item3"]
-        counts = _count(trios.select("basket.anchor", "item1", "item2"), "anchor", "item1", "item2")
-        counts = counts.select(*[members[i].alias(name) for i, name in enumerate(names)], "together")
+        counts = counts.select(*[ordered[n].alias(names[n]) for n in range(3)], "together")
         return self._credit(counts, names, giants).where(F.col("together") >= min_baskets)
 
     def _giants_below(self, min_baskets: int) -> Sequence:
         return self.giants[: max(min_baskets - 1, 0)]
 
-    def _sets(self) -> DataFrame:
-        items = F.sort_array(F.collect_set("item"))
-        return self.ordinary.groupBy("basket").agg(items.alias("items"))
-
     def _pairs(self, skip: Sequence) -> DataFrame:
         """``basket``, ``item1`` < ``item2``, once each, for all baskets but those to ``skip``."""
-        pairs = pairs_in_sets(self._sets())
+        pairs = pairs_in_sets(self.sets)
         if self.wide is None:
             return pairs
         wide = self.wide.where(~F.col("basket").isin(*skip)) if skip else self.wide
@@ -170,10 +176,8 @@ class Baskets:
         contenders = lowest.collect()
         best = []
         for mask in {contender.mask for contender in contenders}:
-            ranked = sorted(
-                (-(mask & other).bit_count(), partner) for other, partner in contenders if mask & other
-            )
-            best += [(mask, partner) for _, partner in ranked[: k + 1]]
+            ranked = sorted((-(mask & other).bit_count(), partner) for other, partner in contenders)
+            best += [(mask, partner) for shared, partner in ranked[: k + 1] if shared]
         return (
             masks.join(F.broadcast(small_table(masks.sparkSession, best, lowest.schema)), "mask")
             .where(F.col("item") != F.col("partner"))
@@ -201,6 +205,12 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(ways), *pairs.drop("item1", "item2").columns)
 
 
+def _as_sets(ordinary: DataFrame) -> DataFrame:
+    """Shuffles the plain rows, which for baskets of checked size is cheaper than partial sets."""
+    items = F.sort_array(F.collect_set("item"))
+    return ordinary.repartition("basket").groupBy("basket").agg(items.alias("items"))
+
+
 def _count(rows: DataFrame, *members: str) -> DataFrame:
     return rows.groupBy(*members).agg(F.count("*").alias("together"))
 

@@ -1,4 +1,4 @@
-"""Two joins that Spark's own ``join`` does not quite give."""
+"""Helpers for the joins that Spark's own ``join`` does not quite give."""
 
 import functools
 from collections.abc import Iterable, Sequence
@@ -6,6 +6,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Some tens of megabytes in memory, for rows of a few numbers.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` narrow rows for broadcast, or leave them to a shuffle if they are too many."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"

@@ -1,22 +1,28 @@
 """Ranks, running sums and equal-count tiles over a whole table.
 
 A window without partitions moves every row to one task. Here the rows are split into ordered
-ranges instead. Each range is ranked by itself and shifted by what the ranges before it hold, and
-only one summary row per range is ever collected.
+ranges instead. Each range is ranked by itself and shifted by what the ranges before it hold.
 """
 
 import bisect
 import itertools
-from collections.abc import Callable, Collection, Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tracktill.operators.joins import join_with_nulls
-from tracktill.scratch import materialize, materialize_and_measure, small_table
+from tracktill.scratch import materialize
 
 Order = Sequence[Column | str]
 
+FROM_START = Window.unboundedPreceding
+
+# A quantile sketch misplaces a value by at most one in this many rows.
+SKETCH_ACCURACY = 1_000
+
 
 def top_per_group(
     rows: DataFrame,
@@ -50,31 +56,24 @@ def with_running_sums(
     """Add each term's sum from the first row of the table, or ``group``, through the current one.
 
     ``order`` must leave no ties within a group. A group may be of any size: it spans as many
-    ranges as it needs, and only the last group of a range can carry over into the next.
+    ranges as it needs.
     """
-    ranged = _in_ranges(rows, [*group, *order]).withColumn("_group", F.struct(F.lit(0), *group))
-    terms = {name: F.coalesce(term, F.lit(0)) for name, term in terms.items()}
-    totals = ranged.groupBy("_range", "_group").agg(
-        *[F.sum(term).alias(f"_before_{name}") for name, term in terms.items()]
+    ranged = _in_ranges(rows.withColumn("_group", F.struct(F.lit(0), *group)), [*group, *order])
+    terms = {name: F.zeroifnull(term) for name, term in terms.items()}
+    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(FROM_START, -1)
+    # Only one group can straddle the start of a range, so this has at most one row per range.
+    carried = (
+        ranged.groupBy("_range", "_group")
+        .agg(*[F.sum(term).alias(name) for name, term in terms.items()])
+        .withColumns({f"_{name}": F.sum(name).over(earlier) for name in terms})
+        .drop(*terms)
+        .dropna()
     )
-    if group:
-        totals = first_per_group(totals, ["_range"], [F.desc("_group")])
-
-    carried, open_group, before = [], None, []
-    for number, last_group, *sums in sorted(totals.collect(), key=lambda row: row["_range"]):
-        if open_group is not None:
-            carried.append((number, open_group, *before))
-        if last_group == open_group:
-            sums = [so_far + more for so_far, more in zip(before, sums)]
-        open_group, before = last_group, sums
-
-    one_row_per_range = F.broadcast(small_table(rows.sparkSession, carried, totals.schema))
-    within = Window.partitionBy("_range", *group).orderBy(*order)
-    within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.join(one_row_per_range, ["_range", "_group"], "left").select(
+    within = Window.partitionBy("_range", *group).orderBy(*order).rowsBetween(FROM_START, 0)
+    return ranged.join(F.broadcast(carried), ["_range", "_group"], "left").select(
         *rows.columns,
         *[
-            (F.zeroifnull(f"_before_{name}") + F.sum(term).over(within)).alias(name)
+            (F.zeroifnull(f"_{name}") + F.sum(term).over(within)).alias(name)
             for name, term in terms.items()
         ],
     )
@@ -99,25 +98,26 @@ def with_rank(rows: DataFrame, measure: str, dense: bool = False) -> DataFrame:
     return join_with_nulls(rows, ranks, [measure])
 
 
-def rows_at(rows: DataFrame, order: Order, positions: Collection[int]) -> dict[int, Row]:
+def _locate(position: int, sizes: Sequence[int]) -> tuple[int, int]:
+    """Which of several consecutive parts holds a zero-based position, and where in that part."""
+    starts = [0, *itertools.accumulate(sizes)]
+    part = bisect.bisect_right(starts, position) - 1
+    return part, position - starts[part]
+
+
+def rows_at(rows: DataFrame, order: Order, positions: Sequence[int]) -> list[Row]:
     """The rows at a few zero-based positions. Only the ranges that hold one are sorted."""
-    if not positions:
-        return {}
     ranged = _in_ranges(rows, order)
     numbers, sizes = zip(*sorted(ranged.groupBy("_range").count().collect()))
-    starts = [0, *itertools.accumulate(sizes)]
-    wanted = {}
-    for position in positions:
-        index = bisect.bisect_right(starts, position) - 1
-        wanted[numbers[index], position - starts[index] + 1] = position
-
+    spots = [(numbers[part], place) for part, place in (_locate(each, sizes) for each in positions)]
+    place_in_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
     near = (
-        ranged.where(F.col("_range").isin([number for number, _ in wanted]))
-        .withColumn("_place", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-        .where(F.col("_place").isin([place for _, place in wanted]))
+        ranged.where(F.col("_range").isin([number for number, _ in spots]))
+        .select("_range", place_in_range.alias("_place"), F.struct(*rows.columns))
+        .where(F.col("_place").isin([place for _, place in spots]))
     )
-    found = {(row["_range"], row["_place"]): row for row in near.collect()}
-    return {position: found[spot] for spot, position in wanted.items()}
+    found = {(number, place): row for number, place, row in near.collect()}
+    return [found[spot] for spot in spots]
 
 
 def tile_starts(count: int, tiles: int) -> list[int]:
@@ -127,37 +127,74 @@ def tile_starts(count: int, tiles: int) -> list[int]:
     return [start for start in starts if start < count]
 
 
+def _roughly(measure: str) -> Column:
+    """A number that never falls as ``measure`` rises, with null lowest."""
+    return F.coalesce(F.col(measure).cast("double"), F.lit(-math.inf))
+
+
+@dataclass(frozen=True)
+class _Cut:
+    """Where a tile starts: its ``position`` by ``measure``, probably from ``low`` to ``high``."""
+
+    measure: str
+    position: int
+    low: float
+    high: float
+
+    def zones(self) -> list[Column]:
+        value = _roughly(self.measure)
+        return [value < self.low, value.between(self.low, self.high), value > self.high]
+
+
+def _rows_at_cuts(rows: DataFrame, cuts: Sequence[_Cut], tie_break: Sequence[str]) -> list[tuple]:
+    """The measure and ``tie_break`` at each cut. Exact counts say which zone has to be sorted."""
+    if not cuts:
+        return []
+    zones = [cut.zones() for cut in cuts]
+    zone_sizes = rows.agg(*[F.array(*map(F.count_if, each)) for each in zones]).collect()[0]
+    entries, positions, stacked_so_far = [], [], 0
+    for number, (cut, sizes) in enumerate(zip(cuts, zone_sizes)):
+        zone, place = _locate(cut.position, sizes)
+        entry = F.struct(F.lit(number).alias("_cut"), F.col(cut.measure).alias("_value"))
+        entries.append(F.when(zones[number][zone], entry))
+        positions.append(stacked_so_far + place)
+        stacked_so_far += sizes[zone]
+    stacked = rows.select(F.inline(F.array(*entries)), *tie_break).where(F.isnotnull("_cut"))
+    return [row[1:] for row in rows_at(stacked, stacked.columns, positions)]
+
+
 def with_tiles(
     rows: DataFrame, measures: Mapping[str, str], tie_break: Sequence[str], tiles: int = 3
 ) -> DataFrame:
     """Add exactly what ``ntile(tiles)`` over the whole table gives, for several measures at once.
 
     ``measures`` maps each new column to the numeric column it tiles, ascending with nulls first.
-    ``tie_break`` must identify a row. The first row of each tile is looked up, and every row is
-    then compared with those few, so the table itself is neither sorted nor joined.
+    ``tie_break`` must identify a row. A quantile sketch narrows down where each tile starts, only
+    the rows near there are sorted to find its very first row, and every row is then compared with
+    those few. The table itself is never shuffled, and the sketch affects only the speed.
     """
-    rows, seen = materialize_and_measure(rows, count=F.count("*"))
-    count = seen["count"]
-    starts = tile_starts(count, tiles)
-    stacked = rows.select(
-        F.posexplode(F.array(*measures.values())).alias("_measure", "_value"), *tie_break
-    )
-    positions = [number * count + start for number in range(len(measures)) for start in starts]
-    firsts = rows_at(stacked, stacked.columns, positions)
-
-    def tile(number: int, measure: str) -> Column:
-        key = [measure, *tie_break]
-        result = F.lit(1)
-        for start in starts:
-            first = firsts[number * count + start]
-            values = [first[name] for name in ("_value", *tie_break)]
-            bound = [
-                F.lit(value).cast(rows.schema[name].dataType).alias(name)
-                for name, value in zip(key, values)
-            ]
-            result += (F.struct(*key) >= F.struct(*bound)).cast("int")
-        return result
-
-    return rows.withColumns(
-        {name: tile(number, measure) for number, (name, measure) in enumerate(measures.items())}
-    )
+    if tiles < 2:
+        raise ValueError("There must be at least two tiles")
+    rows = materialize(rows)
+    margin = min(2 / SKETCH_ACCURACY, 1 / (2 * tiles))
+    shares = F.lit([tile / tiles + side for tile in range(1, tiles) for side in (-margin, margin)])
+    sketches = [
+        F.percentile_approx(_roughly(measure), shares, SKETCH_ACCURACY).alias(name)
+        for name, measure in measures.items()
+    ]
+    seen = rows.agg(F.count("*").alias("_count"), *sketches).collect()[0]
+    cuts = {
+        (name, position): _Cut(measure, position, *seen[name][2 * number : 2 * number + 2])
+        for name, measure in measures.items()
+        for number, position in enumerate(tile_starts(seen["_count"], tiles))
+    }
+
+    tile_numbers = dict.fromkeys(measures, F.lit(1))
+    for (name, _), first_row in zip(cuts, _rows_at_cuts(rows, list(cuts.values()), tie_break)):
+        key = [measures[name], *tie_break]
+        start = [
+            F.lit(value).cast(rows.schema[column].dataType).alias(column)
+            for column, value in zip(key, first_row)
+        ]
+        tile_numbers[name] += (F.struct(*key) >= F.struct(*start)).cast("int")
+    return rows.withColumns(tile_numbers)

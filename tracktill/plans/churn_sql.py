@@ -1,6 +1,6 @@
 """The churn reports, in DuckDB SQL."""
 
-from tracktill.plans.stages_sql import CUSTOMERS, EARLIER, INVOICES, RECENT, quotient, sum_or_zero
+from tracktill.plans.stages_sql import CUSTOMERS, EARLIER, RECENT, quotient
 
 CHURN_RATE = f"""
 SELECT {quotient("100 * (COUNT(*) - COUNT(stayed))", "COUNT(*)")} AS churn_rate_percent
@@ -27,15 +27,6 @@ FROM (SELECT billing_country, COUNT(DISTINCT [customer_id]) AS had
      LEFT JOIN (SELECT billing_country, COUNT(*) AS lost FROM ({CHURNED_CUSTOMERS}) GROUP BY ALL)
      USING (billing_country)"""
 
-SPEND_DECLINE = f"""
-SELECT customer_id, previous_spend, recent_spend,
-       {quotient("100 * (previous_spend - recent_spend)", "previous_spend")} AS decline_percent,
-       still_buying
-FROM (SELECT customer_id, {sum_or_zero("total", EARLIER)} AS previous_spend,
-             {sum_or_zero("total", RECENT)} AS recent_spend, BOOL_OR({RECENT}) AS still_buying
-      FROM {INVOICES} WHERE invoice_date >= TIMESTAMP '2019-12-30' GROUP BY ALL)
-WHERE customer_id IS NOT NULL AND previous_spend > GREATEST(recent_spend, 0)"""
-
 CHURN_RATE_HISTORY = f"""
 WITH dates AS (
     SELECT moment, moment - INTERVAL 6 MONTH AS cut
@@ -49,19 +40,3 @@ SELECT CAST(moment AS DATE) AS as_of_date, COUNT(gone) AS earlier_buyers,
        COUNT(*) FILTER (WHERE gone) AS churned_buyers,
        {quotient("100 * churned_buyers", "earlier_buyers")} AS churn_rate_percent
 FROM dates LEFT JOIN buyers USING (moment) GROUP BY moment"""
-
-COHORT_RETENTION = f"""
-WITH members AS (
-    SELECT customer_id, MIN(invoice_month) AS cohort_month,
-           COUNT(*) OVER (PARTITION BY MIN(invoice_month)) AS cohort_size
-    FROM {INVOICES} WHERE customer_id IS NOT NULL GROUP BY customer_id),
-activity AS (
-    SELECT cohort_month, DATE_DIFF('month', cohort_month, invoice_month) AS months_since,
-           cohort_size, COUNT(DISTINCT customer_id) AS active_customers,
-           {sum_or_zero("total")} AS revenue
-    FROM {INVOICES} JOIN members USING (customer_id)
-    WHERE invoice_date IS NOT NULL GROUP BY ALL)
-SELECT cohort_month, months_since, cohort_size, active_customers,
-       {quotient("100 * active_customers", "cohort_size")} AS retention_percent, revenue,
-       {quotient("SUM(revenue) OVER so_far", "cohort_size")} AS value_per_customer
-FROM activity WINDOW so_far AS (PARTITION BY cohort_month ORDER BY months_since)"""

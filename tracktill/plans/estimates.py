@@ -31,9 +31,7 @@ SEGMENT_MEASURES = (
 def buyer_sketches(invoices: DataFrame) -> DataFrame:
     """A HyperLogLog ``sketch`` of the buyers per ``billing_country`` and ``invoice_month``."""
     return (
-        invoices.where(
-            F.isnotnull("customer_id") & F.isnotnull("invoice_date") & F.isnotnull("billing_country")
-        )
+        invoices.dropna(subset=["customer_id", "invoice_date", "billing_country"])
         .groupBy("billing_country", month_of("invoice_date").alias("invoice_month"))
         .agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
     )

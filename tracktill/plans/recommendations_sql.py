@@ -1,9 +1,17 @@
 """The recommendations, in DuckDB SQL that scores every candidate."""
 
-from tracktill.plans.stages_sql import ALBUM_TRACKS, GENRE_SALES, SALES, partners
+from tracktill.plans.stages_sql import (
+    ALBUM_TRACKS,
+    CUSTOMERS,
+    GENRE_SALES,
+    SALES,
+    partners,
+    sum_or_zero,
+)
 
 UNSOLD_TRACKS = """
-SELECT * EXCLUDE (composer, milliseconds, bytes) FROM track ANTI JOIN invoice_line USING (track_id)"""
+SELECT * EXCLUDE (composer, milliseconds, bytes)
+FROM track ANTI JOIN invoice_line USING (track_id)"""
 
 ALBUM_RECOMMENDATIONS_BY_COUNTRY = f"""
 SELECT billing_country,
@@ -39,6 +47,15 @@ SELECT customer_id, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY score D
 FROM votes ANTI JOIN owned USING (customer_id, item)
 QUALIFY rnk <= 3"""
 
+ALBUM_COMPLETION_OFFERS = f"""
+SELECT customer_id, full_name, album_id, title AS album_title, COUNT(owned) AS owned_tracks,
+       COUNT(*) AS album_tracks, {sum_or_zero("unit_price", "owned IS NULL")} AS remaining_price
+FROM (SELECT DISTINCT customer_id, item AS album_id FROM {_BOUGHT_ALBUMS})
+     JOIN {CUSTOMERS} USING (customer_id) JOIN album USING (album_id) JOIN track USING (album_id)
+     LEFT JOIN (SELECT DISTINCT customer_id, track_id, TRUE AS owned FROM {SALES})
+     USING (customer_id, track_id)
+GROUP BY ALL HAVING owned_tracks < album_tracks AND 2 * owned_tracks >= album_tracks"""
+
 _COLLECTIONS = f"""(
     SELECT DISTINCT track_id AS basket, customer_id AS item FROM {SALES}
     WHERE track_id IS NOT NULL AND customer_id IS NOT NULL)"""

@@ -28,7 +28,8 @@ def _profiles(as_of: str = "2020-12-30", seen: str = "TRUE") -> str:
 
 
 def _third(measure: str) -> str:
-    return f"NTILE(3) OVER (ORDER BY {measure} NULLS FIRST, customer_id, billing_country NULLS FIRST)"
+    order = f"{measure} NULLS FIRST, customer_id, billing_country NULLS FIRST"
+    return f"NTILE(3) OVER (ORDER BY {order})"
 
 
 def _with_risk(profiles: str) -> str:

@@ -56,6 +56,7 @@ def billed_lines(store: Store, invoices: DataFrame, *line_columns: str) -> DataF
     largest table a second time. If one invoice is huge, Spark splits it and shuffles after all.
     """
     lines = store.delivered("invoice_line").select("invoice_line_id", "invoice_id", *line_columns)
+    # Broadcasting the invoices would save nothing, as the lines have to be shuffled once anyway.
     return store.without_repeats("invoice_line", lines.join(invoices.hint("merge"), "invoice_id"))
 
 
@@ -123,7 +124,8 @@ def basket_totals(store: Store) -> DataFrame:
 def purchases(store: Store, *invoice_columns: str) -> DataFrame:
     """Each invoice that names a customer, with its date, total and ``n_lines`` (null if none)."""
     invoices = store.invoices("customer_id", "invoice_date", "total", *invoice_columns)
-    return invoices.where(F.isnotnull("customer_id")).join(basket_sizes(store), "invoice_id", "left")
+    named = invoices.where(F.isnotnull("customer_id"))
+    return named.join(basket_sizes(store), "invoice_id", "left")
 
 
 def invoice_baskets(store: Store, tracks: DataFrame, item: str) -> Baskets:

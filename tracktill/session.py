@@ -1,32 +1,35 @@
-"""Spark settings."""
+"""Spark settings. They affect speed only; no result depends on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Several plans let an aggregate reuse a join's partitioning. Without this setting Spark would
-# rather keep that partitioning than split a hot key.
-SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
-SETTINGS = {
-    SPLIT_HOT_JOINS: "true",
-    "spark.sql.adaptive.enabled": "true",
-    # Compressed file sizes understate a table tenfold, so broadcast mostly by measured size.
+JOIN_SETTINGS = {
+    # Several plans let an aggregate reuse a join's partitioning, which Spark would otherwise
+    # rather keep than split a hot key.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Compressed files understate a table tenfold, so broadcasts go mostly by measured size.
     "spark.sql.autoBroadcastJoinThreshold": "1m",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "4m",
+    # A join skips its sort where every partition of one side is measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.session.timeZone": "UTC",
+}
+
+START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
-# One machine reads a few small files, which Spark's defaults would leave to a single core.
+# On one machine the inputs are a few small files, which Spark's defaults would leave to one core,
+# and much of the time goes into compiling the same code again.
 LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.buffer.pageSize": "2m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -35,7 +38,7 @@ def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session on the cluster that ``spark-submit`` names, or on this machine's cores."""
-    chosen = dict(SETTINGS)
+    chosen = dict(START_SETTINGS)
     if local_cores:
         chosen |= LOCAL_SETTINGS
         chosen["spark.master"] = f"local[{local_cores}]"
@@ -44,9 +47,17 @@ def build_session(
     return SparkSession.builder.appName("tracktill").config(map=chosen).getOrCreate()
 
 
-def set_where_unset(spark: SparkSession, key: str, value: str) -> bool:
-    """Give a runtime setting a value unless the session's owner has; tells whether it did."""
-    unset = spark.conf.get(key, None) is None
-    if unset:
-        spark.conf.set(key, value)
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the runtime settings that the session's owner has left open; returns their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     return unset
+
+
+def tune_joins(spark: SparkSession) -> None:
+    """Apply :data:`JOIN_SETTINGS` where unset. An owner's broadcast limit counts for both kinds."""
+    settings = dict(JOIN_SETTINGS)
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
+        del settings["spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    set_where_unset(spark, settings)

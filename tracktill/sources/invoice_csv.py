@@ -1,7 +1,7 @@
 """Strict reading of the CSV lines in which branch shops send their invoices.
 
-Spark's CSV reader is forgiving: it trims numbers, mends stray quotes and rounds amounts. A line that
-needs such help has to be set aside instead, so each field is matched against its exact form.
+Spark's CSV reader is forgiving: it trims numbers, mends stray quotes and rounds amounts. A line
+that needs such help has to be set aside instead, so each field is matched against its exact form.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +32,8 @@ def parse_invoices(lines: DataFrame, column: str = "raw_line") -> DataFrame:
     """Add the seven typed invoice columns, and ``problem``: null for a sound record.
 
     A ``malformed`` line does not have seven well-formed fields, a ``header`` names the columns, and
-    a ``bad_value`` lacks its invoice id or has a field of the wrong form. Their values are all null.
+    a ``bad_value`` lacks its invoice id or has a field of the wrong form. Their values are all
+    null.
     """
     fields = F.regexp_extract_all(F.concat(column, F.lit(",")), F.lit(f"({FIELD}),"))
     split = lines.withColumn("_fields", F.when(F.col(column).rlike(RECORD), fields)).withColumns(

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-import copy
 import functools
 import os
 import threading
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracktill.scratch import materialize
-from tracktill.session import SPLIT_HOT_JOINS, set_where_unset
+from tracktill.session import tune_joins
 from tracktill.sources.schemas import (
     MAY_REPEAT,
     SCHEMAS,
     TABLES,
+    TEXT,
     SchemaError,
     key_of,
     schema_problems,
@@ -44,7 +45,7 @@ class Store:
         origin: str | None = None,
     ):
         """``inspect`` reads a table with the types it really has, if ``read`` imposes them."""
-        set_where_unset(spark, SPLIT_HOT_JOINS, "true")
+        tune_joins(spark)
         self.spark = spark
         self.origin = origin
         self._read = functools.cache(read)
@@ -164,19 +165,40 @@ class Store:
     def checking_schemas(self) -> Store:
         """The same tables, each passed through :meth:`check` when it is first used."""
 
-        @functools.cache
         def checked(table: str) -> DataFrame:
             self.check([table])
             return self._read(table)
 
-        checking = copy.copy(self)
-        checking._read = checked
-        return checking
+        return self._reading_with(checked)
+
+    def collated(self, collation: str = "UNICODE_CI_AI") -> Store:
+        """The same tables, with the batch reports comparing and grouping text by ``collation``.
+
+        The default ignores case and accents, as MySQL databases usually do.
+        """
+
+        def with_collation(table: str) -> DataFrame:
+            texts = [field.name for field in SCHEMAS[table] if field.dataType == TEXT]
+            collated = {name: F.collate(name, collation) for name in texts}
+            return self._read(table).withColumns(collated)
+
+        store = self._reading_with(with_collation)
+        store.origin = f"{self.origin} collated as {collation}"
+        return store
+
+    def with_tables(self, **tables: DataFrame) -> Store:
+        """The same store with some tables replaced, such as by a filtered version."""
+        return self._reading_with(
+            lambda table: tables[table] if table in tables else self._read(table)
+        )
+
+    def _reading_with(self, read: Reader) -> Store:
+        return Store(self.spark, read, self._inspect, self._stream, self._repeats, self.origin)
 
     def sharing_stages(self) -> Store:
         """The same tables, for running many reports: see :func:`shared_stage`."""
-        sharing = copy.copy(self)
-        sharing._stages, sharing._locks = {}, {}
+        sharing = self._reading_with(self._read)
+        sharing._stages = {}
         return sharing
 
     def stage(self, build: Callable[[Store], DataFrame]) -> DataFrame:

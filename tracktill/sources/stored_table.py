@@ -235,7 +235,8 @@ class StoredTable:
         commit = dataclasses.replace(
             current, version=current.version + 1, notes=current.notes | notes, **changed
         )
-        self._files.create(f"_commits/{commit.version}.json", json.dumps(dataclasses.asdict(commit)))
+        text = json.dumps(dataclasses.asdict(commit))
+        self._files.create(f"_commits/{commit.version}.json", text)
 
 
 def _overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ def run_streams(
 ) -> None:
     """Run the named streams side by side until they end. If one fails, all are stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    borrowed = [key for key, value in STATE_SETTINGS.items() if set_where_unset(spark, key, value)]
+    borrowed = set_where_unset(spark, STATE_SETTINGS)
     queries = []
     try:
         for name, writer in writers.items():
