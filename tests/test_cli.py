@@ -33,6 +33,7 @@ def test_reports_run_on_a_loaded_database(spark, corner_shop, output):
     target = ("--output", output, "--database", "db")
     run(spark, "store_database_load", "--input", corner_shop, *target)
     assert shown(run(spark, "churn_rate", "--input-database", "db")) == ["60.00"]
+    assert shown(run(spark, "churn_rate", "--input-load", output)) == ["60.00"]
 
 
 def test_a_missing_column_is_an_error_rather_than_nulls(spark, corner_shop, tmp_path):

@@ -179,9 +179,9 @@ def test_a_half_cent_rounds_up(spark, make_store):
 def test_accounts_match_across_case_accents_and_composition_only(spark, make_store):
     # Made-up names. Each inner list is one person.
     people = [
-        ["José", "JOSE", " josé "],
+        ["Jos\u00e9", "JOSE", " jose\u0301 "],
         ["Οδός", "ΟΔΟΣ"],
-        ["한", "한"],
+        ["\ud55c", "\u1112\u1161\u11ab"],
         ["Søren"],
         ["Soren"],
         ["Jo se"],

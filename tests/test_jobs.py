@@ -206,13 +206,14 @@ def test_an_older_upsert_does_not_revive_a_deleted_invoice(spark, make_store, ou
 
 def test_profiles_resume_at_the_first_missing_batch(spark, messy, output):
     profiles = StoredTable(spark, f"{output}/profiles")
-    with stopped_before_commit("profiles", 2):
+    # Version 1 is the empty table, so this stops within the second batch.
+    with stopped_before_commit("profiles", 3):
         customer_profile_refresh(spark, messy, output)
     assert profiles.notes == {"batch_ends": ["2020-01-01T00:00:00"]}
     for _ in range(2):
         result = customer_profile_refresh(spark, messy, output)
         assert_matches_sql(result, messy, sql_for(customer_profile_refresh))
-        assert profiles.version == len(profiles.notes["batch_ends"]) == 3
+        assert (profiles.version, len(profiles.notes["batch_ends"])) == (4, 3)
 
 
 def test_profiles_pick_up_new_bookings_under_any_split(spark, messy, make_store, output):

@@ -61,6 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(function=function)
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--input", help="folder of exports")
+        source.add_argument("--input-load", help="output folder of store_database_load")
         source.add_argument("--input-database", help="database published by store_database_load")
         command.add_argument("--input-format", choices=["parquet", "orc"], default="parquet")
         command.add_argument("--collation", help="such as UNICODE_CI_AI (default: exact text)")
@@ -81,6 +82,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the chosen command, and save its result unless it keeps tables of its own."""
     if options.input:
         store = Store.from_folder(spark, options.input, options.input_format)
+    elif options.input_load:
+        store = Store.from_load(spark, options.input_load)
     else:
         store = Store.from_catalog(spark, options.input_database)
     store = store.checking_schemas()

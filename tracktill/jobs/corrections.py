@@ -93,7 +93,8 @@ def _catch_up(totals: StoredTable, ledger: StoredTable) -> None:
         totals.replace(_totals(_entries(ledger.read(1), 1)), ledger_version=1)
     newest = ledger.version
     old, new = ledger.read(totals.notes["ledger_version"]), ledger.read(newest)
-    changed = materialize(new.where(F.isnotnull("change_id")).join(old, "change_id", "left_anti"))
+    corrected = F.isnotnull("change_id")
+    changed = materialize(new.where(corrected).join(old.where(corrected), "change_id", "left_anti"))
     replaced = old.join(changed, "invoice_id", "left_semi")
     restated = _totals(totals.read(), _entries(replaced, -1), _entries(changed, 1))
     totals.replace(restated, ledger_version=newest)

@@ -14,28 +14,55 @@ from tracktill.sources.stored_table import StoredTable
 
 BATCH_ENDS = (date(2020, 1, 1), date(2020, 12, 1))
 
-# Everything else in a profile is a sum, so that a batch can be added without the earlier invoices.
-COMBINE = {"first_purchase_date": F.min, "last_purchase_date": F.max}
-
-
-def _increments(invoices: DataFrame, batch_end: Column) -> DataFrame:
-    return invoices.groupBy(batch_end.alias("batch_end"), "customer_id").agg(
-        F.count("*").alias("total_purchases"),
-        money_sum("total").alias("total_spent"),
-        F.min("invoice_date").alias("first_purchase_date"),
-        F.max("invoice_date").alias("last_purchase_date"),
-        F.sum("n_lines").alias("lines"),
-        F.count("n_lines").alias("baskets"),
+# The mean basket is kept as its two sums, so that a batch can be added without earlier invoices.
+PROFILES = """customer_id bigint, total_purchases bigint, total_spent decimal(20,2),
+    first_purchase_date timestamp_ntz, last_purchase_date timestamp_ntz, lines bigint,
+    baskets bigint"""
+NOT_SUMMED = {"first_purchase_date": F.min, "last_purchase_date": F.max}
+
+
+def _booked_before(moment: str) -> Column:
+    return F.col("booked_at") < F.lit(moment).cast("timestamp_ntz")
+
+
+def _increments(store: Store, ends: Sequence[str]) -> DataFrame:
+    """What each batch adds to each profile, from one pass over the invoices and lines."""
+    batch_end = F.coalesce(*[F.when(_booked_before(end), end) for end in ends])
+    return (
+        purchases(store, "booked_at")
+        .groupBy(batch_end.alias("batch_end"), "customer_id")
+        .agg(
+            F.count("*").alias("total_purchases"),
+            money_sum("total").alias("total_spent"),
+            F.min("invoice_date").alias("first_purchase_date"),
+            F.max("invoice_date").alias("last_purchase_date"),
+            F.sum("n_lines").alias("lines"),
+            F.count("n_lines").alias("baskets"),
+        )
     )
 
 
-def _just_after_last_booking(store: Store) -> datetime | None:
-    latest = store.delivered("invoice").agg(F.max("booked_at").cast("string")).collect()[0][0]
-    return latest and datetime.fromisoformat(latest) + timedelta(microseconds=1)
-
-
-def _booked_before(moment: datetime) -> Column:
-    return F.col("booked_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+def _apply_new_bookings(store: Store, profiles: StoredTable, batch_ends: Sequence[date]) -> None:
+    applied = profiles.notes.get("batch_ends", [])
+    done_until = applied[-1] if applied else datetime.min.isoformat()
+    invoices = store.delivered("invoice").where(~_booked_before(done_until))
+    latest, low_id, high_id = invoices.agg(
+        F.max("booked_at"), F.min("invoice_id"), F.max("invoice_id")
+    ).collect()[0]
+    if latest is None:
+        return
+
+    fixed_ends = sorted({datetime.combine(day, time.min).isoformat() for day in batch_ends})
+    last_end = (latest + timedelta(microseconds=1)).isoformat()
+    pending = [end for end in fixed_ends if done_until < end < last_end] + [last_end]
+    # The id range lets the scan skip the files that hold only older invoices' lines.
+    lines = store.delivered("invoice_line").where(F.col("invoice_id").between(low_id, high_id))
+    fresh = store.with_tables(invoice=invoices, invoice_line=lines)
+    increments = materialize(_increments(fresh, pending))
+    for end in pending:
+        applied = [*applied, end]
+        batch = increments.where(F.col("batch_end") == end).drop("batch_end")
+        profiles.accumulate(batch, NOT_SUMMED, batch_ends=applied)
 
 
 def customer_profile_refresh(
@@ -46,29 +73,14 @@ def customer_profile_refresh(
 ) -> DataFrame:
     """Add the newly booked invoices to the stored profiles, and return all profiles.
 
-    Invoices come with their lines, in batches by ``booked_at``: one up to each of ``batch_ends``,
-    and one for the rest. A batch's end is committed together with its rows, and invoices booked
-    before the last recorded end are not read again. So a rerun resumes at the first batch that is
-    missing, and picks up whatever has been booked since.
+    Invoices come in batches by ``booked_at``: one up to each of ``batch_ends``, and one for the
+    rest. A batch's end is committed together with its rows, and nothing booked before the last
+    recorded end is read again. So a rerun resumes at the first missing batch, and an export must be
+    complete, lines included, up to its latest booking.
     """
-    store = Store.open(spark, source)
     output = output or new_folder(spark, "profiles")
     profiles = StoredTable(spark, f"{output}/profiles", key=["customer_id"])
-
-    applied = profiles.notes.get("batch_ends", [])
-    done_until = datetime.fromisoformat(applied[-1]) if applied else datetime.min
-    last_end = _just_after_last_booking(store) or done_until
-    ends = {min(datetime.combine(day, time.min), last_end) for day in batch_ends} | {last_end}
-    pending = sorted(end for end in ends if end > done_until or not profiles.exists)
-
-    if pending:
-        batch_end = F.coalesce(*[F.when(_booked_before(end), end.isoformat()) for end in pending])
-        fresh = purchases(store, "booked_at").where(~_booked_before(done_until))
-        increments = materialize(_increments(fresh, batch_end))
-        for end in map(datetime.isoformat, pending):
-            applied = [*applied, end]
-            batch = increments.where(F.col("batch_end") == end).drop("batch_end")
-            profiles.accumulate(batch, COMBINE, batch_ends=applied)
-
+    profiles.create(PROFILES)
+    _apply_new_bookings(Store.open(spark, source), profiles, batch_ends)
     basket = ratio("lines", "baskets")
     return profiles.read().withColumn("average_basket_size", basket).drop("lines", "baskets")

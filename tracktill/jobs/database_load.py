@@ -1,12 +1,11 @@
 """Turning the raw exports into a database of clean, named tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracktill.defaults import DATABASE
 from tracktill.scratch import new_folder, small_table
+from tracktill.session import side_by_side
 from tracktill.sources.schemas import TABLES, SchemaError, key_of
 from tracktill.sources.store import Source, Store
 from tracktill.sources.stored_table import StoredTable
@@ -49,8 +48,7 @@ def store_database_load(
         read, written = delivered.count(), stored[table].notes["rows"]
         return table, read, written, read - written
 
-    with ThreadPoolExecutor(len(TABLES)) as pool:
-        counts = list(pool.map(load, TABLES))
+    counts = side_by_side(spark, load, TABLES)
     for table in TABLES:
         stored[table].publish(database, table)
     return small_table(

@@ -1,9 +1,9 @@
 """The store's full set of standing reports, run and saved in one go."""
 
 import inspect
+import itertools
 import logging
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from tracktill.plans import (
     segments,
 )
 from tracktill.scratch import new_folder, small_table
+from tracktill.session import side_by_side
 from tracktill.sources.store import Source, Store
 from tracktill.sources.stored_table import StoredTable
 
@@ -92,7 +93,6 @@ def store_report_run(
             log.info("%s saved in %s", report.__name__, table.folder)
         return table.notes["rows"]
 
-    with ThreadPoolExecutor(at_once) as pool:
-        saving = {report.__name__: pool.submit(save, report) for report in REPORTS}
-    summary = [(name, number, saving[name].result()) for number, name in enumerate(saving, 1)]
+    row_counts = side_by_side(spark, save, REPORTS, at_once)
+    summary = zip([report.__name__ for report in REPORTS], itertools.count(1), row_counts)
     return small_table(spark, summary, "report string, report_no bigint, row_count bigint")

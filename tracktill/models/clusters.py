@@ -1,6 +1,5 @@
 """Customer segments learned from recency, frequency and spend."""
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -13,16 +12,15 @@ from tracktill.functions.dates import days_until
 from tracktill.functions.money import money_sum_or_zero
 from tracktill.models.linear import standardized
 from tracktill.scratch import materialize
+from tracktill.session import side_by_side
 from tracktill.sources.store import Source, Store
 
 
 def _best_centres(rows: DataFrame, axes: list[Column], k: int, starts: int) -> list[list[float]]:
     """K-means can settle badly, so it runs from several seeds and the tightest result wins."""
     points = rows.select(array_to_vector(F.array(*axes)).alias("features"))
-    with ThreadPoolExecutor(starts) as pool:
-        fits = pool.map(
-            lambda seed: KMeans(k=k, seed=seed, maxIter=100, tol=5e-3).fit(points), range(starts)
-        )
+    attempts = [KMeans(k=k, seed=seed, maxIter=100, tol=5e-3) for seed in range(starts)]
+    fits = side_by_side(rows.sparkSession, lambda attempt: attempt.fit(points), attempts)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 

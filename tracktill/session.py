@@ -1,7 +1,9 @@
-"""Spark settings. They affect speed only; no result depends on them."""
+"""Setting up and sharing a Spark session. The settings affect speed only, never a result."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 JOIN_SETTINGS = {
@@ -61,3 +63,17 @@ def tune_joins(spark: SparkSession) -> None:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
         del settings["spark.sql.adaptive.autoBroadcastJoinThreshold"]
     set_where_unset(spark, settings)
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable, at_once: int = 8) -> list:
+    """The result of ``work`` for each item, with their Spark jobs submitted together.
+
+    The jobs stay in the caller's job group and pool. An error is raised once all items have ended.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [each.result() for each in running]

@@ -21,6 +21,7 @@ from tracktill.sources.schemas import (
     key_of,
     schema_problems,
 )
+from tracktill.sources.stored_table import StoredTable
 
 Reader = Callable[[str], DataFrame]
 
@@ -32,7 +33,8 @@ class Store:
     """Gives the reports their input tables by name.
 
     Every report takes ``(spark, source)``, where ``source`` is a folder of Parquet exports or a
-    ``Store`` made by one of the ``from_`` methods.
+    ``Store`` made by one of the ``from_`` methods. A store lists a table's files once, so all its
+    reports see the same rows; open a new one to see later exports.
     """
 
     def __init__(
@@ -91,9 +93,18 @@ class Store:
             origin=str(folder).rstrip("/"),
         )
 
+    @classmethod
+    def from_load(cls, spark: SparkSession, folder: str | os.PathLike) -> Store:
+        """The load job's output. Its keys are verified, so the reports don't look for repeats."""
+
+        def read(table: str) -> DataFrame:
+            return StoredTable(spark, f"{folder}/{table}").read()
+
+        return cls(spark, read, repeats=False, origin=str(folder).rstrip("/"))
+
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Store:
-        """Tables that the load job published. Their keys are verified, so repeats aren't sought."""
+        """Like :meth:`from_load`, by the names that the job published in the session's catalog."""
         return cls(
             spark, lambda table: spark.table(f"{database}.{table}"), repeats=False, origin=database
         )

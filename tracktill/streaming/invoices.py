@@ -13,14 +13,14 @@ from tracktill.plans.segments import activity_status
 from tracktill.scratch import new_folder
 from tracktill.sources.store import Source, Store
 from tracktill.sources.stored_table import StoredTable
-from tracktill.streaming.runner import for_each_batch, lacks, run_streams, upsert_updates
+from tracktill.streaming.runner import each_once, for_each_batch, lacks, run_streams, upsert_updates
 
 SPELLS = """customer_id bigint, first_day date, last_day date, invoices bigint,
     revenue decimal(20,2), came_back boolean"""
 
 
-def _each_once(invoices: DataFrame) -> DataFrame:
-    return invoices.dropDuplicates(["invoice_id"])
+def _first_arrivals(invoices: DataFrame, *columns: str) -> DataFrame:
+    return each_once(invoices.select("invoice_id", "invoice_date", "total", *columns), "invoice_id")
 
 
 def stream_invoice_ingest(
@@ -33,9 +33,9 @@ def stream_invoice_ingest(
     output = output or new_folder(spark, "ingest")
     invoices = Store.open(spark, source).stream("invoice")
     complete = F.isnotnull("customer_id") & F.isnotnull("invoice_date") & F.isnotnull("total")
-    accepted = _each_once(invoices.where(complete))
+    accepted = each_once(invoices.where(complete), "invoice_id")
     accepted = accepted.withColumn("invoice_month", month_of("invoice_date"))
-    rejected = _each_once(invoices.where(~complete))
+    rejected = each_once(invoices.where(~complete), "invoice_id")
 
     def into(table: str, rows: DataFrame):
         return rows.writeStream.format("parquet").option("path", f"{output}/{table}")
@@ -64,7 +64,7 @@ def stream_daily_revenue(
     allowance = F.make_dt_interval(hours=F.lit(late_after_hours))
     late = F.col("booked_at") > F.col("invoice_date") + allowance
     totals = (
-        _each_once(dated)
+        _first_arrivals(dated, "billing_country", "booked_at")
         .groupBy(day_of("invoice_date").alias("sale_day"), "billing_country")
         .agg(
             F.count_if(~late).alias("on_time_invoices"),
@@ -93,7 +93,7 @@ def stream_customer_activity(
     table = StoredTable(spark, f"{output}/customer_activity", key=["customer_id"])
     known = Store.open(spark, source).stream("invoice").where(F.isnotnull("customer_id"))
     customers = (
-        _each_once(known)
+        _first_arrivals(known, "customer_id")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("total_purchases"),
@@ -136,11 +136,7 @@ def stream_purchase_spells(
         fused = fuse_periods(periods, "customer_id", inactive_days)
         spells.upsert(fused.withColumn("came_back", F.col("period_no") > 1), batch=batch)
 
-    arrivals = (
-        Store.open(spark, source)
-        .stream("invoice")
-        .where(F.isnotnull("customer_id") & F.isnotnull("invoice_date"))
-        .select("invoice_id", "customer_id", "invoice_date", "total")
-    )
-    for_each_batch(_each_once(arrivals), apply, output, every)
+    stream = Store.open(spark, source).stream("invoice")
+    usable = stream.where(F.isnotnull("customer_id") & F.isnotnull("invoice_date"))
+    for_each_batch(_first_arrivals(usable, "customer_id"), apply, output, every)
     return spells.read()

@@ -8,10 +8,9 @@ from tracktill.operators.baskets import pairs_in_sets
 from tracktill.operators.ranking import top_per_group
 from tracktill.plans.stages import genre_tracks
 from tracktill.scratch import materialized, new_folder
-from tracktill.sources.schemas import TABLES
 from tracktill.sources.store import Source, Store
 from tracktill.sources.stored_table import StoredTable
-from tracktill.streaming.runner import for_each_batch, lacks
+from tracktill.streaming.runner import each_once, for_each_batch, lacks
 
 GENRE_SALES = """billing_country string, genre_id bigint, n_lines bigint, units bigint,
     genre_sales decimal(20,2)"""
@@ -43,7 +42,7 @@ def stream_genre_sales(
     lines = store.stream("invoice_line").where(F.isnotnull("invoice_id"))
     totals.create(GENRE_SALES)
     countries.create(invoices.schema)
-    waiting.create(TABLES["invoice_line"])
+    waiting.create(lines.schema)
 
     def apply(arrivals: DataFrame, batch: int) -> None:
         new_invoices = arrivals.where(F.isnull("invoice_line_id")).select(*invoices.columns)
@@ -71,8 +70,10 @@ def stream_genre_sales(
         if lacks(waiting, batch):
             waiting.replace(open_lines.join(known, "invoice_id", "left_anti"), batch=batch)
 
-    both = invoices.unionByName(lines, allowMissingColumns=True)
-    for_each_batch(both.dropDuplicates(["invoice_id", "invoice_line_id"]), apply, output, every)
+    both = each_once(invoices, "invoice_id").unionByName(
+        each_once(lines, "invoice_line_id"), allowMissingColumns=True
+    )
+    for_each_batch(both, apply, output, every)
     return totals.read()
 
 
@@ -103,9 +104,7 @@ def stream_track_chart(
             chart.replace(best.select(*chart.read().columns), batch=batch)
 
     tracks = (
-        store.stream("invoice_line")
-        .where(F.isnotnull("track_id"))
-        .dropDuplicates(["invoice_line_id"])
+        each_once(store.stream("invoice_line").where(F.isnotnull("track_id")), "invoice_line_id")
         .groupBy("track_id")
         .agg(
             money_sum_or_zero(line_revenue()).alias("total_rev"),

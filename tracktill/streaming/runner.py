@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tracktill.scratch import materialized
-from tracktill.session import set_where_unset
+from tracktill.session import on_one_machine, set_where_unset
 from tracktill.sources.stored_table import StoredTable
 
 # The ids seen so far are kept for good, which needs a state store on disk rather than on the heap.
@@ -19,12 +20,31 @@ STATE_SETTINGS = {
 }
 
 
+def each_once(stream: DataFrame, key: str) -> DataFrame:
+    """The first row to arrive for each value of the non-null ``key``.
+
+    Spark sends all copies of a key to one task without combining them first. So they are thinned
+    out where they are read, and a row that was sent a billion times stalls nothing.
+    """
+
+    def thin_out(chunks):
+        for chunk in chunks:
+            _, firsts = np.unique(chunk[key].to_numpy(), return_index=True)
+            yield chunk.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def run_streams(
     spark: SparkSession, output: str, every: str | None, **writers: DataStreamWriter
 ) -> None:
     """Run the named streams side by side until they end. If one fails, all are stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    borrowed = set_where_unset(spark, STATE_SETTINGS)
+    settings = dict(STATE_SETTINGS)
+    if on_one_machine(spark):
+        # Each partition has a state store of its own, and Spark never merges small ones.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    borrowed = set_where_unset(spark, settings)
     queries = []
     try:
         for name, writer in writers.items():
