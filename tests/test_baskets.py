@@ -77,8 +77,8 @@ def test_a_giant_basket_counts_in_full_without_being_paired_up(spark):
     assert sorted(rows_of(best)) == [(0, 1, 199_996), (1, 1, 1), (70, 3, 2), (80, 3, 1)]
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
-def test_similar_sets_misses_no_pair(spark, threshold):
+@pytest.mark.parametrize(("threshold", "min_size"), [(0.3, 3), (0.5, 3), (0.5, 10), (1.0, 3)])
+def test_similar_sets_misses_no_pair(spark, threshold, min_size):
     rng = random.Random(3)
     sets = [{0, *rng.sample(range(22), rng.randint(1, 16))} for _ in range(70)]
     sets += sets[:5]
@@ -86,8 +86,9 @@ def test_similar_sets_misses_no_pair(spark, threshold):
     expected = [
         (one, other, len(a & b), len(a & b) / len(a | b))
         for (one, a), (other, b) in itertools.combinations(enumerate(sets), 2)
-        if min(len(a), len(b)) >= 3 and len(a & b) / len(a | b) >= threshold
+        if min(len(a), len(b)) >= min_size and len(a & b) / len(a | b) >= threshold
     ]
     assert expected
-    found = similar_sets(small_table(spark, rows * 2, "owner long, item long"), threshold, 3)
+    holdings = small_table(spark, rows * 2, "owner long, item long")
+    found = similar_sets(holdings, threshold, min_size)
     assert_same_rows(rows_of(found), expected)

@@ -5,7 +5,6 @@ import pytest
 
 from tests.comparison import shown
 from tracktill import SchemaError, Store, StoredTable, cli
-from tracktill.sources.schemas import TABLES
 
 
 def run(spark, *arguments):
@@ -44,10 +43,3 @@ def test_a_missing_column_is_an_error_rather_than_nulls(spark, corner_shop, tmp_
     assert shown(run(spark, "churn_rate", *source)) == ["60.00"]
     with pytest.raises(SchemaError, match="store_customer.city is missing"):
         run(spark, "customer_geography", *source)
-
-
-def test_sql_users_get_the_tables_as_views(spark, messy):
-    session = spark.newSession()
-    Store.open(session, messy).create_views()
-    assert {table.name for table in session.catalog.listTables()} == set(TABLES)
-    assert shown(session.sql("SELECT COUNT(*) FROM invoice")) == ["260"]

@@ -107,6 +107,14 @@ def test_later_readers_see_the_added_column(spark, corner_shop, output):
         assert sorted(rows_of(table)) == sorted(first)
 
 
+def test_someone_elses_table_is_left_alone(spark, corner_shop, output):
+    spark.sql("CREATE DATABASE taken")
+    spark.range(3).write.saveAsTable("taken.album_with_year")
+    with pytest.raises(ValueError, match="not published by tracktill"):
+        add_column(spark, corner_shop, output, "taken")
+    assert spark.table("taken.album_with_year").count() == 3
+
+
 def test_a_late_or_unusable_notice_never_erases_a_year(spark, make_store, output):
     albums = [(1, "A", 1), (2, "B", 1)]
     first = make_store(album=albums, album_release=[(5, 1, " 1999 ", "2020-05-01")])

@@ -8,7 +8,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tracktill import Store, scratch
+from tests.comparison import assert_matches_sql, sql_for
+from tests.stores import line
+from tracktill import Store, StoredTable, scratch
+from tracktill.jobs.database_load import store_database_load
 from tracktill.operators import joins
 from tracktill.plans import affinity, churn, customers, genres, recommendations, sales, segments
 from tracktill.plans.stages import track_sales
@@ -102,6 +105,22 @@ def test_an_invoice_with_a_third_of_the_lines_is_split(spark, as_if_large):
     assert "skew=true" in plan_of(result)
 
 
+def test_a_bucketed_load_joins_invoices_and_lines_in_place(spark, sample, output, as_if_large):
+    store_database_load(spark, sample, output, "laid_out")
+    store_database_load(spark, sample, output, "laid_out", buckets=4)
+    for report in (genres.genre_sales_within, customers.purchase_patterns):
+        result = report(spark, Store.from_catalog(spark, "laid_out"))
+        assert "hashpartitioning(invoice_id" not in plan_of(result)
+        assert_matches_sql(result, sample, sql_for(report))
+    assert StoredTable(spark, f"{output}/invoice").read(1).count() > 0
+
+
+def test_a_huge_invoice_is_not_put_into_a_bucket(spark, make_store, output):
+    store = make_store(invoice_line=[line(number, max(number, 30)) for number in range(90)])
+    store_database_load(spark, store, output, "lopsided", buckets=4)
+    assert not any(column.isBucket for column in spark.catalog.listColumns("lopsided.invoice_line"))
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, as_if_large):
     rows = a_third_on_one_key(spark, "key")
     joined = joins.join_summary(rows, rows.groupBy("key").count(), "key")

@@ -16,6 +16,8 @@ from tracktill.session import build_session
 from tracktill.sources.store import Store
 from tracktill.sources.stored_table import StoredTable
 
+log = logging.getLogger(__name__)
+
 PACKAGES = ("plans", "jobs", "models", "streaming", "lookups")
 
 # Where results go is an option of every command, whether or not its function takes it.
@@ -66,7 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--input-format", choices=["parquet", "orc"], default="parquet")
         command.add_argument("--collation", help="such as UNICODE_CI_AI (default: exact text)")
         command.add_argument("--output", help="folder to save in; otherwise rows are only shown")
-        command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
+        command.add_argument("--show", type=int, help="rows to print (default: 30, unless saving)")
         command.add_argument("--local-cores", type=int, help="run on this machine")
         for parameter in _own_parameters(function):
             command.add_argument(
@@ -106,5 +108,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tracktill").setLevel(logging.INFO)
     result = run(build_session(options.local_cores), options)
-    if options.show:
-        result.show(options.show, truncate=40)
+    if options.output:
+        log.info("Saved in %s", options.output)
+    if options.show or not options.output:
+        result.show(options.show or 30, truncate=40)

@@ -1,15 +1,22 @@
 """Turning the raw exports into a database of clean, named tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracktill.defaults import DATABASE
 from tracktill.scratch import new_folder, small_table
 from tracktill.session import side_by_side
+from tracktill.sources.catalog import Buckets
 from tracktill.sources.schemas import TABLES, SchemaError, key_of
 from tracktill.sources.store import Source, Store
 from tracktill.sources.stored_table import StoredTable
 
+log = logging.getLogger(__name__)
+
+JOINED_ON_INVOICE = ("invoice", "invoice_line")
+
 
 def _verified_row_count(table: str, rows: DataFrame) -> int:
     key = key_of(table)
@@ -26,24 +33,44 @@ def _verified_row_count(table: str, rows: DataFrame) -> int:
     return total or 0
 
 
+def _even_buckets(store: Store, count: int) -> Buckets | None:
+    """Buckets by invoice, unless one invoice would overfill its bucket: Spark can't split those."""
+    sizes = store.delivered("invoice_line").groupBy("invoice_id").count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).collect()[0]
+    if total and largest > total / count:
+        log.warning("Not bucketing: %d of the %d lines have one invoice id", largest, total)
+        return None
+    return Buckets("invoice_id", count)
+
+
 def store_database_load(
-    spark: SparkSession, source: Source, output: str | None = None, database: str = DATABASE
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    database: str = DATABASE,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Store the seven tables without repeated rows and publish them as ``<database>.<table>``.
 
     Nothing else is cleaned. The load fails on a missing or mistyped column, or on a key that is
     null or shared by different rows, and the published tables then stay as they were. Returns the
     rows read, written and dropped per table.
+
+    With ``buckets``, invoices and lines are laid out alike in that many files, and reports on the
+    published database join them without shuffling either.
     """
     store = Store.open(spark, source)
     store.check()
     output = output or new_folder(spark, "database")
     stored = {table: StoredTable(spark, f"{output}/{table}") for table in TABLES}
+    layout = _even_buckets(store, buckets) if buckets else None
 
     def load(table: str) -> tuple:
         delivered = store.delivered(table).select(*TABLES[table].names)
         stored[table].replace(
-            delivered.distinct(), inspect=lambda rows: {"rows": _verified_row_count(table, rows)}
+            delivered.distinct(),
+            inspect=lambda rows: {"rows": _verified_row_count(table, rows)},
+            buckets=layout if table in JOINED_ON_INVOICE else None,
         )
         read, written = delivered.count(), stored[table].notes["rows"]
         return table, read, written, read - written

@@ -70,10 +70,9 @@ def track_genre_prediction(spark: SparkSession, source: Source) -> DataFrame:
     likeliest = F.when(F.isnotnull("chance"), F.struct(-F.col("chance"), "candidate"))
     return (
         candidates.withColumn("chance", chance)
-        .groupBy("album_id", "track_id", "known_genre_id")
+        .groupBy("track_id", "known_genre_id")
         .agg(
             F.min_by("candidate", likeliest).alias("predicted_genre_id"),
             F.max("chance").alias("confidence"),
         )
-        .drop("album_id")
     )

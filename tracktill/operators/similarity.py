@@ -27,7 +27,9 @@ def similar_sets(holdings: DataFrame, min_similarity: float, min_size: int = 1)
 
     def late_items(size: Column) -> Column:
         """One fewer than a set of this size must share with any similar set."""
-        return F.call_function("div", size * top - 1, F.lit(bottom))
+        with_any = F.call_function("div", size * top - 1, F.lit(bottom))
+        with_smallest = F.call_function("div", (size + min_size) * top - 1, F.lit(top + bottom))
+        return F.greatest(with_any, with_smallest)
 
     def similar_with(shared: Column) -> Column:
         return shared * bottom >= (F.col("size1") + F.col("size2") - shared) * top

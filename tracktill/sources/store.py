@@ -17,6 +17,7 @@ from tracktill.sources.schemas import (
     SCHEMAS,
     TABLES,
     TEXT,
+    TIME,
     SchemaError,
     key_of,
     schema_problems,
@@ -28,6 +29,9 @@ Reader = Callable[[str], DataFrame]
 # By default a stream ignores a file that is a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
+# The booking time given to an invoice that has neither one nor a date.
+LONG_AGO = "1970-01-01"
+
 
 class Store:
     """Gives the reports their input tables by name.
@@ -182,6 +186,23 @@ class Store:
 
         return self._reading_with(checked)
 
+    def conformed(self) -> Store:
+        """The same tables cast to the declared types, as a source such as JDBC usually needs.
+
+        Further columns are left out. Invoices without ``booked_at`` count as booked at their sale.
+        """
+
+        def declared(table: str) -> DataFrame:
+            rows = self._inspect(table)
+            if table == "invoice" and "booked_at" not in rows.columns:
+                sold = F.col("invoice_date").cast(TIME)
+                rows = rows.withColumn("booked_at", F.coalesce(sold, F.lit(LONG_AGO).cast(TIME)))
+            return rows.select(
+                *[F.col(each.name).cast(each.dataType).alias(each.name) for each in SCHEMAS[table]]
+            )
+
+        return Store(self.spark, declared, None, self._stream, self._repeats, self.origin)
+
     def collated(self, collation: str = "UNICODE_CI_AI") -> Store:
         """The same tables, with the batch reports comparing and grouping text by ``collation``.
 

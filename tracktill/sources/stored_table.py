@@ -24,6 +24,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from tracktill.operators.joins import join_with_nulls
 from tracktill.scratch import materialized, small_table
+from tracktill.sources.catalog import Buckets, create_database, point_table_at, write_bucketed
 from tracktill.sources.files import Folder
 
 WRITE_NO = "write_no"
@@ -40,6 +41,7 @@ class Commit:
     version: int = 0
     schema: dict | None = None
     key: Sequence[str] = ()
+    buckets: Sequence | None = None
     folders: Sequence[str] = ()
     upserts: Sequence[str] = ()
     increments: int = 0
@@ -99,7 +101,11 @@ class StoredTable:
             self._advance(Commit(), {}, schema=schema.jsonValue())
 
     def replace(
-        self, rows: DataFrame, inspect: Callable[[DataFrame], dict] | None = None, **notes
+        self,
+        rows: DataFrame,
+        inspect: Callable[[DataFrame], dict] | None = None,
+        buckets: Buckets | None = None,
+        **notes,
     ) -> None:
         """Make ``rows`` the whole table.
 
@@ -107,11 +113,11 @@ class StoredTable:
         leave the table as it was.
         """
         current = self._commit()
-        folders = self._write(rows)
+        folders = self._write(rows, buckets)
         if inspect:
             notes |= inspect(self._scan(folders, rows.schema))
-        schema = rows.schema.jsonValue()
-        self._advance(current, notes, schema=schema, folders=folders, upserts=[], increments=0)
+        emptied = Commit(current.version, rows.schema.jsonValue(), notes=current.notes)
+        self._advance(emptied, notes, folders=folders, buckets=buckets)
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add ``rows`` to the table."""
@@ -175,26 +181,19 @@ class StoredTable:
         widened = StructType([*schema, StructField(name, kind)])
         self._advance(self._commit(), {}, schema=widened.jsonValue())
 
-    def publish(self, database: str, table: str) -> str:
-        """Point an external catalog table at the current rows, for SQL users; returns its name."""
+    def publish(self, database: str, table: str) -> None:
+        """Point a catalog table at the current rows, for SQL users."""
         commit = self._commit()
         if self.partition_by or commit.upserts or len(commit.folders) != 1:
             raise ValueError("Only a table that was written in one piece can be published")
-        spark, name = self.spark, f"`{database}`.`{table}`"
-        schema = StructType.fromJson(commit.schema).toNullable()
-        location = f"{self.folder}/{commit.folders[0]}"
-        parent = self.folder.rpartition("/")[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(parent)}")
-        if not spark.catalog.tableExists(name):
-            spark.catalog.createTable(name, location, "parquet", schema)
-            return name
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
-        listed = spark.table(name).columns
-        added = StructType([field for field in schema if field.name not in listed])
-        if added.fields:
-            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
-        spark.catalog.refreshTable(name)
-        return name
+        create_database(self.spark, database, self.folder.rpartition("/")[0])
+        point_table_at(
+            self.spark,
+            f"`{database}`.`{table}`",
+            f"{self.folder}/{commit.folders[0]}",
+            StructType.fromJson(commit.schema),
+            Buckets(*commit.buckets) if commit.buckets else None,
+        )
 
     def stale_folders(self, keep_versions: Iterable[int] = ()) -> list[str]:
         """Write folders that neither the newest nor the named commits use, for housekeeping."""
@@ -216,10 +215,13 @@ class StoredTable:
     def _writes(self) -> list[str]:
         return [name for name in self._files.names() if name.startswith(f"{WRITE_NO}=")]
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, buckets: Buckets | None = None) -> list[str]:
         """Write to a subfolder that no earlier attempt has used; returns the folders with rows."""
         number = max((int(name.partition("=")[2]) for name in self._writes()), default=0) + 1
         folder = f"{WRITE_NO}={number}"
+        if buckets:
+            write_bucketed(rows, f"{self.folder}/{folder}", buckets)
+            return [folder]
         rows.write.parquet(f"{self.folder}/{folder}", partitionBy=self.partition_by)
         if not self.partition_by:
             return [folder]
@@ -249,7 +251,3 @@ def _shaped_like(commit: Commit, rows: DataFrame) -> DataFrame:
         return rows
     schema = StructType.fromJson(commit.schema)
     return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
