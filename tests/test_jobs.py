@@ -13,6 +13,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, show
 from tests.interruptions import stopped_before_commit
 from tests.stores import invoice
 from tracktill import SchemaError, Store, StoredTable
+from tracktill.cli import commands
 from tracktill.jobs.branch_invoices import invoice_dump_load
 from tracktill.jobs.corrections import invoice_change_merge, revenue_restatement
 from tracktill.jobs.customer_profiles import customer_profile_refresh
@@ -23,6 +24,8 @@ from tracktill.jobs.sales_fact import sales_fact_build
 from tracktill.plans.sales import top_tracks
 from tracktill.sources.schemas import TABLES
 
+REPORT_SQL = {name: sql_for(function) for name, function in commands().items() if name in REPORTS}
+
 
 def data_files(folder) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
@@ -44,9 +47,8 @@ def test_report_run_resumes_and_saves_every_result_in_full(spark, messy, output)
     assert {path.parent.parent.name for path in data_files(output) - before} == {"churn_rate"}
 
     assert [row.report_no for row in summary] == list(range(1, 29))
-    for report, row in zip(REPORTS, summary, strict=True):
-        saved = stored(spark, output, row.report)
-        assert assert_matches_sql(saved, messy, sql_for(report)) == row.row_count
+    for name, _, row_count in summary:
+        assert assert_matches_sql(stored(spark, output, name), messy, REPORT_SQL[name]) == row_count
 
     before = data_files(output)
     assert store_report_run(spark, messy, output).collect() == summary
@@ -217,7 +219,7 @@ def test_profiles_resume_at_the_first_missing_batch(spark, messy, output):
     # Version 1 is the empty table, so this stops within the second batch.
     with stopped_before_commit("profiles", 3):
         customer_profile_refresh(spark, messy, output)
-    assert profiles.notes == {"batch_ends": ["2020-01-01T00:00:00"]}
+    assert profiles.notes == {"batch_ends": ["2019-12-31T23:59:59.999999"]}
     for _ in range(2):
         result = customer_profile_refresh(spark, messy, output)
         assert_matches_sql(result, messy, sql_for(customer_profile_refresh))
@@ -274,6 +276,6 @@ def test_a_collation_merges_spellings_of_a_place(spark, corner_shop, make_store,
             for row in rows
         ]
 
-    for report in REPORTS:
-        found = rows_of(stored(spark, output, report.__name__))
-        assert_same_rows(plain(found), plain(sql_rows(corner_shop, sql_for(report))))
+    for name, sql in REPORT_SQL.items():
+        found = rows_of(stored(spark, output, name))
+        assert_same_rows(plain(found), plain(sql_rows(corner_shop, sql)))

@@ -21,13 +21,13 @@ PROFILES = """customer_id bigint, total_purchases bigint, total_spent decimal(20
 NOT_SUMMED = {"first_purchase_date": F.min, "last_purchase_date": F.max}
 
 
-def _booked_before(moment: str) -> Column:
-    return F.col("booked_at") < F.lit(moment).cast("timestamp_ntz")
+def _booked_by(moment: str) -> Column:
+    return F.col("booked_at") <= F.lit(moment).cast("timestamp_ntz")
 
 
 def _increments(store: Store, ends: Sequence[str]) -> DataFrame:
     """What each batch adds to each profile, from one pass over the invoices and lines."""
-    batch_end = F.coalesce(*[F.when(_booked_before(end), end) for end in ends])
+    batch_end = F.coalesce(*[F.when(_booked_by(end), end) for end in ends])
     return (
         purchases(store, "booked_at")
         .groupBy(batch_end.alias("batch_end"), "customer_id")
@@ -44,17 +44,18 @@ def _increments(store: Store, ends: Sequence[str]) -> DataFrame:
 
 def _apply_new_bookings(store: Store, profiles: StoredTable, batch_ends: Sequence[date]) -> None:
     applied = profiles.notes.get("batch_ends", [])
-    done_until = applied[-1] if applied else datetime.min.isoformat()
-    invoices = store.delivered("invoice").where(~_booked_before(done_until))
+    invoices = store.delivered("invoice")
+    if applied:
+        invoices = invoices.where(~_booked_by(applied[-1]))
     latest, low_id, high_id = invoices.agg(
         F.max("booked_at"), F.min("invoice_id"), F.max("invoice_id")
     ).collect()[0]
     if latest is None:
         return
 
-    fixed_ends = sorted({datetime.combine(day, time.min).isoformat() for day in batch_ends})
-    last_end = (latest + timedelta(microseconds=1)).isoformat()
-    pending = [end for end in fixed_ends if done_until < end < last_end] + [last_end]
+    fixed_ends = {datetime.combine(day, time.min) - timedelta.resolution for day in batch_ends}
+    ends = [end.isoformat() for end in sorted(fixed_ends | {latest}) if end <= latest]
+    pending = [end for end in ends if not applied or end > applied[-1]]
     # The id range lets the scan skip the files that hold only older invoices' lines.
     lines = store.delivered("invoice_line").where(F.col("invoice_id").between(low_id, high_id))
     fresh = store.with_tables(invoice=invoices, invoice_line=lines)
@@ -73,8 +74,8 @@ def customer_profile_refresh(
 ) -> DataFrame:
     """Add the newly booked invoices to the stored profiles, and return all profiles.
 
-    Invoices come in batches by ``booked_at``: one up to each of ``batch_ends``, and one for the
-    rest. A batch's end is committed together with its rows, and nothing booked before the last
+    Invoices come in batches by ``booked_at``: one before each of ``batch_ends``, and one for the
+    rest. A batch's end is committed together with its rows, and nothing booked up to the last
     recorded end is read again. So a rerun resumes at the first missing batch, and an export must be
     complete, lines included, up to its latest booking.
     """

@@ -7,9 +7,10 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracktill.defaults import AS_OF, HOME_COUNTRY
-from tracktill.jobs import release_years
+from tracktill.jobs.release_years import YEAR
 from tracktill.plans import (
     affinity,
     churn,
@@ -28,36 +29,42 @@ from tracktill.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
-REPORTS = (
-    quality.duplicate_keys,
-    quality.rows_with_nulls,
-    sales.top_tracks,
-    geography.customer_geography,
-    geography.revenue_by_location,
-    sales.top_customers_per_country,
-    sales.top_track_per_customer,
-    customers.purchase_patterns,
-    churn.churn_rate,
-    genres.genre_sales_share,
-    sales.artist_sales_share,
-    customers.multi_genre_customers,
-    genres.genre_rank,
-    churn.lapsed_customers,
-    recommendations.album_recommendations,
-    genres.genre_sales_outside,
-    genres.genre_sales_within,
-    genres.genre_leadership,
-    customers.tenure_cohorts,
-    affinity.genre_affinity,
-    affinity.album_affinity,
-    affinity.artist_affinity,
-    geography.regional_behavior,
-    churn.regional_churn,
-    segments.risk_profiles,
-    segments.customer_value_segments,
-    release_years.add_column,
-    geography.country_customer_spend,
-)
+
+def _albums_with_empty_year(spark: SparkSession, store: Store) -> DataFrame:
+    """What the ``add_column`` job leaves. The run saves a new table, so it has none to alter."""
+    return store.whole("album").withColumn(YEAR, F.lit(None).cast("int"))
+
+
+REPORTS = {
+    "duplicate_keys": quality.duplicate_keys,
+    "rows_with_nulls": quality.rows_with_nulls,
+    "top_tracks": sales.top_tracks,
+    "customer_geography": geography.customer_geography,
+    "revenue_by_location": geography.revenue_by_location,
+    "top_customers_per_country": sales.top_customers_per_country,
+    "top_track_per_customer": sales.top_track_per_customer,
+    "purchase_patterns": customers.purchase_patterns,
+    "churn_rate": churn.churn_rate,
+    "genre_sales_share": genres.genre_sales_share,
+    "artist_sales_share": sales.artist_sales_share,
+    "multi_genre_customers": customers.multi_genre_customers,
+    "genre_rank": genres.genre_rank,
+    "lapsed_customers": churn.lapsed_customers,
+    "album_recommendations": recommendations.album_recommendations,
+    "genre_sales_outside": genres.genre_sales_outside,
+    "genre_sales_within": genres.genre_sales_within,
+    "genre_leadership": genres.genre_leadership,
+    "tenure_cohorts": customers.tenure_cohorts,
+    "genre_affinity": affinity.genre_affinity,
+    "album_affinity": affinity.album_affinity,
+    "artist_affinity": affinity.artist_affinity,
+    "regional_behavior": geography.regional_behavior,
+    "regional_churn": churn.regional_churn,
+    "risk_profiles": segments.risk_profiles,
+    "customer_value_segments": segments.customer_value_segments,
+    "add_column": _albums_with_empty_year,
+    "country_customer_spend": geography.country_customer_spend,
+}
 
 
 def store_report_run(
@@ -78,21 +85,20 @@ def store_report_run(
     store = Store.open(spark, source).sharing_stages()
     store.check()
     output = output or new_folder(spark, "reports")
-    choices = {"country": country, "as_of": as_of, "database": None}
+    choices = {"country": country, "as_of": as_of}
 
-    def save(report: Callable[..., DataFrame]) -> int:
-        accepted = inspect.signature(report).parameters
-        arguments = {name: value for name, value in choices.items() if name in accepted}
+    def save(name: str) -> int:
+        accepted = inspect.signature(REPORTS[name]).parameters
+        arguments = {choice: value for choice, value in choices.items() if choice in accepted}
         made_from = [store.origin, *map(str, arguments.values())]
-        table = StoredTable(spark, f"{output}/{report.__name__}")
+        table = StoredTable(spark, f"{output}/{name}")
         if table.notes.get("made_from") == made_from:
-            log.info("%s is already finished", report.__name__)
+            log.info("%s is already finished", name)
         else:
-            result = report(spark, store, **arguments)
+            result = REPORTS[name](spark, store, **arguments)
             table.replace(result, inspect=lambda rows: {"rows": rows.count()}, made_from=made_from)
-            log.info("%s saved in %s", report.__name__, table.folder)
+            log.info("%s saved in %s", name, table.folder)
         return table.notes["rows"]
 
-    row_counts = side_by_side(spark, save, REPORTS, at_once)
-    summary = zip([report.__name__ for report in REPORTS], itertools.count(1), row_counts)
+    summary = zip(REPORTS, itertools.count(1), side_by_side(spark, save, REPORTS, at_once))
     return small_table(spark, summary, "report string, report_no bigint, row_count bigint")

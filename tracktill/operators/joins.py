@@ -22,9 +22,10 @@ def join_summary(
 
     Spark splits a hot join partition only if both sides come straight from the join's own shuffle.
     An aggregate is already laid out by its key and would skip that shuffle, leaving the hot key to
-    one task, so its layout is given up first.
+    one task, so it is first laid out by another hash of the key.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    key = [on] if isinstance(on, str) else on
+    return rows.join(summary.repartition(F.xxhash64(*key)), key, how)
 
 
 def join_with_nulls(
