@@ -4,9 +4,11 @@ import itertools
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import rows_of, sql_rows
 from tracktill import StoredTable
+from tracktill.operators.sketches import RANK_ERROR, rough_quantiles
 from tracktill.plans import estimates
 from tracktill.plans.segments_sql import PROFILES
 from tracktill.plans.stages_sql import GENRE_SALES, INVOICES
@@ -74,3 +76,12 @@ def test_segment_cutoffs(spark, store):
             place = len(values) * boundary // 3
             assert found.pop((measure, boundary)) in values[max(place - 2, 0) : place + 2]
     assert not found
+
+
+def test_quantiles_of_far_more_values_than_a_sketch_holds(spark):
+    count = 600_000
+    shuffled = F.col("id") * 7919 % count
+    measures = {"known": shuffled, "missing": F.lit(None)}
+    (found,) = rough_quantiles(spark.range(0, count, 1, 7), measures, [1 / 3, 2 / 3]).collect()
+    assert found[:2] == ("known", count)
+    assert found.quantiles == pytest.approx([200_000, 400_000], abs=RANK_ERROR * count)

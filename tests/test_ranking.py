@@ -27,7 +27,9 @@ def tied_rows(spark, count):
     return small_table(spark, rows, "id long, tag string, team string, few long, many long")
 
 
-@pytest.mark.parametrize(("count", "tiles"), [(0, 3), (1, 3), (2, 3), (8, 3), (301, 3), (103, 10)])
+@pytest.mark.parametrize(
+    ("count", "tiles"), [(0, 3), (1, 3), (2, 3), (8, 3), (301, 3), (103, 10), (40_001, 3)]
+)
 def test_tiles_equal_ntile(spark, count, tiles):
     rows = tied_rows(spark, count)
     measures = {"few_tile": "few", "many_tile": "many"}

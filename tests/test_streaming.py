@@ -110,6 +110,14 @@ def test_a_line_waits_for_its_invoice_and_is_then_released(spark, tmp_path, outp
     assert waiting.read().isEmpty()
 
 
+def test_a_refund_lets_an_earlier_track_back_into_the_chart(spark, tmp_path, output):
+    feed = Feed(tmp_path / "shop", stores.corner_shop())
+    for number, (track, quantity, leader) in enumerate([(1, 2, 1), (2, 3, 2), (2, -2, 1)]):
+        feed.deliver(invoice_line=[line(number, 7, track, quantity=quantity)])
+        chart = stream_track_chart(spark, feed.folder, output, n=1)
+        assert shown(chart, "track_id") == [str(leader)]
+
+
 def test_a_running_stream_updates_its_table_as_files_land(spark, feed, output):
     table = StoredTable(spark, f"{output}/daily_revenue")
     arguments = (spark, feed.folder, output, "200 milliseconds")

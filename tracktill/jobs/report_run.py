@@ -3,7 +3,6 @@
 import inspect
 import itertools
 import logging
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession

@@ -14,15 +14,13 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tracktill.operators.joins import join_with_nulls
+from tracktill.operators.sketches import RANK_ERROR, rough_quantiles
 from tracktill.scratch import materialize
 
 Order = Sequence[Column | str]
 
 FROM_START = Window.unboundedPreceding
 
-# A quantile sketch misplaces a value by at most one in this many rows.
-SKETCH_ACCURACY = 1_000
-
 
 def top_per_group(
     rows: DataFrame,
@@ -176,17 +174,13 @@ def with_tiles(
     if tiles < 2:
         raise ValueError("There must be at least two tiles")
     rows = materialize(rows)
-    margin = min(2 / SKETCH_ACCURACY, 1 / (2 * tiles))
-    shares = F.lit([tile / tiles + side for tile in range(1, tiles) for side in (-margin, margin)])
-    sketches = [
-        F.percentile_approx(_roughly(measure), shares, SKETCH_ACCURACY).alias(name)
-        for name, measure in measures.items()
-    ]
-    seen = rows.agg(F.count("*").alias("_count"), *sketches).collect()[0]
+    margin = min(RANK_ERROR, 1 / (2 * tiles))
+    shares = [tile / tiles + side for tile in range(1, tiles) for side in (-margin, margin)]
+    rough = {name: _roughly(measure) for name, measure in measures.items()}
     cuts = {
-        (name, position): _Cut(measure, position, *seen[name][2 * number : 2 * number + 2])
-        for name, measure in measures.items()
-        for number, position in enumerate(tile_starts(seen["_count"], tiles))
+        (name, position): _Cut(measures[name], position, *bounds[2 * number : 2 * number + 2])
+        for name, count, bounds in sorted(rough_quantiles(rows, rough, shares).collect())
+        for number, position in enumerate(tile_starts(count, tiles))
     }
 
     tile_numbers = dict.fromkeys(measures, F.lit(1))

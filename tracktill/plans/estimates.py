@@ -1,13 +1,12 @@
 """Quick answers from sketches of bounded size, for when an exact count costs too much."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracktill.functions.dates import month_of
 from tracktill.functions.money import MONEY
 from tracktill.operators.baskets import pairs_in_sets
+from tracktill.operators.sketches import heavy_hitters, rough_quantiles
 from tracktill.plans.segments import profiles
 from tracktill.plans.stages import genre_tracks, purchased_tracks
 from tracktill.scratch import materialize, new_folder
@@ -17,9 +16,6 @@ from tracktill.sources.stored_table import StoredTable
 # Sketches of 2**14 entries count distinct values with a standard error of about 0.8%.
 SKETCH_BITS = 14
 
-# The scan tasks' sketches are merged in this many groups first, so that no task merges them all.
-MERGE_GROUPS = 512
-
 SEGMENT_MEASURES = (
     "total_spent",
     "total_purchases",
@@ -58,18 +54,17 @@ def approx_buyer_counts(
 def approx_segment_cutoffs(spark: SparkSession, source: Source) -> DataFrame:
     """The values that cut the customer profiles into thirds, to label newcomers without a rerun.
 
-    Each is a value that occurs, and lies within 0.01% of the profiles from the exact boundary.
+    Each is a value that occurs, and lies within 0.2% of the profiles from the exact boundary.
     """
-    cutoffs = [
-        F.percentile_approx(F.col(measure).cast(MONEY), [1 / 3, 2 / 3], 10_000).alias(measure)
-        for measure in SEGMENT_MEASURES
-    ]
+    measures = {name: F.col(name) for name in SEGMENT_MEASURES}
     return (
-        profiles(Store.open(spark, source))
-        .agg(*cutoffs)
-        .unpivot([], list(SEGMENT_MEASURES), "measure", "cutoffs")
-        .select("measure", F.posexplode("cutoffs").alias("place", "cutoff"))
-        .select("measure", (F.col("place") + 1).cast("bigint").alias("boundary"), "cutoff")
+        rough_quantiles(profiles(Store.open(spark, source)), measures, [1 / 3, 2 / 3])
+        .select("measure", F.posexplode("quantiles").alias("place", "value"))
+        .select(
+            "measure",
+            (F.col("place") + 1).cast("bigint").alias("boundary"),
+            F.col("value").cast(MONEY).alias("cutoff"),
+        )
     )
 
 
@@ -79,28 +74,8 @@ def approx_best_sellers(spark: SparkSession, source: Source, min_share: float =
     No such track is missed, none below half that share is listed, and ``estimated_lines`` is off by
     less than a quarter of that share of the lines.
     """
-    # A frequent-items sketch with this many counters errs by at most 0.25 * min_share of the rows.
-    counters = math.ceil(10.5 / min_share)
-    most_listed = math.ceil(2 / min_share)
-    return (
-        Store.open(spark, source)
-        .delivered("invoice_line")
-        .where(F.isnotnull("track_id"))
-        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(
-            F.expr(f"approx_top_k_accumulate(track_id, {counters})").alias("sketch"),
-            F.count("*").alias("lines"),
-        )
-        # Grouped by a constant, since the ungrouped merge fails on a partition without sketches.
-        .groupBy(F.lit("all"))
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
-            F.sum("lines").alias("lines"),
-        )
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_listed})")), "lines")
-        .where(F.col("count") >= 0.75 * min_share * F.col("lines"))
-        .select(F.col("item").alias("track_id"), F.col("count").alias("estimated_lines"))
-    )
+    lines = Store.open(spark, source).delivered("invoice_line")
+    return heavy_hitters(lines, "track_id", min_share).toDF("track_id", "estimated_lines")
 
 
 def approx_genre_audience_overlap(spark: SparkSession, source: Source) -> DataFrame:

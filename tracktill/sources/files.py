@@ -24,6 +24,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._root.suffix(f"/{name}"))
+
     def read(self, name: str) -> str:
         stream = self._system.open(self._root.suffix(f"/{name}"))
         try:
@@ -40,5 +43,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        if self.has(name) or not self._system.rename(draft, target):
             raise FileExistsError(f"Another job wrote {self.address}/{name} first")

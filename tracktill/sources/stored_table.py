@@ -14,6 +14,7 @@ saved in one step. A table has one writer at a time. Nothing is ever overwritten
 from __future__ import annotations
 
 import dataclasses
+import itertools
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
@@ -38,6 +39,8 @@ MAX_INCREMENTS = 24
 
 @dataclasses.dataclass(frozen=True)
 class Commit:
+    """The table is the rows in ``folders``, overlaid by ``key`` with the rows in ``upserts``."""
+
     version: int = 0
     schema: dict | None = None
     key: Sequence[str] = ()
@@ -47,6 +50,11 @@ class Commit:
     increments: int = 0
     notes: dict = dataclasses.field(default_factory=dict)
 
+    @property
+    def writes(self) -> set[str]:
+        """The top-level subfolders that hold this commit's rows."""
+        return {folder.partition("/")[0] for folder in (*self.folders, *self.upserts)}
+
 
 class StoredTable:
     """A table in ``folder``. Only writers need its ``key``, or the date it is partitioned by."""
@@ -63,12 +71,20 @@ class StoredTable:
         self.partition_by = partition_by
         self._files = Folder(spark, folder)
         self.folder = self._files.address
+        self._last_seen = 0
 
     @property
     def version(self) -> int:
         """The newest commit's number; 0 before the first."""
-        names = self._files.names("_commits")
-        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        # Probed in growing strides, as listing the commits of a long-lived stream would be slow.
+        stride = 1
+        while stride:
+            if self._files.has(_commit_file(self._last_seen + stride)):
+                self._last_seen += stride
+                stride *= 2
+            else:
+                stride //= 2
+        return self._last_seen
 
     @property
     def exists(self) -> bool:
@@ -197,13 +213,9 @@ class StoredTable:
 
     def stale_folders(self, keep_versions: Iterable[int] = ()) -> list[str]:
         """Write folders that neither the newest nor the named commits use, for housekeeping."""
-        commits = [self._commit(version) for version in (None, *keep_versions)]
-        used = {
-            folder.partition("/")[0]
-            for commit in commits
-            for folder in (*commit.folders, *commit.upserts)
-        }
-        return [f"{self.folder}/{name}" for name in self._writes() if name not in used]
+        used = set().union(*(self._commit(version).writes for version in (None, *keep_versions)))
+        writes = [name for name in self._files.names() if name.startswith(f"{WRITE_NO}=")]
+        return [f"{self.folder}/{name}" for name in writes if name not in used]
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         schema = StructType(list(schema)).add(WRITE_NO, "long")
@@ -212,13 +224,11 @@ class StoredTable:
         paths = [f"{self.folder}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
-    def _writes(self) -> list[str]:
-        return [name for name in self._files.names() if name.startswith(f"{WRITE_NO}=")]
-
     def _write(self, rows: DataFrame, buckets: Buckets | None = None) -> list[str]:
         """Write to a subfolder that no earlier attempt has used; returns the folders with rows."""
-        number = max((int(name.partition("=")[2]) for name in self._writes()), default=0) + 1
-        folder = f"{WRITE_NO}={number}"
+        last = max((int(name.partition("=")[2]) for name in self._commit().writes), default=0)
+        later = (f"{WRITE_NO}={number}" for number in itertools.count(last + 1))
+        folder = next(name for name in later if not self._files.has(name))
         if buckets:
             write_bucketed(rows, f"{self.folder}/{folder}", buckets)
             return [folder]
@@ -231,14 +241,18 @@ class StoredTable:
         version = self.version if version is None else version
         if not version:
             return Commit()
-        return Commit(**json.loads(self._files.read(f"_commits/{version}.json")))
+        return Commit(**json.loads(self._files.read(_commit_file(version))))
 
     def _advance(self, current: Commit, notes: dict, **changed) -> None:
         commit = dataclasses.replace(
             current, version=current.version + 1, notes=current.notes | notes, **changed
         )
         text = json.dumps(dataclasses.asdict(commit))
-        self._files.create(f"_commits/{commit.version}.json", text)
+        self._files.create(_commit_file(commit.version), text)
+
+
+def _commit_file(version: int) -> str:
+    return f"_commits/{version}.json"
 
 
 def _overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

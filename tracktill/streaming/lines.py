@@ -77,6 +77,12 @@ def stream_genre_sales(
     return totals.read()
 
 
+def _any_slipped(charted: DataFrame, changed: DataFrame) -> bool:
+    standing = F.struct("total_rev", "units")
+    before = charted.select("track_id", standing.alias("before"))
+    return not before.join(changed, "track_id").where(standing < F.col("before")).isEmpty()
+
+
 def stream_track_chart(
     spark: SparkSession,
     source: Source,
@@ -86,7 +92,8 @@ def stream_track_chart(
 ) -> DataFrame:
     """Keep a ``chart`` of each genre's ``n`` best tracks by line revenue, then units.
 
-    A refund can push a track out of the chart, so the totals of all tracks are kept as well.
+    Usually only the tracks in a batch can enter the chart. When a refund sets a charted track back,
+    any other might take its place, so the totals of all tracks are kept for that case.
     """
     store = Store.open(spark, source)
     output = output or new_folder(spark, "track-chart")
@@ -96,12 +103,19 @@ def stream_track_chart(
     chart.create(CHART)
 
     def apply(changed: DataFrame, batch: int) -> None:
+        changed = changed.join(genre_tracks(store), "track_id")
         if lacks(totals, batch):
-            totals.upsert(changed.join(genre_tracks(store), "track_id"), batch=batch)
+            totals.upsert(changed, batch=batch)
         if lacks(chart, batch):
+            charted = chart.read()
+            if _any_slipped(charted, changed):
+                contenders = totals.read()
+            else:
+                unchanged = charted.drop("rnk").join(changed, "track_id", "left_anti")
+                contenders = unchanged.unionByName(changed)
             best_first = [F.desc("total_rev"), F.desc("units"), "track_id"]
-            best = top_per_group(totals.read(), ["genre_id"], best_first, n)
-            chart.replace(best.select(*chart.read().columns), batch=batch)
+            best = top_per_group(contenders, ["genre_id"], best_first, n)
+            chart.replace(best.select(*charted.columns), batch=batch)
 
     tracks = (
         each_once(store.stream("invoice_line").where(F.isnotnull("track_id")), "invoice_line_id")
