@@ -221,6 +221,7 @@ def test_nothing_after_the_cut_leaks_into_a_prediction(spark, messy, tmp_path, m
         (churn_prediction, 1),
         (churn_reasons, 6),
         (lifetime_value_prediction, 1),
+        (segment_lifetime_value, 0),
         (customer_clusters, 1),
         (personal_artist_recommendations, 0),
         (genre_revenue_forecast, 6),

@@ -66,6 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
         source.add_argument("--input-load", help="output folder of store_database_load")
         source.add_argument("--input-database", help="database published by store_database_load")
         command.add_argument("--input-format", choices=["parquet", "orc"], default="parquet")
+        command.add_argument("--files-per-batch", type=int, help="for streams (default: all new)")
         command.add_argument("--collation", help="such as UNICODE_CI_AI (default: exact text)")
         command.add_argument("--output", help="folder to save in; otherwise rows are only shown")
         command.add_argument("--show", type=int, help="rows to print (default: 30, unless saving)")
@@ -83,7 +84,9 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the chosen command, and save its result unless it keeps tables of its own."""
     if options.input:
-        store = Store.from_folder(spark, options.input, options.input_format)
+        store = Store.from_folder(
+            spark, options.input, options.input_format, options.files_per_batch
+        )
     elif options.input_load:
         store = Store.from_load(spark, options.input_load)
     else:

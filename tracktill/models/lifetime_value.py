@@ -12,6 +12,7 @@ from tracktill.models.evaluation import rank_correlation, save_with_quality
 from tracktill.models.history import features, net_spend, snapshots
 from tracktill.models.linear import fit_count
 from tracktill.operators.ranking import first_per_group
+from tracktill.operators.sketches import rough_quantiles
 from tracktill.plans.segments import customer_value_segments
 from tracktill.sources.store import Source, Store
 
@@ -24,7 +25,8 @@ BLENDS = (1, 2, 4, 8, 16, 32)
 def lifetime_value_quality(predictions: DataFrame) -> DataFrame:
     """The mean absolute error beside the median's, the rank correlation, and the ratio of sums."""
     predicted, actual = F.col("predicted_spend"), F.col("actual_spend").cast("double")
-    median = predictions.agg(F.percentile_approx(actual, 0.5, 100_000)).scalar()
+    middle = rough_quantiles(predictions, {"actual": actual}, [0.5])
+    median = middle.select(F.col("quantiles")[0]).scalar()
     correlation = rank_correlation(predictions, "predicted_spend", "actual_spend").scalar()
     return (
         predictions.withColumn("median", median)
@@ -40,7 +42,7 @@ def lifetime_value_quality(predictions: DataFrame) -> DataFrame:
 def _expected_order_value(training: DataFrame, current: DataFrame) -> Column:
     """A customer's mean order, pulled towards the store's as far as predicted best in training."""
     own = net_spend() / F.col("invoices")
-    ceiling = current.agg(F.percentile_approx(own, 0.99)).scalar()
+    ceiling = current.agg(F.expm1(F.avg(F.log1p(own)) + 3 * F.stddev_pop(F.log1p(own)))).scalar()
     capped = current.select(F.least(own, ceiling).alias("order_value"))
     typical = capped.agg(F.avg("order_value")).collect()[0][0] or 0.0
 

@@ -123,7 +123,7 @@ def basket_totals(store: Store) -> DataFrame:
 
 def purchases(store: Store, *invoice_columns: str) -> DataFrame:
     """Each invoice that names a customer, with its date, total and ``n_lines`` (null if none)."""
-    invoices = store.invoices("customer_id", "invoice_date", "total", *invoice_columns)
+    invoices = store.keyed("invoice", "customer_id", "invoice_date", "total", *invoice_columns)
     named = invoices.where(F.isnotnull("customer_id"))
     return named.join(basket_sizes(store), "invoice_id", "left")
 

@@ -75,7 +75,8 @@ class Store:
     ) -> Store:
         """Exports named ``<table>.parquet`` or ``<table>.orc``, each a file or a folder.
 
-        Streams follow such a folder as files land in it, ``files_per_batch`` at a time.
+        Streams follow such a folder as files land in it, ``files_per_batch`` at a time. The
+        declared schema is imposed, so a missing column reads as null; see :meth:`checking_schemas`.
         """
 
         def path(table: str) -> str:
@@ -143,13 +144,21 @@ class Store:
         """
         return self.without_repeats(table, self.delivered(table).select(key_of(table), *columns))
 
+    def keyed(self, table: str, *columns: str) -> DataFrame:
+        """Like :meth:`once`, but laid out by the key, which saves a one-to-one join its shuffle.
+
+        Filters on the result don't reach the scan, and Spark can't split a hot key joined to it.
+        """
+        rows = self.delivered(table).select(key_of(table), *columns)
+        return rows.dropDuplicates([key_of(table)]) if self._may_repeat(table) else rows
+
     def whole(self, table: str) -> DataFrame:
         """All declared columns of a table, with each row once."""
         return self.once(table, *SCHEMAS[table].names[1:])
 
     def without_repeats(self, table: str, rows: DataFrame) -> DataFrame:
         """Drop the copies from ``rows``, which stem from ``table`` and still hold its key."""
-        return rows.distinct() if self._repeats and table in MAY_REPEAT else rows
+        return rows.distinct() if self._may_repeat(table) else rows
 
     def invoices(self, *columns: str) -> DataFrame:
         return self.once("invoice", *columns)
@@ -224,9 +233,6 @@ class Store:
             lambda table: tables[table] if table in tables else self._read(table)
         )
 
-    def _reading_with(self, read: Reader) -> Store:
-        return Store(self.spark, read, self._inspect, self._stream, self._repeats, self.origin)
-
     def sharing_stages(self) -> Store:
         """The same tables, for running many reports: see :func:`shared_stage`."""
         sharing = self._reading_with(self._read)
@@ -234,6 +240,7 @@ class Store:
         return sharing
 
     def stage(self, build: Callable[[Store], DataFrame]) -> DataFrame:
+        """What ``build`` makes of this store, computed only once if stages are shared."""
         if self._stages is None:
             return build(self)
         with self._locks.setdefault(build, threading.Lock()):
@@ -241,6 +248,12 @@ class Store:
                 self._stages[build] = materialize(build(self))
             return self._stages[build]
 
+    def _may_repeat(self, table: str) -> bool:
+        return self._repeats and table in MAY_REPEAT
+
+    def _reading_with(self, read: Reader) -> Store:
+        return Store(self.spark, read, self._inspect, self._stream, self._repeats, self.origin)
+
 
 Source = Store | str | os.PathLike
 
