@@ -12,6 +12,7 @@ from tests.comparison import assert_matches_sql, shown, sql_for
 from tests.interruptions import stopped_before_commit
 from tests.stores import invoice, line
 from tracktill import Store, StoredTable
+from tracktill.sources import stored_table
 from tracktill.streaming.invoices import (
     stream_customer_activity,
     stream_daily_revenue,
@@ -77,6 +78,15 @@ def test_a_stop_in_mid_batch_loses_and_doubles_nothing(spark, messy, feed, outpu
     assert StoredTable(spark, f"{output}/{stop_at}").notes == {"batch": 2}
 
 
+@pytest.mark.parametrize("job", [stream_purchase_spells, stream_genre_sales])
+def test_compaction_in_mid_stream_changes_nothing(spark, messy, feed, output, monkeypatch, job):
+    monkeypatch.setattr(stored_table, "MAX_INCREMENTS", 1)
+    for part in shuffled_parts(4):
+        feed.deliver(**part)
+    store = Store.from_folder(spark, feed.folder, files_per_batch=1)
+    assert_matches_sql(job(spark, store, output), messy, sql_for(job))
+
+
 def test_ingest_lands_each_invoice_once_across_restarts(spark, messy, feed, output):
     for part in shuffled_parts(2):
         feed.deliver(**part)

@@ -46,6 +46,8 @@ def dangling_references(rows: DataFrame, row_id: str, column: str, targets: Data
     referring = rows.select(row_id, column).where(F.isnotnull(column))
     return (
         join_summary(referring, targets.select(column), column, "left_anti")
-        .groupBy(F.col(column).alias("missing_id"))
-        .agg(F.count_distinct(row_id).alias("n_rows"))
+        .groupBy(row_id)
+        .agg(F.max(column).alias("missing_id"))
+        .groupBy("missing_id")
+        .agg(F.count("*").alias("n_rows"))
     )
