@@ -42,57 +42,48 @@ def _seasons(history: DataFrame) -> DataFrame:
     )
 
 
-def genre_revenue_forecast(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    cut: date = CUT,
-    months: int = 6,
-    history_months: int = 42,
-) -> DataFrame:
-    """Forecast and actual line revenue per genre, for ``months`` from the month of ``cut``.
-
-    The forecast is the genre's own straight-line trend times the store's seasonal pattern. Its
-    summed absolute error is reported beside that of the genre's mean over ``history_months``.
-    """
-    store = Store.open(spark, source)
-    start = cut.replace(day=1)
-    invoices = store.invoices("invoice_date")
-    invoices = invoices.where(F.col("invoice_date") < midnight(add_months(start, months)))
+def _monthly_revenue(store: Store, start: date, months: int) -> DataFrame:
+    """``revenue`` per genre and ``step``, the months since ``start``; history lies below 0."""
     step = month_number("invoice_date") - month_number(F.lit(start))
-    invoices = invoices.select("invoice_id", step.alias("step"))
-    monthly, seen = materialize_and_measure(
+    invoices = (
+        store.invoices("invoice_date")
+        .where(F.col("invoice_date") < midnight(add_months(start, months)))
+        .select("invoice_id", step.alias("step"))
+    )
+    return (
         billed_lines(store, invoices, "track_id", "unit_price", "quantity")
         .join(genre_tracks(store), "track_id")
         .groupBy("genre_id", "step")
-        .agg(money_sum_or_zero(line_revenue()).alias("revenue")),
-        first_step=F.min("step"),
+        .agg(money_sum_or_zero(line_revenue()).alias("revenue"))
     )
-    known_months = max(min(-(seen["first_step"] or 0), history_months), 1)
-
-    def every_month(first: int, last: int) -> DataFrame:
-        return (
-            monthly.where(F.col("step") < 0)
-            .select("genre_id")
-            .distinct()
-            .withColumn("step", F.explode(F.sequence(F.lit(first), F.lit(last))))
-            .join(monthly, ["genre_id", "step"], "left")
-            .withColumn("revenue", or_zero("revenue"))
-            .withColumn("calendar_month", F.pmod("step", F.lit(12)))
-        )
 
-    history = every_month(-known_months, -1)
+
+def _without_gaps(monthly: DataFrame, first: int, last: int) -> DataFrame:
+    """All steps from ``first`` to ``last`` for each genre with history, empty ones as 0."""
+    return (
+        monthly.where(F.col("step") < 0)
+        .select("genre_id")
+        .distinct()
+        .withColumn("step", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        .join(monthly, ["genre_id", "step"], "left")
+        .withColumn("revenue", or_zero("revenue"))
+        .withColumn("calendar_month", F.pmod("step", F.lit(12)))
+    )
+
+
+def _forecast(monthly: DataFrame, start: date, known_months: int, months: int) -> DataFrame:
+    history = _without_gaps(monthly, -known_months, -1)
     seasons = _seasons(history).where(F.lit(known_months >= MONTHS_FOR_SEASONS))
     season = F.coalesce("season", F.lit(1.0))
-    fitted = (
+    trends = (
         history.join(seasons, "calendar_month", "left")
         .groupBy("genre_id")
         .agg(_trend(F.col("revenue") / season).alias("trend"))
     )
-    forecast = (
-        every_month(0, months - 1)
+    return (
+        _without_gaps(monthly, 0, months - 1)
         .join(seasons, "calendar_month", "left")
-        .join(fitted, "genre_id")
+        .join(trends, "genre_id")
         .select(
             "genre_id",
             F.add_months(F.lit(start), "step").alias("invoice_month"),
@@ -101,16 +92,39 @@ def genre_revenue_forecast(
         )
     )
 
-    def quality(saved: DataFrame) -> DataFrame:
-        means = (
-            monthly.where(F.col("step").between(-history_months, -1))
-            .groupBy("genre_id")
-            .agg((F.sum("revenue").cast("double") / history_months).alias("mean"))
-        )
-        actual = F.col("actual_revenue")
-        return saved.join(means, "genre_id", "left").agg(
-            F.sum(F.abs(F.col("forecast_revenue") - actual)).alias("absolute_error"),
-            F.sum(F.abs(F.zeroifnull("mean") - actual)).alias("baseline_absolute_error"),
-        )
 
-    return save_with_quality("genre-forecast", forecast, quality, output)
+def _errors(forecast: DataFrame, monthly: DataFrame, history_months: int) -> DataFrame:
+    means = (
+        monthly.where(F.col("step").between(-history_months, -1))
+        .groupBy("genre_id")
+        .agg((F.sum("revenue").cast("double") / history_months).alias("mean"))
+    )
+    actual = F.col("actual_revenue")
+    return forecast.join(means, "genre_id", "left").agg(
+        F.sum(F.abs(F.col("forecast_revenue") - actual)).alias("absolute_error"),
+        F.sum(F.abs(F.zeroifnull("mean") - actual)).alias("baseline_absolute_error"),
+    )
+
+
+def genre_revenue_forecast(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    cut: date = CUT,
+    months: int = 6,
+    history_months: int = 42,
+) -> DataFrame:
+    """Forecast and actual line revenue per genre, for ``months`` from the month of ``cut``.
+
+    The forecast is the genre's own straight-line trend times the store's seasonal pattern. Its
+    summed absolute error is reported beside that of the genre's mean over ``history_months``.
+    """
+    start = cut.replace(day=1)
+    monthly, seen = materialize_and_measure(
+        _monthly_revenue(Store.open(spark, source), start, months),
+        months_of_trade=F.greatest(-F.min("step"), F.lit(1)),
+    )
+    forecast = _forecast(monthly, start, min(seen["months_of_trade"], history_months), months)
+    return save_with_quality(
+        "genre-forecast", forecast, lambda saved: _errors(saved, monthly, history_months), output
+    )
