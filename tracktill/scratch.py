@@ -3,10 +3,11 @@
 import contextlib
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,22 +53,54 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
-@contextlib.contextmanager
-def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize` for one ``with`` block, so that a stream leaves nothing behind."""
-    stored, own_folder = _write_scratch(spark, rows)
-    try:
-        yield stored
-    finally:
-        system, path = hadoop_path(spark, own_folder)
-        system.delete(path, True)
+def _observed(rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return rows.observe(observation, *named), observation
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and evaluate aggregates of the rows in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    rows, observation = _observed(rows, measures)
+    return materialize(rows), observation.get
+
+
+class Workspace(contextlib.AbstractContextManager):
+    """The intermediate tables of one ``with`` block, which removes them when it ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._own_folders: dict[DataFrame, str] = {}
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, until the block ends or the result is released."""
+        stored, own_folder = _write_scratch(self._spark, rows)
+        self._own_folders[stored] = own_folder
+        return stored
+
+    def keep_and_measure(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        rows, observation = _observed(rows, measures)
+        return self.keep(rows), observation.get
+
+    def keep_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        stored, seen = self.keep_and_measure(rows, count=F.count("*"))
+        return stored, seen["count"]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this workspace that nothing will read again."""
+        for table in tables:
+            system, path = hadoop_path(self._spark, self._own_folders.pop(table))
+            system.delete(path, True)
+
+    def __exit__(self, *error) -> None:
+        self.release(*self._own_folders)
+
+
+@contextlib.contextmanager
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize` for one ``with`` block, so that a stream leaves nothing behind."""
+    with Workspace(spark) as work:
+        yield work.keep(rows)
 
 
 def small_table(
