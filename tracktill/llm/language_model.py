@@ -41,6 +41,9 @@ BLOCK_BYTES = 1 << 23
 # A word seen less often has too little evidence for probabilities of its own in every state.
 MIN_OWN_COUNT = 5
 
+# Baum-Welch starts from a guess made on this many texts, and then learns from all.
+STARTING_TEXTS = 128
+
 # A block has one row per rarer word, with its code, and one per text. A text's score is the sum of
 # log10(count + 1) over its tokens, in ``log_counts``, and of all other terms, in ``log_rest``.
 BLOCK_ROWS = pa.schema(
@@ -132,20 +135,36 @@ def _sequences(texts: DataFrame, alphabet: Alphabet) -> DataFrame:
     return texts.mapInArrow(to_symbols, "symbols binary")
 
 
-def _first_guess(sequences: DataFrame, states: int, prior: np.ndarray, seed: int) -> Hmm:
-    """States that tend to last, each leaning towards the words of one text drawn by a hash."""
-    random = np.random.default_rng(seed)
+def _first_guess(drawn: list[np.ndarray], states: int, prior: np.ndarray, seed: int) -> Hmm:
+    """Each state leans towards the ``drawn`` text that best stands for those not yet explained.
+
+    The first states tend to last, and so grow into languages or topics. The last ones change freely
+    and favour words at random, and so grow into places within a phrase.
+    """
+    random, lasting = np.random.default_rng(seed), np.geomspace(30, 0.01, states)
     counts = np.zeros((1 + states + len(prior), states))
     _, moves, emissions = unstacked(counts)
-    moves += 10 * states * np.eye(states)
-    emissions += prior[:, None] * random.random(emissions.shape)
-    drawn = sequences.orderBy(F.xxhash64("symbols", F.lit(seed))).take(states)
-    for state, (symbols,) in enumerate(drawn):
-        seen = np.bincount(np.frombuffer(symbols, SYMBOL), minlength=len(prior))
-        emissions[:, state] += prior.sum() * seen / seen.sum()
+    moves += states * np.diag(lasting)
+    usual = prior / prior.sum()
+    texts = np.array([np.bincount(x, minlength=len(prior)) + prior / 10 for x in drawn] or [prior])
+    texts /= texts.sum(axis=1, keepdims=True)
+    # Likeness is judged on the common symbols, where a single text says more than chance.
+    common = np.sqrt(texts[:, np.argsort(-prior)[:200]])
+    common /= np.linalg.norm(common, axis=1, keepdims=True)
+    likeness, explained = common @ common.T, np.zeros(len(texts))
+    for state, steadiness in enumerate(0.5 + lasting):
+        chosen = np.maximum(likeness, explained).sum(axis=1).argmax()
+        explained = np.maximum(explained, likeness[chosen])
+        noise = random.gamma(steadiness, 1 / steadiness, len(prior))
+        emissions[:, state] = 10 * prior.sum() * (texts[chosen] + usual) * noise
     return reestimated(counts, prior)
 
 
+def _drawn_texts(sequences: DataFrame, seed: int) -> list[np.ndarray]:
+    drawn = sequences.orderBy(F.xxhash64("symbols", F.lit(seed))).take(STARTING_TEXTS)
+    return [np.frombuffer(row.symbols, SYMBOL) for row in drawn]
+
+
 def _improved(hmm: Hmm, sequences: DataFrame, prior: np.ndarray) -> Hmm:
     shape = hmm.stacked().shape
 
@@ -185,7 +204,7 @@ def train(
         sequences, count = work.keep_and_count(_sequences(texts, alphabet))
         masses = _masses(word_counts, alphabet, count)
         prior = prior_tokens * masses / masses.sum()
-        hmm = _first_guess(sequences, states, prior, seed)
+        hmm = _first_guess(_drawn_texts(sequences, seed), states, prior, seed)
         for _ in range(iterations):
             hmm = _improved(hmm, sequences, prior)
     tokens, distinct = seen["words"] + count, seen["distinct"] + (count > 0)
