@@ -1,7 +1,7 @@
 """Language identification by sparse multinomial logistic regression on character n-grams.
 
 A text becomes the TF-IDF weights of its hashed 1- to 3-grams. Weights are learned by FTRL-Proximal
-with an elastic-net penalty, which leaves most of them at exactly zero (McMahan et al., "Ad click
+with an elastic-net penalty, which leaves those of uninformative grams at exactly zero (McMahan et al., "Ad click
 prediction: a view from the trenches", 2013). In every epoch each partition continues from the shared
 state, and their progress is averaged. A temperature fitted on texts set aside calibrates the result.
 """
@@ -88,10 +88,10 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
 class Ftrl:
     """FTRL-Proximal. Its state holds, per weight, an adjusted gradient sum and a sum of squares."""
 
-    learning_rate: float = 2.0
-    smoothing: float = 0.5
-    l1: float = 0.05
-    l2: float = 0.01
+    learning_rate: float = 0.5
+    smoothing: float = 1.0
+    l1: float = 0.1
+    l2: float = 1.0
 
     def weights(self, state: np.ndarray) -> np.ndarray:
         sums, squares = state
