@@ -1,6 +1,8 @@
 """Comparing a Spark result with what DuckDB computes from the same files."""
 
+import contextlib
 import importlib.util
+import io
 import math
 from collections import Counter
 from pathlib import Path
@@ -74,3 +76,9 @@ def sql_for(function) -> str | None:
 def shown(result: DataFrame, *columns: str) -> list[str]:
     """Rows as short texts, for comparing with results worked out by hand."""
     return [" | ".join(map(str, row)) for row in rows_of(result, *columns)]
+
+
+def plan_of(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
