@@ -16,7 +16,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
-from tracktill.llm import minhash, queries, queries_sql
+from tracktill.llm import minhash, near_duplicates, queries, queries_sql
 from tracktill.llm.components import connected_components, named_by_lowest
 from tracktill.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tracktill.scratch import Workspace, small_table
@@ -64,7 +64,9 @@ def hard_cases() -> list[tuple]:
 
 def test_signatures_agree_as_often_as_sets_overlap():
     members = np.random.default_rng(1).integers(0, 2**64, (3000, 80), dtype=np.uint64)
-    one, other = (minhash.signatures(list(part), 240) for part in (members[:, :70], members[:, 10:]))
+    one, other = (
+        minhash.signatures(list(part), 240) for part in (members[:, :70], members[:, 10:])
+    )
     agreement = (one == other).mean(axis=1)
     assert agreement.mean() == pytest.approx(0.75, abs=0.003)
     assert agreement.std() < 1.05 * (0.75 * 0.25 / 240) ** 0.5
@@ -78,7 +80,9 @@ def test_sketches_lose_no_similar_pair_and_rule_out_most_others():
     pool = rng.integers(0, 2**64, 90, dtype=np.uint64)
     sets = sorted((pool[rng.random(90) < rng.uniform(0.3, 0.95)] for _ in range(120)), key=len)
     sketches, sizes = list(map(minhash.parity_sketch, sets)), np.array(list(map(len, sets)))
-    possible = {(a, b) for a, others in minhash.possible_partners(sketches, sizes, 75) for b in others}
+    possible = {
+        (a, b) for a, others in minhash.possible_partners(sketches, sizes, 75) for b in others
+    }
     numbered = itertools.combinations(enumerate(map(set, sets)), 2)
     similar = {(a, b) for (a, x), (b, y) in numbered if 4 * len(x & y) >= 3 * len(x | y)}
     assert similar and similar <= possible
@@ -90,7 +94,8 @@ def test_components_over_many_tasks(spark):
     edges = [*itertools.pairwise(chain), *((2000, leaf) for leaf in range(1000, 1100))]
     with Workspace(spark) as work:
         found = connected_components(small_table(spark, edges, "left long, right long"), work, 50)
-        expected = [(node, -100) for node in chain] + [(n, 1000) for n in [2000, *range(1000, 1100)]]
+        expected = [(node, -100) for node in chain]
+        expected += [(node, 1000) for node in [2000, *range(1000, 1100)]]
         assert_same_rows(rows_of(named_by_lowest(found)), expected)
 
 
@@ -104,6 +109,23 @@ def test_groups_equal_those_of_every_pair(spark, similarity):
     assert_same_rows(rows_of(found), by_every_pair(rows))
 
 
+def test_a_large_group_among_its_own_fragments_takes_linear_work(spark, monkeypatch):
+    rng = random.Random(3)
+    page = prose(rng, 150).split()
+    texts = [" ".join([*page, f"visitor{number}"]) for number in range(600)]
+    texts += [" ".join(page[:gap] + page[gap + 45 :]) for gap in range(106)]
+    compared, confirm = [], near_duplicates._confirmed
+
+    def counting(pairs, *others):
+        compared.append(pairs.distinct().count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    found = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert_same_rows(rows_of(found), by_every_pair(list(enumerate(texts))))
+    assert sum(compared) < 5 * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     long_text = very_long_text()
     rows = [(3, long_text), (2, f"{long_text} and more"), (5, "a b"), (5, "a b"), (6, "A b")]

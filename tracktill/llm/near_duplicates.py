@@ -2,7 +2,7 @@
 
 1. Documents with the same set of shingles are represented by the one with the lowest id.
 2. Representatives that agree in a band of their signatures share a bucket. Each is compared with
-   the bucket's *pivot*, its smallest set, which joins a group of near copies in linear work.
+   the bucket's *pivot*, which joins a group of near copies in linear work.
 3. A bucket whose other members now lie in one component is settled. In the rest, members with too
    many shingles of their own are ruled out, and the others meet in tiles of bounded size, where
    parity sketches rule out most pairs of different components. Neither test can lose a link.
@@ -11,6 +11,7 @@ Every link is confirmed on the two full sets of words. No bucket is capped or he
 """
 
 import dataclasses
+import functools
 
 import numpy as np
 import pyarrow as pa
@@ -65,15 +66,16 @@ class Similarity:
     def sketches(self, texts: pa.Array) -> pa.Array:
         return pa.array([parity_sketch(each).tobytes() for each in self._sets(texts)], pa.binary())
 
-    def links(self, left: bytes, right: bytes) -> bool:
-        one, other = shingle_set(left, self.shingle_words), shingle_set(right, self.shingle_words)
+    def links(self, one: set, other: set) -> bool:
         shared = len(one & other)
         return shared > 0 and 100 * shared >= self.min_percent * (len(one) + len(other) - shared)
 
     def confirm(self, batches: Batches) -> Batches:
+        # The pairs of one pivot mostly arrive together.
+        set_of = functools.lru_cache(2)(lambda text: shingle_set(text, self.shingle_words))
         for batch in batches:
             texts = zip(batch["left_text"].cast(pa.binary()), batch["right_text"].cast(pa.binary()))
-            linked = [self.links(left.as_py(), right.as_py()) for left, right in texts]
+            linked = [self.links(set_of(a.as_py()), set_of(b.as_py())) for a, b in texts]
             yield batch.select(["left", "right"]).filter(pa.array(linked, pa.bool_()))
 
     def tile_candidates(self, tile: pa.Table) -> pa.Table:
@@ -90,7 +92,11 @@ class Similarity:
 
 
 def _shared_buckets(profiles: DataFrame) -> DataFrame:
-    """Per ``bucket``, each representative but its ``pivot``: ``id``, ``size`` and ``pivot_size``."""
+    """Per ``bucket``, each representative but its ``pivot``, with the sizes of both.
+
+    In half of the buckets the pivot is the smallest set, to which texts that add to a common core
+    are closest. In the others it is drawn by a hash, and so tends to come from the largest group.
+    """
     entries = (
         profiles.where(F.isnotnull("id") & (F.col("size") > 0))
         .groupBy("digest")
@@ -98,12 +104,13 @@ def _shared_buckets(profiles: DataFrame) -> DataFrame:
         .select("id", "size", F.explode("keys").alias("bucket"))
     )
     # One number, unlike a struct, lets Spark aggregate in a hash table.
-    smallest_first = F.shiftleft("size", 32) + F.shiftrightunsigned(F.xxhash64("id"), 32)
+    by_size = F.shiftleft("size", 32) * F.pmod("bucket", 2)
+    priority = by_size + F.shiftrightunsigned(F.xxhash64("id"), 32)
     pivots = (
         entries.groupBy("bucket")
         .agg(
-            F.min_by("id", smallest_first).alias("pivot"),
-            F.min("size").alias("pivot_size"),
+            F.min_by("id", priority).alias("pivot"),
+            F.min_by("size", priority).alias("pivot_size"),
             F.count("*").alias("members"),
         )
         .where(F.col("members") > 1)
@@ -120,7 +127,6 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     return (
         join_summary(texts.toDF("left", "left_text"), pairs.distinct(), "left")
         .join(texts.toDF("right", "right_text"), "right")
-        .repartition("left", "right")
         .mapInArrow(similarity.confirm, LINKS)
     )
 
@@ -136,7 +142,9 @@ def _sketches_if_linkable(texts: DataFrame, similarity: Similarity) -> DataFrame
     shingles = text_function(similarity.shingles, "array<long>")("text")
     too_unusual = (
         texts.select("id", shingles.alias("shingles"))
-        .select("id", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle"))
+        .select(
+            "id", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle")
+        )
         .groupBy("shingle")
         .agg(F.min("id").alias("id"), F.min("size").alias("size"), F.count("*").alias("holders"))
         .where(F.col("holders") == 1)
@@ -194,7 +202,8 @@ def _components(
     """The ``component`` of each representative ``id`` that is linked to another."""
     members = work.keep(_shared_buckets(profiles))
     texts = _texts_of(texts, members.select(F.explode(F.array("id", "pivot")).alias("id")), work)
-    within_reach = 100 * F.col("pivot_size") >= similarity.min_percent * F.col("size")
+    smaller, larger = F.least("size", "pivot_size"), F.greatest("size", "pivot_size")
+    within_reach = 100 * smaller >= similarity.min_percent * larger
     to_pivots = members.where(within_reach).select("id", "pivot").toDF("left", "right")
     components = connected_components(_confirmed(to_pivots, texts, similarity), work)
 
@@ -246,7 +255,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with its columns unchanged, for each group of :func:`near_duplicate_groups`."""
     groups = near_duplicate_groups(docs, similarity, id_col, text_col).where(F.isnotnull(id_col))
-    verdicts = groups.groupBy(id_col).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    verdicts = groups.groupBy(id_col).agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("rows")
+    )
     exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("rows") > 1)))
     kept_once = without_keys(docs, F.col(id_col), exceptions.select(id_col))
     repeated = exceptions.where("kept").select(id_col)
