@@ -1,10 +1,10 @@
 """A hidden Markov language model of words, trained by Baum-Welch on a whole corpus.
 
-A text is its words followed by one end token. A state emits a *symbol*: the end, a frequent word, or
-a class of rarer words that are spelled alike. A class then emits one of its words in proportion to
-the word's count plus one, or an unknown word with count zero. Every word of the corpus thus has a
-probability of its own, while only the matrices, of fixed size, are ever held in one place. The word
-counts grow with the corpus and stay a table that is joined.
+A text is its words followed by one end token. A state emits a *symbol*: the end, a frequent word,
+or a class of rarer words that are spelled alike. A class then emits one of its words in proportion
+to the word's count plus one, or an unknown word with count zero. Every word of the corpus thus has
+a probability of its own, while only the matrices, of fixed size, are ever held in one place. The
+word counts grow with the corpus and stay a table that is joined.
 """
 
 import dataclasses
@@ -40,6 +40,7 @@ BLOCK_BYTES = 1 << 23
 
 # A word seen less often has too little evidence for probabilities of its own in every state.
 MIN_OWN_COUNT = 5
+MIN_OWN_SHARE = 1e-6
 
 # Baum-Welch starts from a guess made on this many texts, and then learns from all.
 STARTING_TEXTS = 128
@@ -84,7 +85,7 @@ class Alphabet:
 
 @dataclasses.dataclass(frozen=True)
 class LanguageModel:
-    """``word_counts`` lists every training word; ``masses`` is count plus one, summed per symbol."""
+    """``word_counts`` has every training word; ``masses`` sums count plus one per symbol."""
 
     word_counts: DataFrame
     texts: int
@@ -160,9 +161,10 @@ def _first_guess(drawn: list[np.ndarray], states: int, prior: np.ndarray, seed:
     return reestimated(counts, prior)
 
 
-def _drawn_texts(sequences: DataFrame, seed: int) -> list[np.ndarray]:
-    drawn = sequences.orderBy(F.xxhash64("symbols", F.lit(seed))).take(STARTING_TEXTS)
-    return [np.frombuffer(row.symbols, SYMBOL) for row in drawn]
+def _drawn_texts(sequences: DataFrame, count: int, seed: int) -> list[np.ndarray]:
+    lot = F.xxhash64("symbols", F.lit(seed))
+    drawn = sequences.where(F.pmod(lot, max(count, 1)) < STARTING_TEXTS).distinct().orderBy(lot)
+    return [np.frombuffer(row.symbols, SYMBOL) for row in drawn.take(STARTING_TEXTS)]
 
 
 def _improved(hmm: Hmm, sequences: DataFrame, prior: np.ndarray) -> Hmm:
@@ -197,14 +199,15 @@ def train(
     word_counts, seen = materialize_and_measure(
         _word_counts(texts), distinct=F.count("*"), words=F.zeroifnull(F.sum("count"))
     )
-    commonest = word_counts.where(F.col("count") >= MIN_OWN_COUNT).orderBy(F.desc("count"), "word")
+    least = max(MIN_OWN_COUNT, math.ceil(seen["words"] * MIN_OWN_SHARE))
+    commonest = word_counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word")
     frequent = [row.word for row in commonest.take(frequent_words)]
     alphabet = Alphabet(pa.array(frequent, pa.string()), spelling_classes)
     with Workspace(docs.sparkSession) as work:
         sequences, count = work.keep_and_count(_sequences(texts, alphabet))
         masses = _masses(word_counts, alphabet, count)
         prior = prior_tokens * masses / masses.sum()
-        hmm = _first_guess(_drawn_texts(sequences, seed), states, prior, seed)
+        hmm = _first_guess(_drawn_texts(sequences, count, seed), states, prior, seed)
         for _ in range(iterations):
             hmm = _improved(hmm, sequences, prior)
     tokens, distinct = seen["words"] + count, seen["distinct"] + (count > 0)
@@ -274,7 +277,8 @@ def score(
 
     Both scores are log10 probabilities of the whole text. ``score`` is the model's, by the scaled
     forward recursion. ``base_score`` is that of add-one word frequencies, for comparison. A null or
-    empty text is one end token. Every row gets a result, whatever its id; other columns are ignored.
+    empty text is one end token. Every row gets a result, whatever its id; other columns are
+    ignored.
     """
     texts = ids_and_texts(docs, id_col, text_col)
     blocks = materialize(_scored_blocks(texts, model))
