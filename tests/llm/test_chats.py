@@ -67,7 +67,9 @@ def test_rendering_with_nulls_ties_and_markers_in_the_text(spark):
 
 def test_an_endless_conversation_comes_whole_in_parts(spark):
     texts = [*map(str, range(299)), very_long_text()]
-    rows = [(n, turn, "user", texts[turn]) for n, size in ((1, 299), (2, 300)) for turn in range(size)]
+    rows = [
+        (n, turn, "user", texts[turn]) for n, size in ((1, 299), (2, 300)) for turn in range(size)
+    ]
     parts = sorted(format_chats(log(spark, rows), PLAIN, turns_per_row=128).collect())
     assert [part[:3] for part in parts] == [(2, 0, 300), (2, 1, 300), (2, 2, 300)]
     assert "".join(part.text for part in parts) == "".join(f"user: {text}\n\n" for text in texts)

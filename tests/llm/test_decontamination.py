@@ -18,7 +18,9 @@ WALK = "{} walks {} {} with {} and then {} runs {} {} more while {} rests, so ho
 QUESTION = WALK.format("Tom", 3, "miles", "Ann", "Tom", 3, "miles", "Ann", "Tom")
 RENAMED = WALK.format("Éva", "1,200.5", "km", "Raj", "Éva", "1,200.5", "km", "Raj", "Éva")
 SHORT = "what is the capital of cheese"
-ITEMS = [(1, QUESTION), (1, QUESTION), (2, SHORT), (3, "too short"), (4, None), (5, "1 2 3 4 5 6 7 8 9")]
+ITEMS = [
+    (1, QUESTION), (1, QUESTION), (2, SHORT), (3, "too short"), (4, None), (5, "1 2 3 4 5 6 7 8 9")
+]
 
 PLANTED = {
     "copy": (QUESTION, (1, "verbatim")),
@@ -104,4 +106,6 @@ def test_a_whole_corpus_against_substring_search(spark, sample):
     found = set(rows_of(queries.benchmark_leaks(spark, sample), "doc_id", "item_id"))
     assert whole and whole <= found
     for doc, item in found - whole:
-        assert any(" ".join(items[item][at : at + 8]) in docs[doc] for at in range(len(items[item]) - 7))
+        assert any(
+            " ".join(items[item][at : at + 8]) in docs[doc] for at in range(len(items[item]) - 7)
+        )

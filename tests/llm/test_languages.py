@@ -98,7 +98,9 @@ def test_nothing_to_learn_from(spark):
 
 
 def test_held_out_texts_of_a_whole_corpus(spark, sample):
-    truth = {x["doc_id"]: x["lang"] for x in pq.read_table(f"{sample}/documents.parquet").to_pylist()}
+    truth = {
+        x["doc_id"]: x["lang"] for x in pq.read_table(f"{sample}/documents.parquet").to_pylist()
+    }
     found = queries.document_languages(spark, sample).collect()
     assert sorted(row.doc_id for row in found) == sorted(truth)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in found)

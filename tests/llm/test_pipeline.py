@@ -13,7 +13,8 @@ from tracktill.llm.pieces import read_tokenizer
 from tracktill.llm.queries import read_table
 from tracktill.scratch import materialize
 
-CLEAN, DEBRIS, WORDLESS, COPIES, LEAKING = range(150), range(150, 200), (200, 201, 202), (203, 204), (205,)
+CLEAN, DEBRIS = range(150), range(150, 200)
+WORDLESS, COPIES, LEAKING = (200, 201, 202), (203, 204), (205,)
 
 
 def write_corpus(folder, docs: list[dict], labels: list[dict], items: list[dict]) -> str:
@@ -35,7 +36,9 @@ def planted(tmp_path_factory):
     texts, item = [prose(rng, rng.randint(100, 300), each) for each in languages], prose(rng, 25)
     texts[150:200] = [text.replace(" ", " ### ") for text in texts[150:200]]
     texts[200:] = [None, "", "1 2 3", texts[1], f"{texts[2]} again", f"{texts[205]} {item}"]
-    docs = [{"doc_id": n, "text": texts[n], "lang": languages[n] if n else None} for n in range(206)]
+    docs = [
+        {"doc_id": n, "text": texts[n], "lang": languages[n] if n else None} for n in range(206)
+    ]
     labels = [{"doc_id": n, "quality": int(n in CLEAN)} for n in range(200) if n % 3]
     folder = tmp_path_factory.mktemp("corpus")
     return write_corpus(folder, [*docs, docs[7]], labels, [{"item_id": 1, "text": item}])
@@ -57,7 +60,8 @@ def test_every_stage_drops_its_own_cases(spark, planted):
 
 
 def test_a_run_chains_the_stages(spark, planted):
-    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, planted).collect()) == list(CLEAN)
+    encoded = corpus_pipeline.run(spark, planted).collect()
+    assert sorted(row.doc_id for row in encoded) == list(CLEAN)
 
 
 def test_empty_tables(spark, tmp_path):

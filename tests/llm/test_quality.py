@@ -36,7 +36,9 @@ def model(spark):
     texts, marks = zip(*labelled_texts(1, 300))
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), (None, "x"), (300, None)]))
     unusable = [(None, 1), (300, None), (300, 7), (999, 0)]
-    return quality.fit(quality.with_statistics(docs), labels(spark, [*enumerate(marks)] * 2 + unusable))
+    return quality.fit(
+        quality.with_statistics(docs), labels(spark, [*enumerate(marks)] * 2 + unusable)
+    )
 
 
 def test_statistics_worked_out_by_hand():
@@ -58,7 +60,8 @@ def test_statistics_worked_out_by_hand():
 
 def test_features_approximate_a_gaussian_kernel():
     points = np.random.default_rng(1).normal(size=(30, 4))
-    features = quality.FourierFeatures.drawn(np.zeros(4), np.full(4, 2.0), 20_000, 0)(points)[:, :-1]
+    drawn = quality.FourierFeatures.drawn(np.zeros(4), np.full(4, 2.0), 20_000, 0)
+    features = drawn(points)[:, :-1]
     kernel = np.exp(-((points[:, None] - points) ** 2).sum(axis=2) / 8)
     assert np.abs(features @ features.T - kernel).max() < 0.04
 

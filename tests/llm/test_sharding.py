@@ -45,7 +45,9 @@ def assert_even_and_gapless(places: list[tuple], shards: int) -> None:
 @pytest.mark.parametrize(("rows", "nodes", "slack"), [(503, 2, 0), (503, 16, 0.1), (3, 1, 0)])
 def test_keys_walk_clockwise_to_the_first_shard_with_room(spark, rows, nodes, slack):
     keys = spark.range(0, rows, 1, 4)
-    expected = one_key_at_a_time(dict(keys.select("id", F.xxhash64("id")).collect()), 5, nodes, slack)
+    expected = one_key_at_a_time(
+        dict(keys.select("id", F.xxhash64("id")).collect()), 5, nodes, slack
+    )
     assert_same_rows(rows_of(assign_shards(keys, 5, "id", slack, nodes)), expected)
 
 
@@ -56,7 +58,9 @@ def test_one_more_shard_moves_few_keys(spark):
 
 
 def test_a_hot_key_nulls_and_clashing_columns(spark):
-    rows = [*enumerate([*ODD_TEXTS, very_long_text()]), *[(77, "copy")] * 40, *[(None, "no id")] * 9]
+    rows = [
+        *enumerate([*ODD_TEXTS, very_long_text()]), *[(77, "copy")] * 40, *[(None, "no id")] * 9
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     placed = assign_shards(docs, 4)
     assert placed.columns == docs.columns

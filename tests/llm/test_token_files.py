@@ -78,7 +78,9 @@ def test_odd_rows_over_many_files(spark, output):
         stream += ids
     assert sorted(rows_of(read_tokens(spark, output))) == expected
 
-    inside = {*rng.sample(range(len(stream)), 200), len(stream) - 1, *(each.start for each in files)}
+    inside = {
+        *rng.sample(range(len(stream)), 200), len(stream) - 1, *(each.start for each in files)
+    }
     asked = small_table(spark, zip([*inside, 0, None, -1, len(stream)]), "position long")
     assert sorted(rows_of(tokens_at(asked, output))) == [(at, stream[at]) for at in sorted(inside)]
     with pytest.raises(FileExistsError):

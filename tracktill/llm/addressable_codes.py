@@ -47,7 +47,7 @@ def _unpack(packed: np.ndarray, width: int, count: int) -> np.ndarray:
 def file_parts(
     doc_ids: np.ndarray, offsets: np.ndarray, ids: np.ndarray, widths: Sequence[int]
 ) -> Iterator[bytes]:
-    """The file of documents whose ``ids`` begin at ``offsets``. The last width repeats as needed."""
+    """The file of documents whose ``ids`` begin at ``offsets``. The last width repeats."""
     remaining, shapes, sections = ids.astype(np.uint32), [], []
     for width in itertools.chain(widths, itertools.repeat(widths[-1])):
         shapes += [width, len(remaining)]
@@ -56,7 +56,9 @@ def file_parts(
         continues = remaining > 0
         if not continues.any():
             break
-        bitmap = np.packbits(np.pad(continues, (0, -len(continues) % BLOCK_BITS)), bitorder="little")
+        bitmap = np.packbits(
+            np.pad(continues, (0, -len(continues) % BLOCK_BITS)), bitorder="little"
+        )
         per_block = np.bitwise_count(bitmap).reshape(-1, BLOCK_BYTES).sum(axis=1, dtype=np.int64)
         sections += [bitmap, offsets_of(per_block)[:-1].astype("<u4")]
         remaining = remaining.compress(continues)

@@ -38,7 +38,9 @@ from tracktill.llm.tasks import PORTION_BYTES, text_function
 
 NO_MERGE = np.iinfo(np.int32).max
 
-UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+UNSUPPORTED_OPTIONS = (
+    "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
+)
 
 
 def _byte_pairs(data: np.ndarray) -> np.ndarray:
@@ -63,7 +65,7 @@ class Codec:
         definition = json.loads(tokenizer_json)
         model, alphabet = definition["model"], byte_alphabet()
         plain = model["type"] == "BPE" and not any(map(model.get, UNSUPPORTED_OPTIONS))
-        if not (plain and splits_at_byte_level(definition) and set(alphabet) <= set(model["vocab"])):
+        if not (plain and splits_at_byte_level(definition) and {*alphabet} <= {*model["vocab"]}):
             raise ValueError("Only plain byte-level BPE tokenizers are supported")
         ids = model["vocab"]
         added = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}

@@ -1,12 +1,13 @@
 """Turning chat logs into training texts, without the snapshots that later logs repeat.
 
 A service that logs the whole history at every request stores a conversation once per turn. Each
-conversation gets a rolling hash after each of its turns. One whose final hash is another's hash at an
-earlier turn is only a snapshot of that one, and an anti-join drops it before anything is rendered.
+conversation gets a rolling hash after each of its turns. One whose final hash is another's hash at
+an earlier turn is only a snapshot of that one, and an anti-join drops it before anything is
+rendered.
 
 Both functions take one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Other columns
-are ignored. Repeated rows count once. Turns are ordered by ``turn``, with null last, and ties by role
-and the text's SHA-256. A null text is empty, and a null role is ``unknown``. Rows without a
+are ignored. Repeated rows count once. Turns are ordered by ``turn``, with null last, and ties by
+role and the text's SHA-256. A null text is empty, and a null role is ``unknown``. Rows without a
 ``conv_id`` belong to no conversation and are left out.
 """
 
@@ -57,7 +58,8 @@ def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
     """
     numbered = with_row_number(turns.select(*TURN_KEY).distinct(), TURN_KEY[1:], ["conv_id"])
     terms = {
-        lane: F.xxhash64(F.lit(lane), "rnk", "role", "digest").cast("decimal(28,0)") for lane in LANES
+        lane: F.xxhash64(F.lit(lane), "rnk", "role", "digest").cast("decimal(28,0)")
+        for lane in LANES
     }
     return with_running_sums(numbered, ["rnk"], ["conv_id"], **terms).select(
         *TURN_KEY,
@@ -81,7 +83,8 @@ def _maximal(hashed: DataFrame) -> DataFrame:
 def maximal_conversations(log: DataFrame) -> DataFrame:
     """The conversations that no longer one begins with: ``conv_id``, ``n_turns`` and ``n_copies``.
 
-    Only the order, roles and texts of turns are compared. Of equal conversations the lowest id stays.
+    Only the order, roles and texts of turns are compared. Of equal conversations the lowest id
+    stays.
     """
     return _maximal(materialize(_with_prefix_hashes(_turns(log))))
 
@@ -104,8 +107,8 @@ def format_chats(
 ) -> DataFrame:
     """Render the :func:`maximal_conversations`, adding ``part``, ``text`` and ``trained_spans``.
 
-    The spans are the characters, from 0 and without their ``end``, that a trained role produces: its
-    text and the closing marker. Markers inside a text are left as they are and open no span. A
+    The spans are the characters, from 0 and without their ``end``, that a trained role produces:
+    its text and the closing marker. Markers inside a text are left as they are and open no span. A
     conversation of more than ``turns_per_row`` turns continues in parts 1, 2 and so on, whose texts
     together are its whole rendering. An empty log gives no rows.
     """

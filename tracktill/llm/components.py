@@ -1,4 +1,4 @@
-"""Connected components of links between integer ids, by contraction in partitions of bounded size."""
+"""Connected components of linked integer ids, by contraction in partitions of bounded size."""
 
 import itertools
 import math
@@ -74,4 +74,5 @@ def connected_components(
 
 def named_by_lowest(components: DataFrame) -> DataFrame:
     names = components.groupBy("component").agg(F.min("id").alias("lowest"))
-    return join_summary(components, names, "component").select("id", F.col("lowest").alias("component"))
+    named = join_summary(components, names, "component")
+    return named.select("id", F.col("lowest").alias("component"))

@@ -37,8 +37,8 @@ class Matching:
     """When a document holds an item.
 
     Consistent alignments must cover ``min_coverage`` of the item's tokens, or ``enough_tokens`` of
-    them. A shorter item than a ``window`` is one window; with fewer than ``shortest_item`` tokens it
-    is too common to identify anything. At least half of a window must be real words.
+    them. A shorter item than a ``window`` is one window; with fewer than ``shortest_item`` tokens
+    it is too common to identify anything. At least half of a window must be real words.
     """
 
     window: int = 8
@@ -120,10 +120,11 @@ def _suspect_windows(texts: DataFrame, known: _WindowFilter, widths: list[int])
             tokens = tokenize(portion["text"])
             template = tokens.template(TEMPLATE)
             for width in widths:
-                verbatim, masked = window_hashes(tokens.values, width), window_hashes(template, width)
-                at = known.passing(masked)
-                found = [(verbatim, known.passing(verbatim)), (masked, at[masked[at] != verbatim[at]])]
-                for hashes, at in found:
+                verbatim = window_hashes(tokens.values, width)
+                masked = window_hashes(template, width)
+                with_slots = known.passing(masked)
+                with_slots = with_slots[masked[with_slots] != verbatim[with_slots]]
+                for hashes, at in ((verbatim, known.passing(verbatim)), (masked, with_slots)):
                     yield pa.record_batch(_windows(portion["id"], tokens, hashes, at, width))
 
     return texts.mapInArrow(passing_windows, WINDOWS).drop("length", "kinds")
@@ -143,7 +144,7 @@ def _consistency(slots: Column) -> Column:
 
 
 def _alignments(suspects: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """Per document, item and offset: the item's ``places`` covered, and how its slots were filled."""
+    """Per document, item and offset: the item's ``places`` covered, and its slots' consistency."""
     doc, item = suspects.alias("doc"), item_windows.alias("item")
     tokens = F.transform(
         "item.values",
@@ -210,17 +211,20 @@ def find_contamination(
 ) -> DataFrame:
     """One row for each document and item (``item_id``, ``text``) of ``benchmark`` that it holds.
 
-    It gives the item's ``matched_tokens`` and their share as ``coverage``, the ``slot_consistency``,
-    whether the ``match`` is ``verbatim`` or ``reparameterised``, and the UTF-8 bytes of the document
-    from ``start_byte`` to ``stop_byte`` that match best (the first, if several tie). Case, white
-    space and punctuation play no part. Null and empty texts match nothing, repeated rows count once,
-    matches of rows without an id are reported under null, and other columns are ignored.
+    It gives the item's ``matched_tokens`` and their share as ``coverage``, the
+    ``slot_consistency``, whether the ``match`` is ``verbatim`` or ``reparameterised``, and the
+    UTF-8 bytes of the document from ``start_byte`` to ``stop_byte`` that match best (the first, if
+    several tie). Case, white space and punctuation play no part. Null and empty texts match
+    nothing, repeated rows count once, matches of rows without an id are reported under null, and
+    other columns are ignored.
     """
     texts = ids_and_texts(docs, id_col, text_col)
     items = ids_and_texts(benchmark, "item_id", "text")
     with Workspace(docs.sparkSession) as work:
         item_windows, seen = work.keep_and_measure(
-            _item_windows(items, matching), count=F.count("*"), widths=F.collect_set(F.size("kinds"))
+            _item_windows(items, matching),
+            count=F.count("*"),
+            widths=F.collect_set(F.size("kinds")),
         )
         known = _WindowFilter.of(item_windows, seen["count"])
         alignments = _alignments(_suspect_windows(texts, known, list(seen["widths"])), item_windows)

@@ -38,7 +38,7 @@ def _in_lockstep(symbols: np.ndarray, offsets: np.ndarray) -> Iterator[Lockstep]
 
 @dataclasses.dataclass(frozen=True)
 class Hmm:
-    """``start[state]``, ``transition[state, next]`` and ``emission[symbol, state]``, all positive."""
+    """Positive ``start[state]``, ``transition[state, next]`` and ``emission[symbol, state]``."""
 
     start: np.ndarray
     transition: np.ndarray

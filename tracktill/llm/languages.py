@@ -1,9 +1,10 @@
 """Language identification by sparse multinomial logistic regression on character n-grams.
 
 A text becomes the TF-IDF weights of its hashed 1- to 3-grams. Weights are learned by FTRL-Proximal
-with an elastic-net penalty, which leaves those of uninformative grams at exactly zero (McMahan et al., "Ad click
-prediction: a view from the trenches", 2013). In every epoch each partition continues from the shared
-state, and their progress is averaged. A temperature fitted on texts set aside calibrates the result.
+with an elastic-net penalty, which leaves those of uninformative grams at exactly zero (McMahan et
+al., "Ad click prediction: a view from the trenches", 2013). In every epoch each partition continues
+from the shared state, and their progress is averaged. A temperature fitted on texts set aside
+calibrates the result.
 """
 
 import dataclasses
@@ -107,7 +108,9 @@ class Ftrl:
         errors[np.arange(len(labels)), labels] -= 1
         gradient = np.array([np.bincount(local, rows.values * rows.spread(x)) for x in errors.T])
         slowdown = (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / self.learning_rate
-        state[:, :, touched.to_numpy()] = sums + gradient - slowdown * weights, squares + gradient**2
+        sums += gradient - slowdown * weights
+        squares += gradient**2
+        state[:, :, touched.to_numpy()] = part
 
 
 @dataclasses.dataclass(frozen=True)
@@ -201,7 +204,8 @@ def fit(
     if not counts:
         return model
 
-    available = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("language")]
+    per_language = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
+    available = per_language[F.col("language")]
     drawn = F.pmod(F.xxhash64("text"), available) < texts_per_language
     set_aside = (F.pmod(F.hash("text"), CALIBRATION_FOLDS) == 0) & (available > CALIBRATION_FOLDS)
     shuffled = F.xxhash64("language", "text")
@@ -240,7 +244,7 @@ def keep_identified(
     min_score: float = 0.5,
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in a ``wanted`` language (default: any that was learned)."""
+    """The rows, unchanged, whose text is in a ``wanted`` language (default: any learned)."""
     found = _identified(model, text_col)
     accepted = [each for each in wanted or model.languages if each != UNDETERMINED]
     return docs.where(found["language"].isin(accepted) & (found["score"] >= min_score))

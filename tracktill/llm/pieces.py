@@ -11,7 +11,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tracktill.llm.arrays import as_binary, as_lists, byte_classes, bytes_of, coded, offsets_of
+from tracktill.llm.arrays import as_binary, as_lists, byte_classes, bytes_of, coded
 
 LETTER, NUMBER, OTHER, SPACE = range(4)
 
@@ -37,7 +37,7 @@ def byte_alphabet() -> dict[str, int]:
 
 
 def splits_at_byte_level(definition: dict) -> bool:
-    """Whether a tokenizer does nothing to a text before its model but what :class:`Splitter` does."""
+    """Whether all that a tokenizer does before its model is what :class:`Splitter` does."""
     split = definition.get("pre_tokenizer") or {}
     added = definition["added_tokens"]
     return (

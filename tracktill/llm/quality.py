@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tracktill.llm.arrays import rows_as_lists
 from tracktill.llm.tasks import Batches, summed, text_function
 from tracktill.llm.text_statistics import STATISTICS, text_statistics
-from tracktill.operators.joins import join_summary
+from tracktill.operators.joins import MAX_BROADCAST_ROWS, join_summary
 from tracktill.scratch import Workspace
 
 # Ridge scores aim at 0 and 1. For calibration they are pooled between these edges and beyond them.
@@ -113,7 +113,8 @@ def _fit_ridge(examples: DataFrame, features: FourierFeatures, ridge: float) ->
             np.add.at(pools, np.searchsorted(CALIBRATION_EDGES, scores), terms)
         return pools
 
-    return QualityModel(features, weights, *isotonic_curve(summed(examples, left_out_scores, shape)))
+    knots, probabilities = isotonic_curve(summed(examples, left_out_scores, shape))
+    return QualityModel(features, weights, knots, probabilities)
 
 
 def fit(
@@ -151,6 +152,13 @@ def fit(
         return _fit_ridge(examples, drawn, ridge)
 
 
+def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **options) -> QualityModel:
+    """:func:`fit` on documents. Where the labels are few, only the labelled texts are measured."""
+    if labels.count() <= MAX_BROADCAST_ROWS:
+        docs = docs.join(F.broadcast(labels.select(id_col)), id_col, "left_semi")
+    return fit(with_statistics(docs), labels, id_col=id_col, **options)
+
+
 def with_scores(measured: DataFrame, model: QualityModel) -> DataFrame:
     """Add or replace ``score``, the probability of label 1, in rows of :func:`with_statistics`.
 

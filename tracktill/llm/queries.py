@@ -65,8 +65,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     measured = materialize(quality.with_statistics(docs).select("doc_id", "statistics"))
     model = quality.fit(measured, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= quality.MIN_SCORE).cast("int")
-    scored = quality.with_scores(measured, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    scored = quality.with_scores(measured, model).withColumn("predicted", predicted)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

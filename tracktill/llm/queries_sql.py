@@ -24,7 +24,8 @@ WITH RECURSIVE split AS (
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
         range(greatest(len(words) - 4, 1)),
-        lambda i: concat_ws(' ', words[i + 1], words[i + 2], words[i + 3], words[i + 4], words[i + 5])
+        lambda i: concat_ws(' ', words[i + 1], words[i + 2], words[i + 3],
+                            words[i + 4], words[i + 5])
     )) AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS (

@@ -100,7 +100,7 @@ def top_k(
     tile_rows: int = 16_384,
     fan_in: int = 64,
 ) -> DataFrame:
-    """Each query's ``k`` best corpus rows: ``query_id``, ``rank`` from 1, the row's id and ``score``.
+    """Each query's ``k`` best rows: ``query_id``, ``rank`` from 1, the row's id and ``score``.
 
     A component x counts as ``floor(scale * x)``, and the score is the exact inner product, held at
     the limits of a long if it goes beyond them. Ties go to the lower id. With ``skip_own``, a query

@@ -63,10 +63,11 @@ def _next_open(owners: Sequence[int], room: Sequence[int]) -> list[int]:
 
 
 def _placements(waiting: DataFrame, owners: Sequence[int], capacity: Sequence[int]) -> DataFrame:
-    """Ranges of ``taken`` keys from number ``first`` of an ``arc``, with ``shard`` and first ``slot``.
+    """The ``shard`` and first ``slot`` of ``taken`` keys from number ``first`` of an ``arc``.
 
     In each wave, all waiting ranges apply to their next open node, and every shard admits them in
-    ring order. So keys at home come before those that moved, and each wave fills at least one shard.
+    ring order. So keys at home come before those that moved, and each wave fills at least one
+    shard.
     """
     room, waves = list(capacity), []
     ahead = F.sum("count").over(Window.partitionBy("shard").orderBy("arc")) - F.col("count")
@@ -102,13 +103,16 @@ def assign_shards(
 ) -> DataFrame:
     """Add or replace ``shard``, from 0, and ``slot``, which numbers each shard's rows from 0.
 
-    No shard gets more than ``1 + slack`` times the mean, rounded up; without slack the counts are at
-    most one apart. More slack means that fewer rows move when rows or shards are added. Every row is
-    placed, and the result does not depend on row order. Null is a key like any other. Rows that
-    share a key stay together until their shard is full, and are interchangeable among themselves.
+    No shard gets more than ``1 + slack`` times the mean, rounded up; without slack the counts are
+    at most one apart. More slack means that fewer rows move when rows or shards are added. Every
+    row is placed, and the result does not depend on row order. Null is a key like any other. Rows
+    that share a key stay together until their shard is full, and are interchangeable among
+    themselves.
     """
     if min(shards, virtual_nodes) < 1 or shards * virtual_nodes > MAX_RING_NODES or slack < 0:
-        raise ValueError(f"The ring needs 1 to {MAX_RING_NODES} nodes, and slack cannot be negative")
+        raise ValueError(
+            f"The ring needs 1 to {MAX_RING_NODES} nodes, and slack cannot be negative"
+        )
     positions, owners = zip(*ring(shards, virtual_nodes))
     keyed = rows.select(
         F.xxhash64(key_col).alias("point"),
@@ -122,7 +126,8 @@ def assign_shards(
         arcs = work.keep(located.groupBy("arc").count().withColumn("first", F.lit(1).cast("long")))
         placements = _placements(arcs, owners, capacities(count, shards, slack))
     within = F.col("rnk") - F.col("first")
-    placed = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot") + within)
+    placed = F.col("row").withField("shard", F.col("shard"))
+    placed = placed.withField("slot", F.col("slot") + within)
     # An arc is divided only where a shard fills up: at most one row per node and one per shard.
     return (
         numbered.join(F.broadcast(placements), "arc")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tracktill.llm.arrays import portions
 from tracktill.operators.joins import broadcast_if_few
 
-# Working arrays are some tens of times the size of their text. A longer text is a portion by itself.
+# Working arrays are some tens of times the size of their text. A longer text stands alone.
 PORTION_BYTES = 1 << 20
 
 # What a row counts for besides its text, so that the rows of a portion are bounded too.

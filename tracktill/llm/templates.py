@@ -84,7 +84,7 @@ def _kinds(spelled: pa.Array, lowered: pa.Array) -> np.ndarray:
 
 
 def tokenize(texts: pa.Array) -> Tokens:
-    """Words, numbers such as ``1,250.5`` or ``3/4``, and signs. Other punctuation only separates."""
+    """Words, numbers such as ``1,250.5`` or ``3/4``, and signs. Punctuation only separates."""
     data, offsets = bytes_of(texts)
     classes = byte_classes(data, _character_class)
     cuts = np.zeros(len(data) + 1, bool)

@@ -65,9 +65,9 @@ def _variety(parts: Words) -> tuple[np.ndarray, np.ndarray]:
     """Per text, as shares of its parts: the distinct ones, and the commonest one."""
     keys, counts = runs(np.sort(owners(parts.offsets) << 32 | parts.codes))
     distinct = np.bincount(keys >> 32, minlength=len(parts.offsets) - 1)
-    commonest = np.maximum.reduceat(np.append(counts, 0), offsets_of(distinct)[:-1]) * (distinct > 0)
+    commonest = np.maximum.reduceat(np.append(counts, 0), offsets_of(distinct)[:-1])
     total = np.maximum(np.diff(parts.offsets), 1)
-    return distinct / total, commonest / total
+    return distinct / total, commonest * (distinct > 0) / total
 
 
 def _word_statistics(words: Words) -> list[np.ndarray]:
@@ -80,7 +80,8 @@ def _word_statistics(words: Words) -> list[np.ndarray]:
         / np.maximum(counts - width + 1, 1)
         for width in (2, 5)
     ]
-    return [np.log1p(letters / np.maximum(counts, 1)), short, long, *_variety(words), *distinct_runs]
+    mean_length = letters / np.maximum(counts, 1)
+    return [np.log1p(mean_length), short, long, *_variety(words), *distinct_runs]
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:

@@ -1,9 +1,10 @@
 """A tokenised corpus as files of directly addressable codes, in ascending order of document id.
 
-A folder holds the files in ``codes/`` and a Parquet ``manifest`` that lists them with their place in
-the whole stream of ids. Every task attempt writes under names of its own, and Spark commits only the
-manifest rows of the attempts that succeed, so a lost or doubled task cannot corrupt the corpus.
-The folder must be one that ``pyarrow.fs`` can open on the executors: a mounted path, HDFS, S3 or GCS.
+A folder holds the files in ``codes/`` and a Parquet ``manifest`` that lists them with their place
+in the whole stream of ids. Every task attempt writes under names of its own, and Spark commits only
+the manifest rows of the attempts that succeed, so a lost or doubled task cannot corrupt the corpus.
+The folder must be one that ``pyarrow.fs`` can open on the executors: a mounted path, HDFS, S3 or
+GCS.
 """
 
 import uuid
@@ -90,8 +91,8 @@ def write_tokens(
     ``n_tokens``, ``bytes`` and the ``start`` of its ids in the whole stream.
 
     A null or empty text is just the end id. A row without an id has no place in the order and is
-    left out. Rows that share an id are each written, side by side. Other columns are ignored, and an
-    empty table gives an empty manifest. A folder that already holds a corpus is refused.
+    left out. Rows that share an id are each written, side by side. Other columns are ignored, and
+    an empty table gives an empty manifest. A folder that already holds a corpus is refused.
     """
     if not widths or not set(widths) <= set(CHUNK_WIDTHS) or not 0 <= end_id < 2**31:
         raise ValueError(f"Widths must be among {CHUNK_WIDTHS}, and the end id a non-negative int")
@@ -130,7 +131,7 @@ def manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_tokens(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
-    """Per document in the files: ``doc_id``, ``start`` in the whole stream, ``n_tokens`` and ``ids``.
+    """Per stored document: ``doc_id``, ``start`` in the whole stream, ``n_tokens`` and ``ids``.
 
     The ids are an array, or with ``packed`` the bytes of little-endian unsigned 32-bit integers.
     """
