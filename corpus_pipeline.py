@@ -28,8 +28,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text is scored as empty. If no document has a label, all stay.
     """
-    model = quality.fit(quality.with_statistics(docs), read_table(spark, sf_dir, "labels"))
-    return quality.keep_good(docs, model)
+    return quality.keep_good(docs, quality.learn(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, ``ids``, ``n_tokens`` and whether they decode to the text (null: empty)."""
+    """Per row: ``doc_id``, ``ids``, ``n_tokens`` and if they decode to its text (null: empty)."""
     return bpe.round_trip(docs).select(
         "doc_id",
         "ids",
