@@ -1,27 +1,19 @@
 """Properties of the physical plans that decide whether a report survives at scale."""
 
-import contextlib
-import io
 import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql, sql_for
+from tests.comparison import assert_matches_sql, plan_of, sql_for
 from tests.stores import line
 from tracktill import Store, StoredTable, scratch
 from tracktill.jobs.database_load import store_database_load
 from tracktill.operators import joins
 from tracktill.plans import affinity, churn, customers, genres, recommendations, sales, segments
 from tracktill.plans.stages import track_sales
-from tracktill.session import JOIN_SETTINGS
-
-
-def plan_of(result) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+from tracktill.session import JOIN_SETTINGS, tune_joins
 
 
 @pytest.fixture(autouse=True)
@@ -117,8 +109,15 @@ def test_a_bucketed_load_joins_invoices_and_lines_in_place(spark, sample, output
 
 def test_a_huge_invoice_is_not_put_into_a_bucket(spark, make_store, output):
     store = make_store(invoice_line=[line(number, max(number, 30)) for number in range(90)])
-    store_database_load(spark, store, output, "lopsided", buckets=4)
-    assert not any(column.isBucket for column in spark.catalog.listColumns("lopsided.invoice_line"))
+    with pytest.raises(ValueError, match="31 of the 90 lines; ask for at most 2 buckets"):
+        store_database_load(spark, store, output, "lopsided", buckets=4)
+    assert not spark.catalog.databaseExists("lopsided")
+
+
+def test_lines_without_an_invoice_id_are_no_huge_invoice(spark, make_store, output):
+    store = make_store(invoice_line=[line(n, n if n > 30 else None) for n in range(90)])
+    store_database_load(spark, store, output, "gappy", buckets=4)
+    assert any(column.isBucket for column in spark.catalog.listColumns("gappy.invoice_line"))
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, as_if_large):
@@ -139,7 +138,7 @@ def test_too_many_rows_are_not_broadcast(spark, as_if_large):
 def test_the_owners_settings_are_kept(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    Store.from_frames(session)
+    tune_joins(session)
     assert [session.conf.get(key, None) for key in JOIN_SETTINGS] == ["true", "-1", None, "64m"]
 
 

@@ -1,9 +1,13 @@
 """The ways of handing tables to the reports."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, shown, sql_for
-from tracktill import Store
+from tracktill import SchemaError, Store
 from tracktill.plans.customers import purchase_patterns
 from tracktill.session import side_by_side
 from tracktill.sources.schemas import TABLES
@@ -42,3 +46,19 @@ def test_a_shared_stage_is_built_once_for_reports_running_together(spark, corner
     store = Store.open(spark, corner_shop).sharing_stages()
     assert side_by_side(spark, lambda _: invoice_ids(store).count(), range(4)) == [10] * 4
     assert len(builds) == 1
+
+
+def test_a_report_changes_no_setting(spark, corner_shop):
+    session = spark.newSession()
+    before = session.conf.getAll
+    purchase_patterns(session, corner_shop).collect()
+    assert session.conf.getAll == before
+
+
+def test_an_export_that_loses_a_column_is_an_error(spark, make_store):
+    folder = make_store()
+    assert purchase_patterns(spark, folder).isEmpty()
+    export = Path(folder, "invoice.parquet")
+    pq.write_table(pq.read_table(export).rename_columns({"total": "amount"}), export)
+    with pytest.raises(SchemaError, match="invoice.total is missing"):
+        purchase_patterns(spark, folder)

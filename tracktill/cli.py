@@ -67,6 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
         source.add_argument("--input-database", help="database published by store_database_load")
         command.add_argument("--input-format", choices=["parquet", "orc"], default="parquet")
         command.add_argument("--files-per-batch", type=int, help="for streams (default: all new)")
+        command.add_argument("--thin-copies", action="store_true", help="for streams of copies")
         command.add_argument("--collation", help="such as UNICODE_CI_AI (default: exact text)")
         command.add_argument("--output", help="folder to save in; otherwise rows are only shown")
         command.add_argument("--show", type=int, help="rows to print (default: 30, unless saving)")
@@ -91,7 +92,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         store = Store.from_load(spark, options.input_load)
     else:
         store = Store.from_catalog(spark, options.input_database)
-    store = store.checking_schemas()
+    if options.thin_copies:
+        store = store.thinning_copies()
     if options.collation:
         store = store.collated(options.collation)
     function = options.function

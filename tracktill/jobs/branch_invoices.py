@@ -3,36 +3,58 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracktill.scratch import materialize, new_folder
+from tracktill.operators.joins import join_with_nulls
+from tracktill.scratch import Workspace, materialize, new_folder
 from tracktill.sources.invoice_csv import parse_invoices
 from tracktill.sources.schemas import INVOICE_COLUMNS
 from tracktill.sources.store import Source, Store
 from tracktill.sources.stored_table import StoredTable
 
+ORIGIN = ["dump_line_id", "file_name"]
 
-def invoice_dump_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Load the first sound record of each invoice, and return every line with its ``status``.
 
-    Loaded records make up the table ``invoice``. Malformed lines, bad values and later repeats go
-    to ``quarantine`` with their file and text. Both are rebuilt from the whole dump, so a rerun
-    loads nothing twice.
+def judged_lines(store: Store, work: Workspace, stored: DataFrame | None = None) -> DataFrame:
+    """The dump's lines with their typed values and ``status``.
+
+    An invoice that is ``stored`` already counts as loaded only from the line it came from then.
     """
-    output = output or new_folder(spark, "branch-invoices")
-    parsed = materialize(parse_invoices(Store.open(spark, source).delivered("invoice_dump")))
+    parsed = work.keep(parse_invoices(store.delivered("invoice_dump")))
+    sound = parsed.where(F.isnull("problem"))
+    firsts = sound.groupBy("invoice_id").agg(F.min("dump_line_id").alias("dump_line_id"))
+    if stored is not None:
+        seen_again = sound.join(stored, ["invoice_id", *ORIGIN], "left_semi")
+        new = firsts.join(stored, "invoice_id", "left_anti")
+        firsts = new.unionByName(seen_again.select(*new.columns))
     # Joined back by line rather than by invoice, so one invoice sent a billion times is no hot key.
-    firsts = (
-        parsed.where(F.isnull("problem"))
-        .groupBy("invoice_id")
-        .agg(F.min("dump_line_id").alias("dump_line_id"))
-        .select("dump_line_id", F.lit("loaded").alias("verdict"))
-    )
+    verdicts = firsts.select("dump_line_id", F.lit("loaded").alias("verdict"))
     status = F.coalesce("problem", "verdict", F.lit("repeat"))
-    lines = materialize(parsed.join(firsts, "dump_line_id", "left").withColumn("status", status))
+    return parsed.join(verdicts, "dump_line_id", "left").withColumn("status", status)
 
-    loaded = lines.where(F.col("status") == "loaded")
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
     rejected = lines.where(~F.col("status").isin("loaded", "header"))
-    StoredTable(spark, f"{output}/invoice").replace(loaded.select(*INVOICE_COLUMNS))
-    StoredTable(spark, f"{output}/quarantine").replace(
-        rejected.select("dump_line_id", "file_name", "raw_line", "status")
-    )
+    return rejected.select(*ORIGIN, "raw_line", "status")
+
+
+def _append_missing(table: StoredTable, rows: DataFrame, key: list[str]) -> None:
+    if table.exists:
+        rows = join_with_nulls(rows, table.read().select(*key), key, "left_anti")
+    table.append(rows)
+
+
+def invoice_dump_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Load the first sound record of each invoice, and return every line with its ``status``.
+
+    Loaded records are added to the table ``invoice``, with the line they came from. Malformed
+    lines, bad values and later repeats are added to ``quarantine`` with their file and text. A dump
+    may hold only the new files or overlap with earlier ones: nothing is lost or loaded twice.
+    """
+    output = output or new_folder(spark, "branch-invoices")
+    invoices, quarantine = (StoredTable(spark, f"{output}/{x}") for x in ("invoice", "quarantine"))
+    with Workspace(spark) as work:
+        stored = invoices.read() if invoices.exists else None
+        lines = materialize(judged_lines(Store.open(spark, source), work, stored))
+    loaded = lines.where(F.col("status") == "loaded").select(*INVOICE_COLUMNS, *ORIGIN)
+    _append_missing(invoices, loaded, ["invoice_id"])
+    _append_missing(quarantine, rejected_lines(lines), [*ORIGIN, "raw_line"])
     return lines.select("dump_line_id", "status", *INVOICE_COLUMNS)

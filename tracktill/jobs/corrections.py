@@ -33,15 +33,19 @@ def _open_ledger(store: Store, output: str) -> StoredTable:
     return ledger
 
 
-def _merge_changes(store: Store, output: str) -> StoredTable:
-    ledger = _open_ledger(store, output)
+def judged_changes(store: Store) -> DataFrame:
+    """The corrections, copies included, with the ``reason`` why one is unusable, or null."""
     reason = (
         F.when(F.isnull("invoice_id"), "no_invoice_id")
         .when(F.isnull("changed_at"), "no_time")
         .when(F.col("change_kind").isin("upsert", "delete"), None)
         .otherwise("unknown_kind")
     )
-    changes = store.delivered("invoice_change").withColumn("reason", reason)
+    return store.delivered("invoice_change").withColumn("reason", reason)
+
+
+def _merge_changes(store: Store, output: str) -> StoredTable:
+    ledger, changes = _open_ledger(store, output), judged_changes(store)
     quarantine = StoredTable(store.spark, f"{output}/quarantine", key=["change_id"])
     quarantine.upsert(changes.where(F.isnotnull("reason")).distinct())
 

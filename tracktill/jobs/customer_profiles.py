@@ -1,14 +1,15 @@
 """A table of purchase profiles that is kept current batch by batch."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracktill.functions.dates import midnight
 from tracktill.functions.money import money_sum, ratio
 from tracktill.plans.stages import purchases
-from tracktill.scratch import materialize, new_folder
+from tracktill.scratch import Workspace, new_folder
 from tracktill.sources.store import Source, Store
 from tracktill.sources.stored_table import StoredTable
 
@@ -20,50 +21,44 @@ PROFILES = """customer_id bigint, total_purchases bigint, total_spent decimal(20
     baskets bigint"""
 NOT_SUMMED = {"first_purchase_date": F.min, "last_purchase_date": F.max}
 
+JOURNAL = """invoice_id bigint, customer_id bigint, invoice_date timestamp_ntz, total decimal(10,2),
+    n_lines bigint, batch bigint"""
 
-def _booked_by(moment: str) -> Column:
-    return F.col("booked_at") <= F.lit(moment).cast("timestamp_ntz")
 
-
-def _increments(store: Store, ends: Sequence[str]) -> DataFrame:
-    """What each batch adds to each profile, from one pass over the invoices and lines."""
-    batch_end = F.coalesce(*[F.when(_booked_by(end), end) for end in ends])
-    return (
-        purchases(store, "booked_at")
-        .groupBy(batch_end.alias("batch_end"), "customer_id")
-        .agg(
-            F.count("*").alias("total_purchases"),
-            money_sum("total").alias("total_spent"),
-            F.min("invoice_date").alias("first_purchase_date"),
-            F.max("invoice_date").alias("last_purchase_date"),
-            F.sum("n_lines").alias("lines"),
-            F.count("n_lines").alias("baskets"),
+def _record_new_invoices(store: Store, journal: StoredTable, batch_ends: Sequence[date]) -> None:
+    """Add the invoices that the journal lacks, in further batches numbered by booking time."""
+    ends, recorded = sorted(set(batch_ends)), journal.notes.get("batches", 0)
+    later_ones = [(F.col("booked_at") >= midnight(end)).cast("int") for end in ends]
+    batch = sum(later_ones, F.lit(recorded + 1))
+    invoices = store.invoices("customer_id", "invoice_date", "total", "booked_at")
+    with Workspace(store.spark) as work:
+        new, seen = work.keep_and_measure(
+            invoices.dropna(subset="customer_id").join(journal.read(), "invoice_id", "left_anti"),
+            low=F.min("invoice_id"),
+            high=F.max("invoice_id"),
+            batches=F.max(batch),
         )
-    )
-
+        if seen["batches"]:
+            # The id range lets the scan skip the files that hold only older invoices' lines.
+            in_range = F.col("invoice_id").between(seen["low"], seen["high"])
+            lines = store.delivered("invoice_line").where(in_range)
+            fresh = purchases(store.with_tables(invoice=new, invoice_line=lines), "booked_at")
+            journal.append(fresh.withColumn("batch", batch), batches=seen["batches"])
 
-def _apply_new_bookings(store: Store, profiles: StoredTable, batch_ends: Sequence[date]) -> None:
-    applied = profiles.notes.get("batch_ends", [])
-    invoices = store.delivered("invoice")
-    if applied:
-        invoices = invoices.where(~_booked_by(applied[-1]))
-    latest, low_id, high_id = invoices.agg(
-        F.max("booked_at"), F.min("invoice_id"), F.max("invoice_id")
-    ).collect()[0]
-    if latest is None:
-        return
 
-    fixed_ends = {datetime.combine(day, time.min) - timedelta.resolution for day in batch_ends}
-    ends = [end.isoformat() for end in sorted(fixed_ends | {latest}) if end <= latest]
-    pending = [end for end in ends if not applied or end > applied[-1]]
-    # The id range lets the scan skip the files that hold only older invoices' lines.
-    lines = store.delivered("invoice_line").where(F.col("invoice_id").between(low_id, high_id))
-    fresh = store.with_tables(invoice=invoices, invoice_line=lines)
-    increments = materialize(_increments(fresh, pending))
-    for end in pending:
-        applied = [*applied, end]
-        batch = increments.where(F.col("batch_end") == end).drop("batch_end")
-        profiles.accumulate(batch, NOT_SUMMED, batch_ends=applied)
+def _apply_missing_batches(journal: StoredTable, profiles: StoredTable) -> None:
+    for batch in range(profiles.notes.get("batches", 0) + 1, journal.notes.get("batches", 0) + 1):
+        invoices = journal.read().where(F.col("batch") == batch)
+        if not invoices.isEmpty():
+            increments = invoices.groupBy("customer_id").agg(
+                F.count("*").alias("total_purchases"),
+                money_sum("total").alias("total_spent"),
+                F.min("invoice_date").alias("first_purchase_date"),
+                F.max("invoice_date").alias("last_purchase_date"),
+                F.sum("n_lines").alias("lines"),
+                F.count("n_lines").alias("baskets"),
+            )
+            profiles.accumulate(increments, NOT_SUMMED, batches=batch)
 
 
 def customer_profile_refresh(
@@ -72,16 +67,19 @@ def customer_profile_refresh(
     output: str | None = None,
     batch_ends: Sequence[date] = BATCH_ENDS,
 ) -> DataFrame:
-    """Add the newly booked invoices to the stored profiles, and return all profiles.
+    """Add the invoices not seen before to the stored profiles, and return all profiles.
 
-    Invoices come in batches by ``booked_at``: one before each of ``batch_ends``, and one for the
-    rest. A batch's end is committed together with its rows, and nothing booked up to the last
-    recorded end is read again. So a rerun resumes at the first missing batch, and an export must be
-    complete, lines included, up to its latest booking.
+    New invoices are known by their id, however long ago they were booked, and must come with their
+    lines. They first go into a ``journal``, in batches by ``booked_at``: one before each of
+    ``batch_ends``, and one for the rest. Each batch's number is then committed together with the
+    profiles it changes. So a rerun resumes at the first missing batch, and exports may overlap.
     """
     output = output or new_folder(spark, "profiles")
     profiles = StoredTable(spark, f"{output}/profiles", key=["customer_id"])
     profiles.create(PROFILES)
-    _apply_new_bookings(Store.open(spark, source), profiles, batch_ends)
+    journal = StoredTable(spark, f"{output}/journal")
+    journal.create(JOURNAL)
+    _record_new_invoices(Store.open(spark, source), journal, batch_ends)
+    _apply_missing_batches(journal, profiles)
     basket = ratio("lines", "baskets")
     return profiles.read().withColumn("average_basket_size", basket).drop("lines", "baskets")

@@ -1,20 +1,18 @@
 """Turning the raw exports into a database of clean, named tables."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracktill.defaults import DATABASE
+from tracktill.plans.stages import basket_sizes
 from tracktill.scratch import new_folder, small_table
 from tracktill.session import side_by_side
 from tracktill.sources.catalog import Buckets
+from tracktill.sources.editions import Editions
 from tracktill.sources.schemas import TABLES, SchemaError, key_of
 from tracktill.sources.store import Source, Store
 from tracktill.sources.stored_table import StoredTable
 
-log = logging.getLogger(__name__)
-
 JOINED_ON_INVOICE = ("invoice", "invoice_line")
 
 
@@ -33,13 +31,14 @@ def _verified_row_count(table: str, rows: DataFrame) -> int:
     return total or 0
 
 
-def _even_buckets(store: Store, count: int) -> Buckets | None:
-    """Buckets by invoice, unless one invoice would overfill its bucket: Spark can't split those."""
-    sizes = store.delivered("invoice_line").groupBy("invoice_id").count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).collect()[0]
+def _even_buckets(store: Store, count: int) -> Buckets:
+    """Buckets by invoice. Spark can't split a bucket, so no invoice may overfill one by itself."""
+    largest, total = basket_sizes(store).agg(F.max("n_lines"), F.sum("n_lines")).collect()[0]
     if total and largest > total / count:
-        log.warning("Not bucketing: %d of the %d lines have one invoice id", largest, total)
-        return None
+        raise ValueError(
+            f"One invoice has {largest} of the {total} lines; "
+            f"ask for at most {total // largest} buckets, or none"
+        )
     return Buckets("invoice_id", count)
 
 
@@ -53,16 +52,16 @@ def store_database_load(
     """Store the seven tables without repeated rows and publish them as ``<database>.<table>``.
 
     Nothing else is cleaned. The load fails on a missing or mistyped column, or on a key that is
-    null or shared by different rows, and the published tables then stay as they were. Returns the
-    rows read, written and dropped per table.
+    null or shared by different rows. All seven tables are written and verified before any reader
+    sees one, so a failed load changes nothing. Returns the rows read, written and dropped per
+    table.
 
     With ``buckets``, invoices and lines are laid out alike in that many files, and reports on the
-    published database join them without shuffling either.
+    published database join them without shuffling either. The load fails if one invoice has more
+    lines than a bucket's share.
     """
     store = Store.open(spark, source)
     store.check()
-    output = output or new_folder(spark, "database")
-    stored = {table: StoredTable(spark, f"{output}/{table}") for table in TABLES}
     layout = _even_buckets(store, buckets) if buckets else None
 
     def load(table: str) -> tuple:
@@ -75,7 +74,9 @@ def store_database_load(
         read, written = delivered.count(), stored[table].notes["rows"]
         return table, read, written, read - written
 
-    counts = side_by_side(spark, load, TABLES)
+    with Editions(spark, output or new_folder(spark, "database")).new() as edition:
+        stored = {table: StoredTable(spark, f"{edition}/{table}") for table in TABLES}
+        counts = side_by_side(spark, load, TABLES)
     for table in TABLES:
         stored[table].publish(database, table)
     return small_table(

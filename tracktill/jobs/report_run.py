@@ -76,20 +76,21 @@ def store_report_run(
 ) -> DataFrame:
     """Save every standing report in ``<output>/<report>``, and return their row counts.
 
-    A report counts as finished only once it is committed, along with the source and arguments it
-    was made from. Running again therefore does just what is missing or was made differently. The
-    reports share their costly joins, and ``at_once`` of them run side by side; if one fails, the
-    others are still finished before the error is raised.
+    A report counts as finished only once it is committed, along with its arguments and a
+    fingerprint of the input rows. Running again therefore does just what is missing or out of date.
+    The reports share their costly joins, and ``at_once`` of them run side by side; if one fails,
+    the others are still finished before the error is raised.
     """
     store = Store.open(spark, source).sharing_stages()
     store.check()
     output = output or new_folder(spark, "reports")
     choices = {"country": country, "as_of": as_of}
+    fingerprint = store.fingerprint()
 
     def save(name: str) -> int:
         accepted = inspect.signature(REPORTS[name]).parameters
         arguments = {choice: value for choice, value in choices.items() if choice in accepted}
-        made_from = [store.origin, *map(str, arguments.values())]
+        made_from = [fingerprint, *map(str, arguments.values())]
         table = StoredTable(spark, f"{output}/{name}")
         if table.notes.get("made_from") == made_from:
             log.info("%s is already finished", name)

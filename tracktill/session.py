@@ -46,7 +46,9 @@ def build_session(
         chosen["spark.master"] = f"local[{local_cores}]"
         chosen["spark.sql.shuffle.partitions"] = str(local_cores)
     chosen.update(settings or {})
-    return SparkSession.builder.appName("tracktill").config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName("tracktill").config(map=chosen).getOrCreate()
+    tune_joins(spark)
+    return spark
 
 
 def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

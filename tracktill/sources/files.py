@@ -12,6 +12,13 @@ def hadoop_path(spark: SparkSession, address: str):
     return system, system.makeQualified(path)
 
 
+def change_stamp(spark: SparkSession, address: str) -> tuple:
+    """Changes when the file at ``address`` is rewritten, or the folder there gains an entry."""
+    system, path = hadoop_path(spark, address)
+    found = system.globStatus(path) or ()
+    return tuple((status.getModificationTime(), status.getLen()) for status in found)
+
+
 class Folder:
     def __init__(self, spark: SparkSession, address: str):
         self._system, self._root = hadoop_path(spark, address)

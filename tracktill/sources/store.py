@@ -7,11 +7,14 @@ import os
 import threading
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracktill.operators.joins import union_all
 from tracktill.scratch import materialize
-from tracktill.session import tune_joins
+from tracktill.sources.editions import Editions
+from tracktill.sources.files import change_stamp
 from tracktill.sources.schemas import (
     MAY_REPEAT,
     SCHEMAS,
@@ -48,12 +51,9 @@ class Store:
         inspect: Reader | None = None,
         stream: Reader | None = None,
         repeats: bool = True,
-        origin: str | None = None,
     ):
         """``inspect`` reads a table with the types it really has, if ``read`` imposes them."""
-        tune_joins(spark)
         self.spark = spark
-        self.origin = origin
         self._read = functools.cache(read)
         self._inspect = inspect or read
         self._stream = stream or read
@@ -75,13 +75,17 @@ class Store:
     ) -> Store:
         """Exports named ``<table>.parquet`` or ``<table>.orc``, each a file or a folder.
 
-        Streams follow such a folder as files land in it, ``files_per_batch`` at a time. The
-        declared schema is imposed, so a missing column reads as null; see :meth:`checking_schemas`.
+        Streams follow such a folder as files land in it, ``files_per_batch`` at a time. A batch
+        read raises :class:`SchemaError` if the table has a missing or mistyped column.
         """
 
         def path(table: str) -> str:
             return f"{folder}/{table}.{file_format}"
 
+        def read(table: str) -> DataFrame:
+            _check_export(spark, table, path(table), file_format, change_stamp(spark, path(table)))
+            return spark.read.load(path(table), file_format, SCHEMAS[table])
+
         def stream(table: str) -> DataFrame:
             # A plain path would have to be a folder; a pattern may also match a single file.
             pattern = f"{folder}/{{{table}}}.{file_format}"
@@ -90,29 +94,22 @@ class Store:
                 pattern, file_format, SCHEMAS[table], maxFileAge=ANY_FILE_AGE, **pace
             )
 
-        return cls(
-            spark,
-            read=lambda table: spark.read.load(path(table), file_format, SCHEMAS[table]),
-            inspect=lambda table: spark.read.load(path(table), file_format),
-            stream=stream,
-            origin=str(folder).rstrip("/"),
-        )
+        return cls(spark, read, lambda table: spark.read.load(path(table), file_format), stream)
 
     @classmethod
     def from_load(cls, spark: SparkSession, folder: str | os.PathLike) -> Store:
-        """The load job's output. Its keys are verified, so the reports don't look for repeats."""
+        """The last finished load. Its keys are verified, so the reports don't look for repeats."""
+        edition = Editions(spark, folder).current()
 
         def read(table: str) -> DataFrame:
-            return StoredTable(spark, f"{folder}/{table}").read()
+            return StoredTable(spark, f"{edition}/{table}").read()
 
-        return cls(spark, read, repeats=False, origin=str(folder).rstrip("/"))
+        return cls(spark, read, repeats=False)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Store:
         """Like :meth:`from_load`, by the names that the job published in the session's catalog."""
-        return cls(
-            spark, lambda table: spark.table(f"{database}.{table}"), repeats=False, origin=database
-        )
+        return cls(spark, lambda table: spark.table(f"{database}.{table}"), repeats=False)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **tables: DataFrame) -> Store:
@@ -129,6 +126,16 @@ class Store:
         if problems:
             raise SchemaError("; ".join(problems))
 
+    def fingerprint(self) -> str:
+        """A short text that changes with the rows or types of any of the seven tables. One scan."""
+        tables = [self.delivered(name).select(*TABLES[name].names) for name in TABLES]
+        hashes = union_all(
+            rows.select(F.xxhash64(F.lit(str(rows.dtypes)), *_with_null_marks(rows)).alias("row"))
+            for rows in tables
+        )
+        count, total = hashes.agg(F.count("*"), F.sum(F.col("row").cast("decimal(28,0)"))).first()
+        return f"{count}/{total}"
+
     def delivered(self, table: str) -> DataFrame:
         """All rows of a table, copies included."""
         return self._read(table)
@@ -186,14 +193,24 @@ class Store:
         for table in TABLES:
             self.whole(table).createOrReplaceTempView(table)
 
-    def checking_schemas(self) -> Store:
-        """The same tables, each passed through :meth:`check` when it is first used."""
+    def thinning_copies(self) -> Store:
+        """The same tables, with a stream's copies mostly dropped where they are read.
+
+        Spark sends all copies of a streamed row to one task without combining them first. This
+        costs a pass through Python, and pays if one row makes up much of a batch.
+        """
+
+        def thinned(table: str) -> DataFrame:
+            rows, key = self._stream(table), key_of(table)
 
-        def checked(table: str) -> DataFrame:
-            self.check([table])
-            return self._read(table)
+            def thin_out(chunks):
+                for chunk in chunks:
+                    _, firsts = np.unique(chunk[key].to_numpy(), return_index=True)
+                    yield chunk.take(firsts)
 
-        return self._reading_with(checked)
+            return rows.mapInArrow(thin_out, rows.schema)
+
+        return Store(self.spark, self._read, self._inspect, thinned, self._repeats)
 
     def conformed(self) -> Store:
         """The same tables cast to the declared types, as a source such as JDBC usually needs.
@@ -210,7 +227,7 @@ class Store:
                 *[F.col(each.name).cast(each.dataType).alias(each.name) for each in SCHEMAS[table]]
             )
 
-        return Store(self.spark, declared, None, self._stream, self._repeats, self.origin)
+        return Store(self.spark, declared, None, self._stream, self._repeats)
 
     def collated(self, collation: str = "UNICODE_CI_AI") -> Store:
         """The same tables, with the batch reports comparing and grouping text by ``collation``.
@@ -223,9 +240,7 @@ class Store:
             collated = {name: F.collate(name, collation) for name in texts}
             return self._read(table).withColumns(collated)
 
-        store = self._reading_with(with_collation)
-        store.origin = f"{self.origin} collated as {collation}"
-        return store
+        return self._reading_with(with_collation)
 
     def with_tables(self, **tables: DataFrame) -> Store:
         """The same store with some tables replaced, such as by a filtered version."""
@@ -252,12 +267,25 @@ class Store:
         return self._repeats and table in MAY_REPEAT
 
     def _reading_with(self, read: Reader) -> Store:
-        return Store(self.spark, read, self._inspect, self._stream, self._repeats, self.origin)
+        return Store(self.spark, read, self._inspect, self._stream, self._repeats)
 
 
 Source = Store | str | os.PathLike
 
 
+@functools.lru_cache(maxsize=256)
+def _check_export(
+    spark: SparkSession, table: str, path: str, file_format: str, stamp: tuple
+) -> None:
+    """Finding a schema takes a Spark job, so each ``stamp`` of an export has to pass only once."""
+    Store.from_frames(spark, **{table: spark.read.load(path, file_format)}).check([table])
+
+
+def _with_null_marks(rows: DataFrame) -> list[Column]:
+    """A hash skips nulls, and would miss a value that has moved to the next column."""
+    return [part for name in rows.columns for part in (F.col(name), F.isnull(name))]
+
+
 def shared_stage(build: Callable[[Store], DataFrame]) -> Callable[[Store], DataFrame]:
     """Mark a costly step that several reports have in common.
 

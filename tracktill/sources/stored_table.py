@@ -57,7 +57,7 @@ class Commit:
 
 
 class StoredTable:
-    """A table in ``folder``. Only writers need its ``key``, or the date it is partitioned by."""
+    """A table in ``folder``. Only writers need its ``key``, or what it is partitioned by."""
 
     def __init__(
         self,
@@ -95,6 +95,10 @@ class StoredTable:
         """All notes committed so far, the newest value of each."""
         return self._commit().notes
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._commit().schema)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a commit, by default the newest. Later writes don't change the result."""
         commit = self._commit(version)
@@ -175,16 +179,25 @@ class StoredTable:
             touched = join_with_nulls(self.read(), fresh.select(*self.key), self.key, "left_semi")
             self.upsert(touched.unionByName(fresh).groupBy(*self.key).agg(*combined), **notes)
 
-    def replace_partitions(self, rows: DataFrame, days: Iterable[date | None]) -> None:
+    def read_partitions(self, values: Iterable[date | int | None]) -> DataFrame:
+        """The rows of the named partitions."""
+        commit, wanted = self._commit(), self._partition_names(values)
+        schema = StructType.fromJson(commit.schema)
+        folders = [folder for folder in commit.folders if folder.endswith(wanted)]
+        return self._scan(folders, schema).select(*schema.names)
+
+    def replace_partitions(
+        self, rows: DataFrame, values: Iterable[date | int | None], **notes
+    ) -> None:
         """Make ``rows`` the content of the named partitions, leaving the others' files alone."""
         current = self._commit()
-        replaced = tuple(f"/{self.partition_by}={day or NULL_PARTITION}" for day in days)
-        written = self._write(rows)
+        replaced = self._partition_names(values)
+        written = self._write(_shaped_like(current, rows))
         if not all(folder.endswith(replaced) for folder in written):
             raise ValueError("Some rows lie outside the partitions to replace")
         kept = [folder for folder in current.folders if not folder.endswith(replaced)]
         schema = current.schema or rows.schema.jsonValue()
-        self._advance(current, {}, schema=schema, folders=kept + written)
+        self._advance(current, notes, schema=schema, folders=kept + written)
 
     def add_column(self, name: str, kind: DataType) -> None:
         """Append a nullable column to the schema, unless it is there. No data file is rewritten."""
@@ -217,6 +230,10 @@ class StoredTable:
         writes = [name for name in self._files.names() if name.startswith(f"{WRITE_NO}=")]
         return [f"{self.folder}/{name}" for name in writes if name not in used]
 
+    def _partition_names(self, values: Iterable[date | int | None]) -> tuple[str, ...]:
+        names = (NULL_PARTITION if value is None else value for value in values)
+        return tuple(f"/{self.partition_by}={name}" for name in names)
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         schema = StructType(list(schema)).add(WRITE_NO, "long")
         if not folders:
