@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparison import shown
 from tests.stores import invoice, line
+from tracktill.lookups.rankings import price_list
 from tracktill.plans import (
     affinity,
     churn,
@@ -14,6 +15,7 @@ from tracktill.plans import (
     geography,
     quality,
     recommendations,
+    retention,
     sales,
     segments,
 )
@@ -194,3 +196,113 @@ def test_accounts_match_across_case_accents_and_composition_only(spark, make_sto
     )
     expected = "0 | 0 | 3; 1 | 0 | 3; 2 | 0 | 3; 3 | 3 | 2; 4 | 3 | 2; 5 | 5 | 2; 6 | 5 | 2"
     assert sorted(shown(quality.duplicate_accounts(spark, store))) == expected.split("; ")
+
+
+def test_the_price_list_is_ordered_by_price_then_by_the_album_it_hides(spark, make_store):
+    # track, album, list price
+    tracks = [(1, 2, "1"), (2, 1, None), (3, 1, "1"), (4, None, "1"), (5, 9, "2"), (0, 2, "1")]
+    rows = [(track, "T", album, 1, 1, "C", 1, 1, price) for track, album, price in tracks]
+    listed = price_list(spark, make_store(track=rows))
+    assert "album_id" not in listed.columns
+    assert [row.track_id for row in listed.collect()] == [5, 4, 3, 0, 1, 2]
+
+
+def test_each_risk_label_has_its_rule(spark, make_store):
+    # customer: number of invoices, and the day, country and total of each
+    habits = {
+        1: (1, "2019-01-01", "USA", "50.00"),
+        2: (1, "2020-12-01", "USA", "60.00"),
+        3: (2, "2019-01-01", "USA", "1.00"),
+        4: (2, "2020-12-01", "USA", "2.00"),
+        5: (3, "2020-12-01", "Zet", "70.00"),
+    }
+    invoices = [
+        invoice(10 * c + n, c, *x) for c, (count, *x) in habits.items() for n in range(count)
+    ]
+    store = make_store(
+        store_customer=[(customer,) for customer in habits],
+        invoice=invoices,
+        invoice_line=[line(number, number) for number, *_ in invoices],
+    )
+    labelled = segments.customer_risk_labels(spark, store)
+    assert sorted(shown(labelled, "customer_id", "Risk_profiling")) == [
+        "1 | Critical Risk",
+        "2 | Medium Risk(low freq risk)",
+        "3 | High Risk(churn risk)",
+        "4 | Low Spender(value risk)",
+        "5 | Low Risk",
+    ]
+    by_country = shown(segments.risk_by_country(spark, store))
+    assert len(by_country) == 10
+    assert "USA | Low Risk | 0 | 0.00 | 0.00 | 20.00 | -20.00" in by_country
+    assert "Zet | Low Risk | 1 | 210.00 | 100.00 | 20.00 | 80.00" in by_country
+
+
+def test_each_movement_of_the_revenue_bridge(spark, make_store):
+    # customer: what they spent in 2018, 2019 and 2020
+    spend = {1: "--5", 2: "1-6", 3: "-7-", 4: "-13", 5: "-84", 6: "-22", 7: "9--", None: "-12"}
+    sales = [(c, 2018 + n, x) for c in spend for n, x in enumerate(spend[c]) if x != "-"]
+    invoices = [invoice(n, c, f"{year}-06-01", total=x) for n, (c, year, x) in enumerate(sales)]
+    bridge = retention.revenue_bridge(spark, make_store(invoice=invoices)).drop("billing_country")
+    assert sorted(shown(bridge)) == [
+        "anonymous | 0 | 1.00 | 2.00 | 1.00",
+        "lost | 1 | 7.00 | 0.00 | -7.00",
+        "new | 1 | 0.00 | 5.00 | 5.00",
+        "spent less | 1 | 8.00 | 4.00 | -4.00",
+        "spent more | 1 | 1.00 | 3.00 | 2.00",
+        "steady | 1 | 2.00 | 2.00 | 0.00",
+        "won back | 1 | 0.00 | 6.00 | 6.00",
+    ]
+
+
+def test_active_customers_are_at_risk_but_never_leavers(spark, make_store):
+    # Two leave, after 0 and 3 months. Two are seen to stay 1 and 18 months, and one is too new.
+    days = {
+        1: ["2019-01-05"],
+        2: ["2019-01-05", "2019-04-05"],
+        3: ["2020-06-05", "2020-12-05"],
+        4: ["2019-01-05", "2020-12-05"],
+        5: ["2020-11-05"],
+    }
+    invoices = [invoice(10 * c + n, c, day) for c in days for n, day in enumerate(days[c])]
+    assert shown(retention.customer_survival(spark, make_store(invoice=invoices))) == [
+        "0 | 4 | 1 | 0.75",
+        "1 | 3 | 0 | 0.75",
+        "3 | 2 | 1 | 0.375",
+        "18 | 1 | 0 | 0.375",
+    ]
+
+
+def test_half_an_album_earns_an_offer_of_the_rest(spark, corner_shop):
+    offers = recommendations.album_completion_offers(spark, corner_shop)
+    assert sorted(shown(offers.drop("full_name", "album_title"))) == [
+        "1 | 10 | 2 | 3 | 0.49",
+        "1 | 20 | 1 | 2 | 1.99",
+        "1 | 30 | 1 | 2 | 0.99",
+        "2 | 20 | 1 | 2 | 1.99",
+        "2 | 30 | 1 | 2 | 0.99",
+        "3 | 20 | 1 | 2 | 1.99",
+        "4 | 20 | 1 | 2 | 1.99",
+        "6 | 30 | 1 | 2 | 0.99",
+    ]
+
+
+def test_an_album_that_leads_no_genre_can_still_win_a_market(spark, make_store):
+    # Tracks 1 and 2 sell. Album 3 is second in both genres, but first where they sell equally.
+    stock = [(None, 1, "1"), (None, 2, "1"), (1, 1, "9"), (2, 2, "9"), (3, 1, "5"), (3, 2, "5")]
+    store = make_store(
+        genre=[(1,), (2,)],
+        album=[(album, "A", 1) for album in (1, 2, 3)],
+        track=[(n, "T", a, 1, genre, "C", 1, 1, x) for n, (a, genre, x) in enumerate(stock, 1)],
+        invoice=[invoice(n, country=x) for n, x in enumerate(["Both", "First", "Refunds"])],
+        invoice_line=[line(1, 0, 1), line(2, 0, 2), line(3, 1, 1), line(4, 2, 2, quantity=-1)],
+    )
+    best = recommendations.album_recommendations_by_country(spark, store, n=1)
+    expected = ["Both | 3", "First | 1", "Refunds | 3"]
+    assert sorted(shown(best, "billing_country", "album_id")) == expected
+
+
+def test_a_dotless_i_is_a_letter_of_its_own(spark, make_store):
+    names = ["Yıldız", "Yildiz", "YILDIZ"]
+    store = make_store(store_customer=[(n, "A", x, "T", None, "C") for n, x in enumerate(names)])
+    assert sorted(shown(quality.duplicate_accounts(spark, store))) == ["1 | 1 | 2", "2 | 1 | 2"]

@@ -12,17 +12,21 @@ from tests import stores
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, shown, sql_for, sql_rows
 from tests.interruptions import stopped_before_commit
 from tests.stores import invoice
-from tracktill import SchemaError, Store, StoredTable
+from tracktill import Editions, SchemaError, Store, StoredTable
 from tracktill.cli import commands
+from tracktill.jobs import report_run
+from tracktill.jobs.address_history import customer_address_history
 from tracktill.jobs.branch_invoices import invoice_dump_load
 from tracktill.jobs.corrections import invoice_change_merge, revenue_restatement
 from tracktill.jobs.customer_profiles import customer_profile_refresh
 from tracktill.jobs.database_load import store_database_load
+from tracktill.jobs.ledger_close import sales_ledger_close
 from tracktill.jobs.release_years import add_column, album_release_backfill
+from tracktill.jobs.repairs import invoice_repair
 from tracktill.jobs.report_run import REPORTS, store_report_run
 from tracktill.jobs.sales_fact import sales_fact_build
 from tracktill.plans.sales import top_tracks
-from tracktill.sources.schemas import TABLES
+from tracktill.sources.schemas import INVOICE_COLUMNS, TABLES
 
 REPORT_SQL = {name: sql_for(function) for name, function in commands().items() if name in REPORTS}
 
@@ -65,6 +69,16 @@ def test_report_run_resumes_and_saves_every_result_in_full(spark, messy, output)
     }
 
 
+def test_new_exports_in_the_same_folder_redo_the_reports(spark, make_store, output, monkeypatch):
+    monkeypatch.setattr(report_run, "REPORTS", {"revenue": REPORTS["revenue_by_location"]})
+    folder = make_store()
+    for place in (("A", None), (None, "A")):
+        rows = [(1, 1, "2020-01-01", "USA", *place, "1.00", "2020-01-01")]
+        stores.write_rows(Path(folder, "invoice.parquet"), "invoice", rows)
+        store_report_run(spark, folder, output)
+        assert rows_of(stored(spark, output, "revenue"), "billing_state", "billing_city") == [place]
+
+
 @pytest.mark.parametrize("job", [store_report_run, store_database_load])
 def test_wrong_columns_are_named_before_anything_is_written(spark, corner_shop, output, job):
     tables = {table: Store.open(spark, corner_shop).delivered(table) for table in TABLES}
@@ -94,8 +108,9 @@ def test_a_broken_key_is_never_published(spark, corner_shop, make_store, output,
     store_database_load(spark, corner_shop, output, "guarded")
     with pytest.raises(SchemaError, match=message):
         store_database_load(spark, make_store(invoice=invoices), output, "guarded")
-    assert spark.table("guarded.track").count() == 11
-    assert stored(spark, output, "invoice").count() == 10
+    for store in (Store.from_catalog(spark, "guarded"), Store.from_load(spark, output)):
+        for table in TABLES:
+            assert assert_matches_sql(store.delivered(table), corner_shop, f"FROM {table}") > 0
 
 
 def test_later_readers_see_the_added_column(spark, corner_shop, output):
@@ -103,7 +118,7 @@ def test_later_readers_see_the_added_column(spark, corner_shop, output):
     files = data_files(output)
     assert rows_of(add_column(spark, corner_shop, output, "altered")) == first
     assert data_files(output) == files
-    published = spark.newSession().table("altered.album_with_year")
+    published = spark.newSession().table("altered.album_with_year_column")
     for table in (published, stored(spark, output, "album")):
         assert table.dtypes[-1] == ("ReleaseYear", "int")
         assert sorted(rows_of(table)) == sorted(first)
@@ -111,10 +126,10 @@ def test_later_readers_see_the_added_column(spark, corner_shop, output):
 
 def test_someone_elses_table_is_left_alone(spark, corner_shop, output):
     spark.sql("CREATE DATABASE taken")
-    spark.range(3).write.saveAsTable("taken.album_with_year")
+    spark.range(3).write.saveAsTable("taken.album_with_year_column")
     with pytest.raises(ValueError, match="not published by tracktill"):
         add_column(spark, corner_shop, output, "taken")
-    assert spark.table("taken.album_with_year").count() == 3
+    assert spark.table("taken.album_with_year_column").count() == 3
 
 
 def test_a_late_or_unusable_notice_never_erases_a_year(spark, make_store, output):
@@ -128,6 +143,7 @@ def test_a_late_or_unusable_notice_never_erases_a_year(spark, make_store, output
     ]
     for store in (first, make_store(album=albums, album_release=later * 2)):
         album_release_backfill(spark, store, output, "dated")
+    add_column(spark, first, f"{output}/elsewhere", "dated")
     years = spark.table("dated.album_with_year")
     assert dict(rows_of(years, "album_id", "ReleaseYear")) == {1: 1999, 2: 2020}
     rejected = rows_of(stored(spark, output, "quarantine"), "notice_id", "reason")
@@ -168,7 +184,7 @@ def test_csv_lines_get_their_verdicts(spark, make_store, output):
     result = invoice_dump_load(spark, store, output)
     assert shown(result.orderBy("dump_line_id"), "status") == [status for _, status in verdicts]
 
-    loaded = sorted(rows_of(stored(spark, output, "invoice")))
+    loaded = sorted(rows_of(stored(spark, output, "invoice"), *INVOICE_COLUMNS))
     assert [row[0] for row in loaded] == [7, 8, 9]
     assert loaded[0] == (7, None, datetime(2020, 2, 29), ' A, "B"', None, "x\ny", Decimal("-1.5"))
     assert loaded[1][3] == 'long "text", ' * 50_000
@@ -179,6 +195,20 @@ def test_csv_lines_get_their_verdicts(spark, make_store, output):
     ]
 
 
+def test_a_second_dump_adds_to_the_first(spark, make_store, output):
+    # Made-up records; line 2 of each file is damaged on purpose.
+    first = make_store(invoice_dump=[(1, "a.csv", "1,,,,,,1"), (2, "a.csv", None)])
+    lines = ["1,,,,,,9", None, "2,,,,,,2"]
+    second = make_store(invoice_dump=[(n, "b.csv", text) for n, text in enumerate(lines, 1)])
+    for dump in (first, second, first, second):
+        result = invoice_dump_load(spark, dump, output)
+    assert shown(result.orderBy("dump_line_id"), "status") == ["repeat", "malformed", "loaded"]
+    loaded = shown(stored(spark, output, "invoice"), "invoice_id", "total", "file_name")
+    assert sorted(loaded) == ["1 | 1.00 | a.csv", "2 | 2.00 | b.csv"]
+    rejected = rows_of(stored(spark, output, "quarantine"), "file_name", "dump_line_id")
+    assert sorted(rejected) == [("a.csv", 2), ("b.csv", 1), ("b.csv", 2)]
+
+
 def test_corrections_give_the_same_tables_in_any_batches(spark, messy, make_store, output):
     tables = stores.messy()
     changes = random.Random(5).sample(tables["invoice_change"], len(tables["invoice_change"]))
@@ -219,11 +249,11 @@ def test_profiles_resume_at_the_first_missing_batch(spark, messy, output):
     # Version 1 is the empty table, so this stops within the second batch.
     with stopped_before_commit("profiles", 3):
         customer_profile_refresh(spark, messy, output)
-    assert profiles.notes == {"batch_ends": ["2019-12-31T23:59:59.999999"]}
+    assert profiles.notes == {"batches": 1}
     for _ in range(2):
         result = customer_profile_refresh(spark, messy, output)
         assert_matches_sql(result, messy, sql_for(customer_profile_refresh))
-        assert (profiles.version, len(profiles.notes["batch_ends"])) == (4, 3)
+        assert (profiles.version, profiles.notes["batches"]) == (4, 3)
 
 
 def test_profiles_pick_up_new_bookings_under_any_split(spark, messy, make_store, output):
@@ -234,6 +264,83 @@ def test_profiles_pick_up_new_bookings_under_any_split(spark, messy, make_store,
     assert_matches_sql(result, messy, sql_for(customer_profile_refresh))
 
 
+def test_profiles_survive_random_splits_tied_times_and_resending(spark, messy, make_store, output):
+    tables = stores.messy()
+    invoices = random.Random(4).sample(tables["invoice"], len(tables["invoice"]))
+    assert len({row[-1] for row in invoices}) < len({row[0] for row in invoices})
+    exports = [make_store(**tables | {"invoice": invoices[part::3]}) for part in range(3)]
+    for export in exports:
+        customer_profile_refresh(spark, export, output)
+    before = data_files(output)
+    result = customer_profile_refresh(spark, exports[1], output)
+    assert data_files(output) == before
+    assert_matches_sql(result, messy, sql_for(customer_profile_refresh))
+
+
+def test_a_return_to_an_old_address_opens_a_new_period(spark, make_store, output):
+    sales = [
+        (4, "01", "USA"), (2, "02", "USA"), (3, "02", "Zet"), (1, "03", "USA"), (5, "04", None)
+    ]
+    invoices = [invoice(number, when=f"2020-{month}-01", country=x) for number, month, x in sales]
+    customer_address_history(spark, make_store(invoice=invoices * 2), output)
+    history = stored(spark, output, "address_history").orderBy("period_no")
+    months = [F.month("valid_from"), F.month("valid_to")]
+    expected = [("USA", 1, 2, 2), ("Zet", 2, 3, 1), ("USA", 3, None, 1)]
+    assert rows_of(history, "billing_country", *months, "invoices") == expected
+
+
+def test_every_repair_is_logged(spark, make_store, output):
+    store = make_store(
+        store_customer=[
+            (1, "Al", "Oak", "usa", None, "Alm"), (2, "AL", "oak", " USA", None, "Alm")
+        ],
+        invoice=[
+            invoice(1),
+            invoice(2, customer=2, when=None, country=" ", total=None),
+            invoice(3, country="usa "),
+            invoice(4, total=None),
+        ],
+        invoice_line=[stores.line(1, 2, quantity=3)] * 2
+        + [stores.line(2, 4), stores.line(3, 4, price=None)],
+    )
+    repaired = invoice_repair(spark, store, output)
+    assert dict(rows_of(repaired, "invoice_id", "repairs")) == {1: 0, 2: 4, 3: 1, 4: 0}
+    assert sorted(shown(Editions(spark, output).read("change_log"))) == [
+        "2 | billing_country |   | USA",
+        "2 | customer_id | 2 | 1",
+        "2 | invoice_date | None | 2020-01-01 00:00:00",
+        "2 | total | None | 3.00",
+        "3 | billing_country | usa  | USA",
+    ]
+    assert shown(Editions(spark, output).read("unresolved"), "invoice_id") == ["4"]
+
+
+def test_the_ledger_and_its_reports_change_together(spark, make_store, output):
+    def saved(table: str, *columns: str) -> list[str]:
+        return sorted(shown(Editions(spark, output).read(table), *columns))
+
+    later = make_store(
+        invoice=[invoice(1), invoice(2)],
+        # Made-up records; the last is damaged on purpose.
+        invoice_dump=[(1, "a", "1,,,USA,,,50"), (2, "a", "3,,,USA,,,7"), (3, "a", "oops")],
+        invoice_change=[
+            change(1, "upsert", "2021-01-01", 2, total="4.00"), change(2, "?", None, 1)
+        ],
+    )
+    sales_ledger_close(spark, make_store(invoice=[invoice(1)]), output)
+    with stopped_before_commit("regional_churn", 1):
+        sales_ledger_close(spark, later, output)
+    assert saved("ledger", "total") == saved("revenue_by_location", "total_revenue") == ["1.00"]
+
+    assert shown(sales_ledger_close(spark, later, output)) == [
+        "USA | 1 | 1 | 1 | 12.00 | 10.00 | 100.00"
+    ]
+    assert saved("ledger", "invoice_id", "source") == ["1 | store", "2 | correction", "3 | branch"]
+    assert saved("revenue_by_location", "total_revenue") == ["12.00"]
+    assert saved("rejected_lines", "raw_line") == ["oops"]
+    assert saved("unusable_changes", "change_id") == ["2"]
+
+
 def test_rebuilding_months_leaves_the_others_untouched(spark, make_store, output):
     def shop(price, days):
         return make_store(

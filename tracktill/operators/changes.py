@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracktill.operators.ranking import first_per_group
+from tracktill.operators.ranking import first_per_group, with_row_number
 
 
 def winning_changes(
@@ -48,3 +48,30 @@ def fuse_periods(periods: DataFrame, key: str, max_gap_days: int) -> DataFrame:
             *[F.sum(field.name).cast(field.dataType).alias(field.name) for field in amounts],
         )
     )
+
+
+def unchanged_periods(
+    rows: DataFrame, key: str, time: str, tie_break: str, values: Sequence[str]
+) -> DataFrame:
+    """Cut each key's rows, by ``time`` and ``tie_break``, wherever the ``values`` change.
+
+    A period has its ``period_no`` from 1, the values, ``valid_from``, ``valid_to`` (the next
+    period's start, or null) and its number of ``rows``. Neighbours meet by joining on their number
+    and not in a window, so one key may have any number of rows and periods.
+    """
+    packed = rows.select(key, time, tie_break, F.struct(*values).alias("value"))
+    numbered = with_row_number(packed, [time, tie_break], [key])
+    before = numbered.select(key, (F.col("rnk") + 1).alias("rnk"), F.col("value").alias("before"))
+    # The outer join adds an empty row after each key's last, which closes its open period.
+    starts = (
+        numbered.join(before, [key, "rnk"], "full")
+        .where(~F.col("value").eqNullSafe(F.col("before")))
+        .select(key, F.col("rnk").alias("first"), F.col(time).alias("valid_from"), "value")
+    )
+    periods = with_row_number(starts, ["first"], [key]).withColumnRenamed("rnk", "period_no")
+    following = periods.select(key, F.col("period_no") - 1, "first", "valid_from")
+    following = following.toDF(key, "period_no", "next_first", "valid_to")
+    length = (F.col("next_first") - F.col("first")).alias("rows")
+    return periods.join(following, [key, "period_no"]).select(
+        key, "period_no", "value.*", "valid_from", "valid_to", length
+    )

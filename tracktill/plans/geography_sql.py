@@ -1,6 +1,16 @@
 """The reports on places, in DuckDB SQL."""
 
-from tracktill.plans.stages_sql import CUSTOMERS, INVOICES, SALES, money, quotient, sum_or_zero
+from tracktill.plans.stages_sql import (
+    CUSTOMERS,
+    EARLIER,
+    INVOICES,
+    LINES,
+    RECENT,
+    SALES,
+    money,
+    quotient,
+    sum_or_zero,
+)
 
 CUSTOMER_GEOGRAPHY = f"""
 SELECT * REPLACE (IFNULL(state, 'Not Available') AS state)
@@ -59,3 +69,28 @@ SELECT market AS billing_country, first_day AS invoice_month, invoices, revenue,
        IF(year_base > 0, {quotient("100 * (revenue - year_base)", "year_base")}, NULL)
            AS year_change_percent
 FROM based"""
+
+LOCAL_MARKET_ANALYSIS = f"""
+WITH placed AS (
+    SELECT *,
+           [grain, billing_country, billing_state, IF(grain = 'city', billing_city, NULL)] AS place
+    FROM (SELECT *, UNNEST(['state', 'city']) AS grain FROM {INVOICES})),
+sold AS (
+    SELECT place, COUNT(DISTINCT invoice_id) AS baskets, COUNT(DISTINCT customer_id) AS buyers,
+           SUM(revenue) AS revenue, COUNT(*) AS n_lines
+    FROM placed JOIN {LINES} USING (invoice_id) GROUP BY ALL),
+earlier AS (
+    SELECT place, COUNT(*) AS had, COUNT(*) - COUNT(stayed) AS lost
+    FROM (SELECT DISTINCT place, customer_id FROM placed WHERE {EARLIER})
+         LEFT JOIN (SELECT DISTINCT place, customer_id, TRUE AS stayed FROM placed WHERE {RECENT})
+         USING (place, customer_id)
+    GROUP BY ALL)
+SELECT place[1] AS grain, place[2] AS billing_country, place[3] AS billing_state,
+       place[4] AS billing_city, IFNULL(baskets, 0) AS total_transactions,
+       IFNULL(buyers, 0) AS customer_count,
+       {quotient("revenue", "buyers")} AS avg_sales_per_customer,
+       {quotient("n_lines", "baskets")} AS avg_basket_size,
+       IFNULL(had, 0) AS n_cust_in_earlier_period, IFNULL(lost, 0) AS n_customers_churned,
+       {quotient("100 * lost", "had")} AS churn_rate
+FROM (SELECT DISTINCT place FROM placed)
+     LEFT JOIN sold USING (place) LEFT JOIN earlier USING (place)"""

@@ -97,3 +97,18 @@ SELECT customer_id, billing_country, full_name, total_spent, days_since_last_pur
 FROM ({CUSTOMER_VALUE_SEGMENTS}) JOIN {CUSTOMERS} USING (customer_id)
      LEFT JOIN favourites USING (customer_id)
 WHERE Cust_segment = 'High Value' AND activity_status = 'Inactive'"""
+
+RISK_BY_COUNTRY = f"""
+WITH labelled AS ({CUSTOMER_RISK_LABELS}),
+counted AS (
+    SELECT billing_country, class, COUNT(*) FILTER (WHERE Risk_profiling = class) AS profiles,
+           {sum_or_zero("total_spent", "Risk_profiling = class")} AS total_spent,
+           COUNT(*) AS everyone
+    FROM (SELECT *, UNNEST({list(RISK_LABELS)}) AS class FROM labelled) GROUP BY ALL),
+world AS (
+    SELECT class, {quotient("100 * SUM(profiles)", "SUM(everyone)")} AS world_share_percent
+    FROM counted GROUP BY class)
+SELECT billing_country, class AS Risk_profiling, profiles, total_spent,
+       {quotient("100 * profiles", "everyone")} AS share_percent, world_share_percent,
+       {money("share_percent - world_share_percent")} AS share_gap
+FROM counted JOIN world USING (class)"""
