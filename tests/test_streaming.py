@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests import stores
-from tests.comparison import assert_matches_sql, shown, sql_for
+from tests.comparison import assert_matches_sql, plan_of, shown, sql_for
 from tests.interruptions import stopped_before_commit
 from tests.stores import invoice, line
 from tracktill import Store, StoredTable
@@ -20,6 +20,7 @@ from tracktill.streaming.invoices import (
     stream_purchase_spells,
 )
 from tracktill.streaming.lines import stream_genre_affinity, stream_genre_sales, stream_track_chart
+from tracktill.streaming.runner import each_once
 
 STREAMED = ("invoice", "invoice_line")
 
@@ -78,13 +79,53 @@ def test_a_stop_in_mid_batch_loses_and_doubles_nothing(spark, messy, feed, outpu
     assert StoredTable(spark, f"{output}/{stop_at}").notes == {"batch": 2}
 
 
-@pytest.mark.parametrize("job", [stream_purchase_spells, stream_genre_sales])
+@pytest.mark.parametrize("job", [stream_purchase_spells, stream_genre_sales, stream_genre_affinity])
 def test_compaction_in_mid_stream_changes_nothing(spark, messy, feed, output, monkeypatch, job):
     monkeypatch.setattr(stored_table, "MAX_INCREMENTS", 1)
     for part in shuffled_parts(4):
         feed.deliver(**part)
-    store = Store.from_folder(spark, feed.folder, files_per_batch=1)
-    assert_matches_sql(job(spark, store, output), messy, sql_for(job))
+    store = Store.from_folder(spark, feed.folder, files_per_batch=1).thinning_copies()
+    assert_matches_sql(job(spark, store, output, ids_per_range=40), messy, sql_for(job))
+
+
+@pytest.mark.parametrize("job", [stream_purchase_spells, stream_genre_sales, stream_genre_affinity])
+def test_a_very_late_row_costs_only_its_own_partition(spark, tmp_path, output, job):
+    feed = Feed(tmp_path / "shop", stores.corner_shop())
+    sold = range(0, 50, 2)
+    feed.deliver(
+        invoice=[invoice(n, n) for n in sold], invoice_line=[line(n, n) for n in range(50)]
+    )
+    job(spark, feed.folder, output, ids_per_range=10)
+    before = {path: path.read_bytes() for path in Path(output).rglob("id_range=*/*.parquet")}
+    untouched = [path for path in before if path.parent.name != "id_range=0"]
+    assert len(untouched) >= 4
+    # Spoiled on purpose, so that reading any of them would fail.
+    for path in untouched:
+        path.write_bytes(bytes(len(before[path])))
+
+    late = [line(n, n // 100, track=3) for n in (100, 5000)]
+    feed.deliver(invoice=[invoice(1, 1), invoice(50, 50)], invoice_line=late)
+    result = job(spark, feed.folder, output, ids_per_range=10)
+    written = set(Path(output).rglob("id_range=*/*.parquet")) - set(before)
+    assert {path.parent.name for path in written} == {"id_range=0", "id_range=5"}
+    for path in untouched:
+        path.write_bytes(before[path])
+    assert_matches_sql(result, feed.folder, sql_for(job))
+    with pytest.raises(ValueError, match="was started with"):
+        job(spark, feed.folder, output, ids_per_range=20)
+
+
+def test_ingest_writes_few_files_per_month(spark, feed, output):
+    feed.deliver(invoice=[invoice(n, when=f"2020-0{1 + n % 3}-01") for n in range(90)])
+    assert stream_invoice_ingest(spark, feed.folder, output, files_per_month=1).count() == 90
+    assert len(list(Path(output, "invoice").rglob("*.parquet"))) == 3
+
+
+def test_no_python_runs_on_a_stream_unless_asked_for(spark, messy):
+    store = Store.open(spark, messy)
+    for source, in_python in ((store, False), (store.thinning_copies(), True)):
+        plan = plan_of(each_once(source.stream("invoice"), "invoice_id"))
+        assert ("MapInArrow" in plan) == in_python
 
 
 def test_ingest_lands_each_invoice_once_across_restarts(spark, messy, feed, output):

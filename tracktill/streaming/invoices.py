@@ -13,6 +13,7 @@ from tracktill.plans.segments import activity_status
 from tracktill.scratch import new_folder
 from tracktill.sources.store import Source, Store
 from tracktill.sources.stored_table import StoredTable
+from tracktill.streaming.ranged_table import RangedTable
 from tracktill.streaming.runner import each_once, for_each_batch, lacks, run_streams, upsert_updates
 
 SPELLS = """customer_id bigint, first_day date, last_day date, invoices bigint,
@@ -24,17 +25,24 @@ def _first_arrivals(invoices: DataFrame, *columns: str) -> DataFrame:
 
 
 def stream_invoice_ingest(
-    spark: SparkSession, source: Source, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_month: int = 4,
 ) -> DataFrame:
     """Land each invoice once in ``invoice``, in a folder per month, and return that table.
 
-    Invoices without a customer, date or total land once in ``quarantine`` instead.
+    Invoices without a customer, date or total land once in ``quarantine`` instead. A batch adds at
+    most ``files_per_month`` files to a month, each from its own task; raise it for a large
+    backfill.
     """
     output = output or new_folder(spark, "ingest")
     invoices = Store.open(spark, source).stream("invoice")
     complete = F.isnotnull("customer_id") & F.isnotnull("invoice_date") & F.isnotnull("total")
     accepted = each_once(invoices.where(complete), "invoice_id")
     accepted = accepted.withColumn("invoice_month", month_of("invoice_date"))
+    accepted = accepted.repartition("invoice_month", F.pmod(F.hash("invoice_id"), files_per_month))
     rejected = each_once(invoices.where(~complete), "invoice_id")
 
     def into(table: str, rows: DataFrame):
@@ -112,15 +120,16 @@ def stream_purchase_spells(
     output: str | None = None,
     every: str | None = None,
     inactive_days: int = INACTIVE_DAYS,
+    ids_per_range: int = 100_000,
 ) -> DataFrame:
     """Keep each customer's spells of buying, which a pause of over ``inactive_days`` separates.
 
     New purchases are fused with the stored spells of their customers, so a late invoice can extend
-    a spell or join two. ``came_back`` marks every spell but a customer's first.
+    a spell or join two. ``came_back`` marks every spell but a customer's first. A batch reads and
+    rewrites only the partitions, of ``ids_per_range`` customer ids each, in which it has buyers.
     """
     output = output or new_folder(spark, "purchase-spells")
-    spells = StoredTable(spark, f"{output}/spells", key=["customer_id"])
-    spells.create(SPELLS)
+    spells = RangedTable(spark, f"{output}/spells", SPELLS, "customer_id", ids_per_range)
 
     def apply(invoices: DataFrame, batch: int) -> None:
         if not lacks(spells, batch):
@@ -131,10 +140,10 @@ def stream_purchase_spells(
             .agg(F.count("*").alias("invoices"), money_sum_or_zero("total").alias("revenue"))
             .withColumn("last_day", F.col("first_day"))
         )
-        earlier = spells.read().join(invoices.select("customer_id").distinct(), "customer_id")
-        periods = earlier.drop("came_back").unionByName(days)
+        touched = spells.ranges_of(invoices)
+        periods = spells.read(touched).drop("came_back").unionByName(days)
         fused = fuse_periods(periods, "customer_id", inactive_days)
-        spells.upsert(fused.withColumn("came_back", F.col("period_no") > 1), batch=batch)
+        spells.replace(touched, fused.withColumn("came_back", F.col("period_no") > 1), batch=batch)
 
     stream = Store.open(spark, source).stream("invoice")
     usable = stream.where(F.isnotnull("customer_id") & F.isnotnull("invoice_date"))

@@ -1,6 +1,6 @@
 """Tables fed by the stream of invoice lines. The catalogue is read as it stands at the start."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracktill.functions.money import line_revenue, money_sum, money_sum_or_zero
@@ -10,6 +10,7 @@ from tracktill.plans.stages import genre_tracks
 from tracktill.scratch import materialized, new_folder
 from tracktill.sources.store import Source, Store
 from tracktill.sources.stored_table import StoredTable
+from tracktill.streaming.ranged_table import RangedTable
 from tracktill.streaming.runner import each_once, for_each_batch, lacks
 
 GENRE_SALES = """billing_country string, genre_id bigint, n_lines bigint, units bigint,
@@ -17,43 +18,45 @@ GENRE_SALES = """billing_country string, genre_id bigint, n_lines bigint, units
 TRACK_TOTALS = "genre_id bigint, track_id bigint, total_rev decimal(20,2), units bigint"
 CHART = "genre_id bigint, rnk bigint, track_id bigint, total_rev decimal(20,2), units bigint"
 GENRE_PAIRS = "genre1_id bigint, genre2_id bigint, together_occur_in_invoices bigint"
+BASKETS = "invoice_id bigint, items array<bigint>"
 
-
-def _within_invoices_of(rows: DataFrame) -> Column:
-    """The range of invoice ids in ``rows``, with which a lookup can skip most stored files."""
-    low, high = rows.agg(F.min("invoice_id"), F.max("invoice_id")).collect()[0]
-    return F.lit(False) if low is None else F.col("invoice_id").between(low, high)
+INVOICES_PER_RANGE = 1_000_000
 
 
 def stream_genre_sales(
-    spark: SparkSession, source: Source, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    every: str | None = None,
+    ids_per_range: int = INVOICES_PER_RANGE,
 ) -> DataFrame:
     """Keep lines, units and line revenue per billing country and genre, from two streams.
 
     A line whose invoice has not arrived waits in ``waiting_lines`` for as long as it takes. A join
-    of the two streams would instead keep every line for good, and a huge invoice in one task.
+    of the two streams would instead keep every line for good, and a huge invoice in one task. A
+    batch reads and rewrites only the partitions, of ``ids_per_range`` invoice ids each, that it
+    touches.
     """
     store = Store.open(spark, source)
     output = output or new_folder(spark, "genre-sales")
     totals = StoredTable(spark, f"{output}/genre_sales", key=["billing_country", "genre_id"])
-    countries = StoredTable(spark, f"{output}/invoice_countries")
-    waiting = StoredTable(spark, f"{output}/waiting_lines")
+    totals.create(GENRE_SALES)
     invoices = store.stream("invoice").select("invoice_id", "billing_country")
     lines = store.stream("invoice_line").where(F.isnotnull("invoice_id"))
-    totals.create(GENRE_SALES)
-    countries.create(invoices.schema)
-    waiting.create(lines.schema)
+    countries, waiting = (
+        RangedTable(spark, f"{output}/{name}", rows.schema.toDDL(), "invoice_id", ids_per_range)
+        for name, rows in (("invoice_countries", invoices), ("waiting_lines", lines))
+    )
 
     def apply(arrivals: DataFrame, batch: int) -> None:
         new_invoices = arrivals.where(F.isnull("invoice_line_id")).select(*invoices.columns)
         new_lines = arrivals.where(F.isnotnull("invoice_line_id")).select(*lines.columns)
         if lacks(countries, batch):
-            countries.append(new_invoices, batch=batch)
+            grown = countries.ranges_of(new_invoices)
+            countries.replace(grown, countries.read(grown).unionByName(new_invoices), batch=batch)
 
-        # Waiting lines can only match a new invoice; new lines may match any.
-        sought = _within_invoices_of(new_lines)
-        known = countries.read().where(sought).unionByName(new_invoices.where(~sought))
-        open_lines = waiting.read().unionByName(new_lines)
+        touched = waiting.ranges_of(arrivals)
+        known, open_lines = countries.read(touched), waiting.read(touched).unionByName(new_lines)
         # The totals are committed first, so that a replay still finds the lines it has to count.
         if lacks(totals, batch):
             sales = (
@@ -68,7 +71,7 @@ def stream_genre_sales(
             )
             totals.accumulate(sales, batch=batch)
         if lacks(waiting, batch):
-            waiting.replace(open_lines.join(known, "invoice_id", "left_anti"), batch=batch)
+            waiting.replace(touched, open_lines.join(known, "invoice_id", "left_anti"), batch=batch)
 
     both = each_once(invoices, "invoice_id").unionByName(
         each_once(lines, "invoice_line_id"), allowMissingColumns=True
@@ -130,24 +133,28 @@ def stream_track_chart(
 
 
 def stream_genre_affinity(
-    spark: SparkSession, source: Source, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    every: str | None = None,
+    ids_per_range: int = INVOICES_PER_RANGE,
 ) -> DataFrame:
     """Keep the number of invoices on which each two genres appear together.
 
     ``baskets`` holds the genres seen on each invoice so far. When a line brings a new one, only the
-    pairs that it completes are counted, so repeated lines need no tracking of their own.
+    pairs that it completes are counted, so repeated lines need no tracking of their own. A batch
+    reads and rewrites only the partitions, of ``ids_per_range`` invoice ids each, that it touches.
     """
     store = Store.open(spark, source)
     output = output or new_folder(spark, "genre-affinity")
     pairs = StoredTable(spark, f"{output}/genre_pairs", key=["genre1_id", "genre2_id"])
-    baskets = StoredTable(spark, f"{output}/baskets", key=["invoice_id"])
+    baskets = RangedTable(spark, f"{output}/baskets", BASKETS, "invoice_id", ids_per_range)
     pairs.create(GENRE_PAIRS)
-    baskets.create("invoice_id bigint, items array<bigint>")
 
     def apply(lines: DataFrame, batch: int) -> None:
         if not lacks(baskets, batch):
             return
-        earlier = baskets.read().where(_within_invoices_of(lines)).toDF("invoice_id", "counted")
+        earlier = baskets.read(baskets.ranges_of(lines)).toDF("invoice_id", "counted")
         # However many lines an invoice has, its set is no larger than the list of genres.
         grown = (
             lines.join(genre_tracks(store), "track_id")
@@ -165,7 +172,9 @@ def stream_genre_affinity(
             if lacks(pairs, batch):
                 completed = pairs_in_sets(grown).where(~both_old).groupBy("item1", "item2").count()
                 pairs.accumulate(completed.toDF(*pairs.read().columns), batch=batch)
-            baskets.upsert(grown, batch=batch)
+            changed = baskets.ranges_of(grown)
+            others = baskets.read(changed).join(grown, "invoice_id", "left_anti")
+            baskets.replace(changed, others.unionByName(grown.drop("counted")), batch=batch)
 
     arrivals = store.stream("invoice_line").select("invoice_id", "track_id").dropna()
     for_each_batch(arrivals, apply, output, every)

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tracktill.scratch import materialized
 from tracktill.session import on_one_machine, set_where_unset
 from tracktill.sources.stored_table import StoredTable
+from tracktill.streaming.ranged_table import RangedTable
 
 # The ids seen so far are kept for good, which needs a state store on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -21,18 +21,8 @@ STATE_SETTINGS = {
 
 
 def each_once(stream: DataFrame, key: str) -> DataFrame:
-    """The first row to arrive for each value of the non-null ``key``.
-
-    Spark sends all copies of a key to one task without combining them first. So they are thinned
-    out where they are read, and a row that was sent a billion times stalls nothing.
-    """
-
-    def thin_out(chunks):
-        for chunk in chunks:
-            _, firsts = np.unique(chunk[key].to_numpy(), return_index=True)
-            yield chunk.take(firsts)
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    """The first row to arrive for each value of ``key``, however much later its copies come."""
+    return stream.dropDuplicates([key])
 
 
 def run_streams(
@@ -78,7 +68,7 @@ def for_each_batch(
     run_streams(spark, output, every, updates=writer)
 
 
-def lacks(table: StoredTable, batch: int) -> bool:
+def lacks(table: StoredTable | RangedTable, batch: int) -> bool:
     """Whether ``table`` has yet to commit this batch. After a stop, Spark replays the last one."""
     return table.notes.get("batch", -1) < batch
 
