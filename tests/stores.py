@@ -45,6 +45,16 @@ def line(number, invoice_id, track=1, price="1.00", quantity=1):
     return (number, invoice_id, track, price, quantity)
 
 
+def artist_catalogue(artists: int) -> dict:
+    """Artist n has album n, which has track n, all in one genre."""
+    return {
+        "genre": [(1,)],
+        "artist": [(n,) for n in range(artists)],
+        "album": [(n, "A", n) for n in range(artists)],
+        "track": [(n, "T", n, 1, 1) for n in range(artists)],
+    }
+
+
 def corner_shop() -> dict:
     """A store small enough to work out by hand, with ties and sales on every date boundary."""
     # track: album, genre, list price

@@ -8,9 +8,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.comparison import duck, rows_of, sql_rows
-from tests.stores import invoice, line
+from tests.comparison import assert_matches_sql, duck, rows_of, sql_rows
+from tests.stores import artist_catalogue, invoice, line
 from tracktill import StoredTable
+from tracktill.functions.dates import add_months
+from tracktill.models import artist_taste
 from tracktill.models.artist_taste import personal_artist_recommendations
 from tracktill.models.churn_risk import churn_prediction, churn_reasons
 from tracktill.models.clusters import customer_clusters
@@ -155,6 +157,52 @@ def test_artist_recommendations(spark, request, store, output):
         assert hits > 1.5 * baseline_hits
 
 
+def test_picks_equal_the_votes_of_every_link(spark, sample, monkeypatch):
+    monkeypatch.setattr(artist_taste, "FIRST_DEPTH", 8)
+    every_vote = f"""
+        WITH held AS (SELECT DISTINCT customer_id, invoice_id, artist_id FROM {SALES}
+                      JOIN {ARTIST_TRACKS} USING (track_id)
+                      WHERE customer_id IS NOT NULL AND {EARLIER}),
+        owned AS (SELECT customer_id, artist_id, COUNT(*) AS invoices FROM held GROUP BY ALL),
+        links AS (SELECT a.artist_id, b.artist_id AS partner, COUNT(*) AS together
+                  FROM held a JOIN held b USING (invoice_id) GROUP BY ALL),
+        votes AS (SELECT customer_id, partner AS artist_id,
+                         SUM(invoices * CEIL(together / (sold + 10) * 1e9)) / 1e9 AS score
+                  FROM owned JOIN links USING (artist_id) JOIN
+                       (SELECT artist_id, COUNT(*) AS sold FROM held GROUP BY ALL) USING (artist_id)
+                  GROUP BY 1, 2)
+        SELECT customer_id, ROW_NUMBER() OVER best AS rnk, artist_id, score
+        FROM votes ANTI JOIN owned USING (customer_id, artist_id)
+        WINDOW best AS (PARTITION BY customer_id ORDER BY score DESC, artist_id) QUALIFY rnk <= 5"""
+    picks = personal_artist_recommendations(spark, sample).where("score > 0")
+    assert assert_matches_sql(picks, sample, every_vote) > 1000
+
+
+def test_a_link_seen_once_outvotes_a_hit(spark, make_store):
+    baskets = [[0, 1], [0], [2], [2], [2]]
+    store = make_store(
+        **artist_catalogue(3),
+        invoice=[invoice(number, number) for number in range(len(baskets))],
+        invoice_line=[line(10 * n + x, n, x) for n, basket in enumerate(baskets) for x in basket],
+    )
+    picks = personal_artist_recommendations(spark, store).where("customer_id = 1")
+    assert sorted(rows_of(picks, "rnk", "artist_id")) == [(1, 1), (2, 2)]
+
+
+def test_the_43rd_month_back_moves_the_forecast(spark, make_store):
+    def july(oldest_units: int) -> float:
+        days = [add_months(date(2020, 7, 1), -back).isoformat() for back in range(1, 44)]
+        store = make_store(
+            **artist_catalogue(2),
+            invoice=[invoice(number, when=day) for number, day in enumerate(days)],
+            invoice_line=[line(n, n, quantity=oldest_units if n == 42 else 100) for n in range(43)],
+        )
+        return min(rows_of(genre_revenue_forecast(spark, store)))[2]
+
+    assert july(100) == pytest.approx(100)
+    assert july(900) < 95
+
+
 def test_genre_forecast(spark, sample, output):
     monthly = f"""SELECT genre_id, invoice_month, {sum_or_zero("revenue")} FROM {GENRE_SALES}
         WHERE invoice_date IS NOT NULL GROUP BY ALL"""

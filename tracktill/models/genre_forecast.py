@@ -15,16 +15,23 @@ from tracktill.sources.store import Source, Store
 
 CUT = date(AS_OF.year, 7, 1)
 
-# Season and trend can be told apart only once every calendar month has been seen twice.
-MONTHS_FOR_SEASONS = 24
+# All history counts, but a month weighs half as much as the one this many months after it.
+HALF_LIFE_MONTHS = 36
+
+
+def _weighted_mean(value: Column) -> Column:
+    weight = F.pow(F.lit(2.0), F.col("step") / HALF_LIFE_MONTHS)
+    return F.sum(weight * value) / F.sum(weight)
 
 
 def _trend(value: Column) -> Column:
-    """The least-squares line of ``value`` over ``step``; level if there is a single month."""
-    return F.struct(
-        F.coalesce(F.regr_intercept(value, "step"), F.avg(value)).alias("level"),
-        F.zeroifnull(F.regr_slope(value, "step")).alias("slope"),
-    )
+    """The weighted least-squares line of ``value`` over ``step``; level for a single month."""
+    step = F.col("step").cast("double")
+    mean_step, mean_value = _weighted_mean(step), _weighted_mean(value)
+    covariance = _weighted_mean(step * value) - mean_step * mean_value
+    variance = _weighted_mean(step * step) - mean_step * mean_step
+    slope = F.zeroifnull(F.try_divide(covariance, variance))
+    return F.struct((mean_value - slope * mean_step).alias("level"), slope.alias("slope"))
 
 
 def _on_trend() -> Column:
@@ -32,12 +39,17 @@ def _on_trend() -> Column:
 
 
 def _seasons(history: DataFrame) -> DataFrame:
-    """How far each calendar month lies from the trend, pooled so that small genres benefit."""
+    """How far each calendar month lies from the trend, pooled so that small genres benefit.
+
+    The fewer years a month was seen in, the more its season is drawn towards 1.
+    """
+    seen = F.try_divide(_weighted_mean(F.col("revenue")), _weighted_mean(_on_trend()))
+    trust = 1 - 1 / (1 + F.count("*") ** 2)
     store_wide = history.groupBy("step", "calendar_month").agg(F.sum("revenue").alias("revenue"))
     return (
         store_wide.withColumn("trend", store_wide.agg(_trend(F.col("revenue"))).scalar())
         .groupBy("calendar_month")
-        .agg(F.try_divide(F.sum("revenue"), F.sum(_on_trend())).alias("season"))
+        .agg((1 + trust * (seen - 1)).alias("season"))
         .where(F.col("season") > 0)
     )
 
@@ -73,7 +85,7 @@ def _without_gaps(monthly: DataFrame, first: int, last: int) -> DataFrame:
 
 def _forecast(monthly: DataFrame, start: date, known_months: int, months: int) -> DataFrame:
     history = _without_gaps(monthly, -known_months, -1)
-    seasons = _seasons(history).where(F.lit(known_months >= MONTHS_FOR_SEASONS))
+    seasons = _seasons(history)
     season = F.coalesce("season", F.lit(1.0))
     trends = (
         history.join(seasons, "calendar_month", "left")
@@ -93,11 +105,11 @@ def _forecast(monthly: DataFrame, start: date, known_months: int, months: int) -
     )
 
 
-def _errors(forecast: DataFrame, monthly: DataFrame, history_months: int) -> DataFrame:
+def _errors(forecast: DataFrame, monthly: DataFrame, baseline_months: int) -> DataFrame:
     means = (
-        monthly.where(F.col("step").between(-history_months, -1))
+        monthly.where(F.col("step").between(-baseline_months, -1))
         .groupBy("genre_id")
-        .agg((F.sum("revenue").cast("double") / history_months).alias("mean"))
+        .agg((F.sum("revenue").cast("double") / baseline_months).alias("mean"))
     )
     actual = F.col("actual_revenue")
     return forecast.join(means, "genre_id", "left").agg(
@@ -112,19 +124,20 @@ def genre_revenue_forecast(
     output: str | None = None,
     cut: date = CUT,
     months: int = 6,
-    history_months: int = 42,
+    baseline_months: int = 42,
 ) -> DataFrame:
     """Forecast and actual line revenue per genre, for ``months`` from the month of ``cut``.
 
-    The forecast is the genre's own straight-line trend times the store's seasonal pattern. Its
-    summed absolute error is reported beside that of the genre's mean over ``history_months``.
+    The forecast is the genre's own straight-line trend times the store's seasonal pattern, both
+    fitted on all history. Its summed absolute error is reported beside that of a baseline, the
+    genre's mean over the last ``baseline_months``.
     """
     start = cut.replace(day=1)
     monthly, seen = materialize_and_measure(
         _monthly_revenue(Store.open(spark, source), start, months),
         months_of_trade=F.greatest(-F.min("step"), F.lit(1)),
     )
-    forecast = _forecast(monthly, start, min(seen["months_of_trade"], history_months), months)
+    forecast = _forecast(monthly, start, seen["months_of_trade"], months)
     return save_with_quality(
-        "genre-forecast", forecast, lambda saved: _errors(saved, monthly, history_months), output
+        "genre-forecast", forecast, lambda saved: _errors(saved, monthly, baseline_months), output
     )

@@ -41,10 +41,9 @@ def lifetime_value_quality(predictions: DataFrame) -> DataFrame:
 
 def _expected_order_value(training: DataFrame, current: DataFrame) -> Column:
     """A customer's mean order, pulled towards the store's as far as predicted best in training."""
-    own = net_spend() / F.col("invoices")
-    ceiling = current.agg(F.expm1(F.avg(F.log1p(own)) + 3 * F.stddev_pop(F.log1p(own)))).scalar()
-    capped = current.select(F.least(own, ceiling).alias("order_value"))
-    typical = capped.agg(F.avg("order_value")).collect()[0][0] or 0.0
+    # A mean of logarithms takes in every customer, and yet one absurd total hardly moves it.
+    own = F.log1p(net_spend() / F.col("invoices"))
+    typical = current.agg(F.expm1(F.avg(own))).collect()[0][0] or 0.0
 
     def blended(orders: int) -> Column:
         return (net_spend() + orders * typical) / (F.col("invoices") + orders)
