@@ -3,13 +3,14 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
 from tracktill.operators.baskets import Baskets
-from tracktill.operators.similarity import similar_sets
+from tracktill.operators.similarity import candidate_pairs, similar_sets
 from tracktill.scratch import small_table
 
 _rng = random.Random(7)
@@ -92,3 +93,15 @@ def test_similar_sets_misses_no_pair(spark, threshold, min_size):
     holdings = small_table(spark, rows * 2, "owner long, item long")
     found = similar_sets(holdings, threshold, min_size)
     assert_same_rows(rows_of(found), expected)
+
+
+def test_buyers_of_nothing_but_hits_bring_few_candidates(spark):
+    rng = random.Random(5)
+    sets = [set(rng.sample(range(40), 10)) for _ in range(2000)]
+    numbered = itertools.combinations(enumerate(sets), 2)
+    similar = {(one, other) for (one, a), (other, b) in numbered if len(a & b) >= 7}
+    rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    found = candidate_pairs(small_table(spark, rows, "owner long, item long"), Fraction(1, 2), 10)
+    candidates = set(rows_of(found, "owner1", "owner2"))
+    assert similar <= candidates
+    assert len(candidates) <= 3 * len(similar)

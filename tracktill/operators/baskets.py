@@ -81,6 +81,10 @@ class Baskets:
             held = held.unionByName(self.wide.select("item"))
         return held.groupBy("item").agg(F.count("*").alias("baskets"))
 
+    def pairs(self) -> DataFrame:
+        """``basket`` and each ``item1`` < ``item2`` in it."""
+        return self._pairs(skip=())
+
     def pair_counts(self, min_baskets: int = 1) -> DataFrame:
         """``item1`` < ``item2`` and the number of baskets that hold them ``together``.
 

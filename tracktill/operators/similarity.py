@@ -2,66 +2,126 @@
 
 It rests on prefix filtering (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search",
 2007). With every set ordered from its rarest item to its commonest, two similar sets must share one
-of their early items. Items that nearly everyone holds come last, and so bring no two sets together.
+of their early items. Likewise, the first two items that they share lie within a prefix one longer,
+and so on. So sets meet in buckets keyed by a *path* of shared items, and a bucket's path is
+extended for as long as that adds no pairs. Owners of nothing but common items thus meet only once
+they have nearly enough of them in common. No bucket is capped, and no similar pair is lost.
 """
 
+import itertools
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracktill.operators.baskets import Baskets
-from tracktill.operators.joins import join_summary
+from tracktill.operators.joins import join_summary, union_all
 from tracktill.operators.ranking import with_row_number
-from tracktill.scratch import materialize
+from tracktill.scratch import Workspace, materialize, materialize_and_measure
 
 
-def similar_sets(holdings: DataFrame, min_similarity: float, min_size: int = 1) -> DataFrame:
-    """All ``owner1`` < ``owner2`` that are similar enough, with ``shared`` and ``similarity``.
-
-    ``holdings`` has the columns ``owner`` and ``item``; it may repeat rows but has no nulls.
-    """
-    if not 0 < min_similarity <= 1:
-        raise ValueError("min_similarity must be above 0 and at most 1")
-    top, bottom = Fraction(min_similarity).limit_denominator(1_000_000).as_integer_ratio()
-
-    def late_items(size: Column) -> Column:
-        """One fewer than a set of this size must share with any similar set."""
-        with_any = F.call_function("div", size * top - 1, F.lit(bottom))
-        with_smallest = F.call_function("div", (size + min_size) * top - 1, F.lit(top + bottom))
-        return F.greatest(with_any, with_smallest)
+def _needed_overlap(size1: Column, size2: Column, least: Fraction) -> Column:
+    """How many items two sets of these sizes must share for a similarity of ``least``."""
+    top, bottom = least.as_integer_ratio()
+    return F.call_function("div", (size1 + size2) * top - 1, F.lit(top + bottom)) + 1
 
-    def similar_with(shared: Column) -> Column:
-        return shared * bottom >= (F.col("size1") + F.col("size2") - shared) * top
 
-    held = materialize(holdings.select("owner", "item").distinct())
-    sizes = held.groupBy("owner").agg(F.count("*").alias("size"))
-    sizes = materialize(sizes.where(F.col("size") >= min_size))
+def _rarest_first(held: DataFrame, sizes: DataFrame, least: Fraction, min_size: int) -> DataFrame:
+    """Each owner's items that someone else holds too, with ``rnk`` and the overlap ``needed``."""
     holders = held.groupBy("item").agg(F.count("*").alias("holders"))
-    ordered = with_row_number(
+    ranked = with_row_number(
         join_summary(held.join(sizes, "owner"), holders, "item"), ["holders", "item"], ["owner"]
     )
-    early = ordered.where(F.col("rnk") <= F.col("size") - late_items(F.col("size")))
-    early = early.where(F.col("holders") > 1).select("item", "owner").toDF("basket", "item")
+    size, (top, bottom) = F.col("size"), least.as_integer_ratio()
+    smallest_partner = F.call_function("div", size * top - 1, F.lit(bottom)) + 1
+    needed = _needed_overlap(size, F.greatest(smallest_partner, F.lit(min_size)), least)
+    return ranked.where(F.col("holders") > 1).drop("holders").withColumn("needed", needed)
+
 
-    most_shared = F.least(
-        F.col("together") + late_items(F.greatest("size1", "size2")), "size1", "size2"
+def _extended(members: DataFrame, ranked: DataFrame, depth: int) -> DataFrame:
+    """Lengthen each path to ``depth`` by every later item after which enough others remain."""
+    last = F.col("size") - F.col("needed") + depth
+    return (
+        members.withColumn("rnk", F.explode(F.sequence(F.col("rnk") + 1, last)))
+        .join(ranked.select("owner", "rnk", "item"), ["owner", "rnk"])
+        .withColumns({"parent": F.col("path"), "path": F.xxhash64("path", "item")})
+        .withColumn("depth", F.lit(depth))
+        .select(*members.columns, "parent")
     )
-    candidates = (
-        Baskets.of(materialize(early))
-        .pair_counts()
-        .toDF("owner1", "owner2", "together")
-        .join(sizes.toDF("owner1", "size1"), "owner1")
-        .join(sizes.toDF("owner2", "size2"), "owner2")
-        .where(similar_with(most_shared))
+
+
+def _worth_splitting(members: DataFrame, longer: DataFrame, depth: int) -> DataFrame:
+    """Per ``path`` with several members: whether to ``split`` it, and the ``pairs`` left if so."""
+    pairs = F.col("count").cast("double") * (F.col("count") - 1) / 2
+    after = longer.groupBy("parent", "path").count().groupBy("parent").agg(F.sum(pairs))
+    no_worse = F.zeroifnull("pairs") <= pairs
+    return (
+        members.groupBy("path")
+        .agg(F.count("*").alias("count"), F.min("needed").alias("needed"))
+        .where(F.col("count") > 1)
+        .join(after.toDF("path", "pairs"), "path", "left")
+        .select("path", "pairs", (no_worse & (F.col("needed") >= depth)).alias("split"))
     )
+
+
+def _buckets(ranked: DataFrame, owners: int, work: Workspace) -> DataFrame:
+    """Members of the final buckets. Splitting ends once it leaves about one pair per owner."""
+    early = ranked.where(F.col("rnk") <= F.col("size") - F.col("needed") + 1)
+    members = early.withColumns({"path": F.xxhash64("item"), "depth": F.lit(1)}).drop("item")
+    final = []
+    for depth in itertools.count(2):
+        longer = work.keep(_extended(members, ranked, depth))
+        verdicts, seen = work.keep_and_measure(
+            _worth_splitting(members, longer, depth),
+            pairs=F.zeroifnull(F.sum(F.when(F.col("split"), F.col("pairs")))),
+        )
+        final.append(members.join(verdicts.where(~F.col("split")), "path", "left_semi"))
+        split = verdicts.where(F.col("split") & (F.col("pairs") > 0)).select("path").toDF("parent")
+        members = longer.join(split, "parent", "left_semi").drop("parent")
+        if seen["pairs"] <= owners:
+            return union_all([*final, members])
+
+
+def candidate_pairs(held: DataFrame, least: Fraction, min_size: int) -> DataFrame:
+    """``owner1`` < ``owner2`` and their sizes, for every pair that the filters cannot rule out."""
+    sizes = held.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    sizes, seen = materialize_and_measure(sizes, owners=F.count("*"))
+    with Workspace(held.sparkSession) as work:
+        ranked = work.keep(_rarest_first(held, sizes, least, min_size))
+        buckets = _buckets(ranked, seen["owners"], work)
+        # If the path is the first items that two sets share, they share at most these many in all.
+        reach = F.col("depth") + F.col("size") - F.col("rnk")
+        member = F.struct("owner", "size", reach.alias("reach"))
+        holdings = materialize(buckets.select(F.col("path").alias("basket"), member.alias("item")))
+    needed = _needed_overlap(F.col("item1.size"), F.col("item2.size"), least)
+    return (
+        Baskets.of(holdings)
+        .pairs()
+        .where(F.least("item1.reach", "item2.reach") >= needed)
+        .where(F.col("item1.owner") < F.col("item2.owner"))
+        .select("item1.owner", "item2.owner", "item1.size", "item2.size")
+        .toDF("owner1", "owner2", "size1", "size2")
+        .distinct()
+    )
+
+
+def similar_sets(holdings: DataFrame, min_similarity: float, min_size: int = 1) -> DataFrame:
+    """All ``owner1`` < ``owner2`` that are similar enough, with ``shared`` and ``similarity``.
+
+    ``holdings`` has the columns ``owner`` and ``item``; it may repeat rows but has no nulls.
+    """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
+    least = Fraction(min_similarity).limit_denominator(1_000_000)
+    held = materialize(holdings.select("owner", "item").distinct())
     shared = F.col("shared")
     return (
-        candidates.join(held.toDF("owner1", "item"), "owner1")
+        candidate_pairs(held, least, min_size)
+        .join(held.toDF("owner1", "item"), "owner1")
         .join(held.toDF("owner2", "item"), ["owner2", "item"])
         .groupBy("owner1", "owner2", "size1", "size2")
         .agg(F.count("*").alias("shared"))
-        .where(similar_with(shared))
+        .where(shared >= _needed_overlap(F.col("size1"), F.col("size2"), least))
         .select(
             "owner1",
             "owner2",
