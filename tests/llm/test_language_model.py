@@ -27,8 +27,10 @@ FLAT = np.concatenate(SEQUENCES), offsets_of([len(each) for each in SEQUENCES])
 END = " end "
 
 
-@pytest.fixture
-def small_model(monkeypatch):
+@pytest.fixture(params=[100, 2], ids=["whole", "in pieces"])
+def small_model(request, monkeypatch):
+    monkeypatch.setattr(hmm, "LONGEST_UNCUT", request.param)
+    monkeypatch.setattr(hmm, "PIECE_SYMBOLS", 2)
     monkeypatch.setattr(hmm, "SYMBOLS_AT_ONCE", 8)
     return hmm.reestimated(9 * np.random.default_rng(1).random((8, 3)), np.full(4, 0.1))
 

@@ -1,4 +1,9 @@
-"""The forward and backward recursions of a hidden Markov model, for many sequences at once."""
+"""The forward and backward recursions of a hidden Markov model, for many sequences at once.
+
+Sequences advance in lockstep, so that each step is a few array operations. A very long one is cut
+into pieces that advance side by side. What each piece needs to know of the others is worked out
+first from their transfer matrices, which keeps the results exactly those of the uncut sequence.
+"""
 
 import dataclasses
 import itertools
@@ -9,21 +14,36 @@ import numpy as np
 
 from tracktill.llm.arrays import offsets_of, owners, portions
 
-# Training holds four bytes per state for each of these, or for each symbol of one longer sequence.
+# Training holds four bytes per state for each of these.
 SYMBOLS_AT_ONCE = 1 << 20
 
+# A transfer matrix costs a recursion per state, which pays only where there are many pieces.
+LONGEST_UNCUT = 1 << 15
+PIECE_SYMBOLS = 1 << 10
+
 
 class Lockstep(NamedTuple):
-    """Sequences, longest first, laid out step by step: all first symbols, all second ones, ..."""
+    """Pieces, longest first, laid out step by step: all first symbols, all second ones, ..."""
 
-    sequences: np.ndarray
+    pieces: np.ndarray
     symbols: np.ndarray
     lanes: np.ndarray
     steps: list[slice]
+    lasts: np.ndarray
+
+
+class Pieces(NamedTuple):
+    """Per piece: its ``sequence``, the state probabilities on ``entering`` it, and how well each
+    state just ``beyond`` it explains the rest of the sequence."""
+
+    offsets: np.ndarray
+    sequence: np.ndarray
+    entering: np.ndarray
+    beyond: np.ndarray
 
 
 def _in_lockstep(symbols: np.ndarray, offsets: np.ndarray) -> Iterator[Lockstep]:
-    """Groups of non-empty sequences of similar length."""
+    """Groups of non-empty pieces of similar length."""
     lengths = np.diff(offsets)
     longest_first = np.argsort(-lengths, kind="stable")
     for portion in portions(lengths[longest_first], SYMBOLS_AT_ONCE):
@@ -33,7 +53,12 @@ def _in_lockstep(symbols: np.ndarray, offsets: np.ndarray) -> Iterator[Lockstep]
         step = owners(bounds)
         lanes = np.arange(len(step)) - bounds[step]
         steps = list(itertools.starmap(slice, itertools.pairwise(bounds.tolist())))
-        yield Lockstep(chosen, symbols[offsets[chosen][lanes] + step], lanes, steps)
+        lasts = bounds[lengths[chosen] - 1] + np.arange(len(chosen))
+        yield Lockstep(chosen, symbols[offsets[chosen][lanes] + step], lanes, steps, lasts)
+
+
+def _normalised(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=-1, keepdims=True)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -44,10 +69,39 @@ class Hmm:
     transition: np.ndarray
     emission: np.ndarray
 
-    def _forward(self, group: Lockstep) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    def _transfers(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Per piece, up to a factor: its probability from each first state to each next one."""
+        found = np.empty((len(offsets) - 1, *self.transition.shape))
+        for group in _in_lockstep(symbols, offsets):
+            products = np.tile(np.eye(len(self.start)), (len(group.pieces), 1, 1))
+            for step in group.steps:
+                going = products[: step.stop - step.start]
+                going[:] = going * self.emission[group.symbols[step], None] @ self.transition
+                going /= going.sum(axis=(1, 2), keepdims=True)
+            found[group.pieces] = products
+        return found
+
+    def _pieces(self, symbols: np.ndarray, offsets: np.ndarray) -> Pieces:
+        long = np.flatnonzero(np.diff(offsets) > LONGEST_UNCUT)
+        cuts = [np.arange(offsets[each], offsets[each + 1], PIECE_SYMBOLS) for each in long]
+        bounds = np.unique(np.concatenate([offsets, *cuts]))
+        firsts = np.searchsorted(bounds, offsets)
+        entering = np.tile(self.start, (len(bounds) - 1, 1))
+        beyond = np.ones_like(entering)
+        for first, stop in zip(firsts[long], firsts[long + 1]):
+            transfers = self._transfers(symbols, bounds[first : stop + 1])
+            for piece in range(first + 1, stop):
+                entering[piece] = _normalised(entering[piece - 1] @ transfers[piece - 1 - first])
+            for piece in reversed(range(first + 1, stop)):
+                beyond[piece - 1] = _normalised(transfers[piece - first] @ beyond[piece])
+        return Pieces(bounds, owners(firsts), entering, beyond)
+
+    def _forward(
+        self, group: Lockstep, pieces: Pieces
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Per step: the state beliefs, scaled to sum to one, and the scale taken out of them."""
         ones = np.ones((len(self.start), 1), self.start.dtype)
-        expected = self.start[None]
+        expected = pieces.entering[group.pieces]
         for step in group.steps:
             beliefs = self.emission.take(group.symbols[step], axis=0)
             beliefs *= expected[: len(beliefs)]
@@ -58,20 +112,28 @@ class Hmm:
 
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The exact probability of each whole sequence, summed over all paths of states."""
-        totals = np.zeros(len(offsets) - 1)
-        for group in _in_lockstep(symbols, offsets):
+        pieces = self._pieces(symbols, offsets)
+        totals = np.zeros(len(pieces.sequence))
+        for group in _in_lockstep(symbols, pieces.offsets):
             scales = np.empty((len(group.symbols), 1))
-            for step, _, scale in self._forward(group):
+            for step, _, scale in self._forward(group, pieces):
                 scales[step] = scale
-            totals[group.sequences] = np.bincount(group.lanes, np.log10(scales.ravel()))
-        return totals
+            totals[group.pieces] = np.bincount(group.lanes, np.log10(scales.ravel()))
+        return np.bincount(pieces.sequence, totals)
 
-    def _posteriors(self, group: Lockstep) -> tuple[np.ndarray, np.ndarray]:
+    def _posteriors(self, group: Lockstep, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
         """State probabilities given the whole sequence, and the expected number of each move."""
         beliefs = np.empty((len(group.symbols), len(self.start)), self.start.dtype)
-        for step, now, _ in self._forward(group):
+        for step, now, _ in self._forward(group, pieces):
             beliefs[step] = now
-        moves, backwards = np.zeros(self.transition.shape), self.transition.T.copy()
+
+        backwards, beyond = self.transition.T.copy(), pieces.beyond[group.pieces]
+        last, leaving = beliefs[group.lasts], beyond @ backwards
+        last /= (last * leaving).sum(axis=1, keepdims=True)
+        beliefs[group.lasts] = last * leaving
+        is_cut = (np.diff(pieces.sequence, append=-1) == 0)[group.pieces]
+        moves = (last[is_cut].T @ beyond[is_cut]).astype(np.float64)
+
         for later, earlier in itertools.pairwise(reversed(group.steps)):
             before = beliefs[earlier.start : earlier.start + later.stop - later.start]
             surprise = beliefs[later] / before.dot(self.transition)
@@ -82,11 +144,12 @@ class Hmm:
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The Baum-Welch counts of starts, moves and emissions, stacked as :meth:`stacked` does."""
         single = Hmm(*(part.astype(np.float32) for part in dataclasses.astuple(self)))
-        counts = np.zeros_like(self.stacked())
+        pieces, counts = single._pieces(symbols, offsets), np.zeros_like(self.stacked())
         starts, moves, emissions = unstacked(counts)
-        for group in _in_lockstep(symbols, offsets):
-            posteriors, moved = single._posteriors(group)
-            starts += posteriors[group.steps[0]].sum(axis=0)
+        is_first = np.diff(pieces.sequence, prepend=-1) > 0
+        for group in _in_lockstep(symbols, pieces.offsets):
+            posteriors, moved = single._posteriors(group, pieces)
+            starts += posteriors[group.steps[0]][is_first[group.pieces]].sum(axis=0)
             moves += moved
             # In slices that fit the processor's cache.
             for first in range(0, len(posteriors), 1 << 16):
@@ -108,9 +171,5 @@ def unstacked(stacked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def reestimated(counts: np.ndarray, emission_prior: np.ndarray) -> Hmm:
     """The model that the counts favour, after adding one to every start and move and a prior."""
     starts, moves, emissions = unstacked(counts)
-    starts, moves, emissions = starts + 1, moves + 1, emissions + emission_prior[:, None]
-    return Hmm(
-        starts / starts.sum(),
-        moves / moves.sum(axis=1, keepdims=True),
-        emissions / emissions.sum(axis=0),
-    )
+    emissions = emissions + emission_prior[:, None]
+    return Hmm(_normalised(starts + 1), _normalised(moves + 1), emissions / emissions.sum(axis=0))
