@@ -1,15 +1,15 @@
 """The store's full set of standing reports, run and saved in one go."""
 
+import functools
 import inspect
 import itertools
 import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracktill.defaults import AS_OF, HOME_COUNTRY
-from tracktill.jobs.release_years import YEAR
+from tracktill.jobs.release_years import add_column
 from tracktill.plans import (
     affinity,
     churn,
@@ -28,12 +28,6 @@ from tracktill.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
-
-def _albums_with_empty_year(spark: SparkSession, store: Store) -> DataFrame:
-    """What the ``add_column`` job leaves. The run saves a new table, so it has none to alter."""
-    return store.whole("album").withColumn(YEAR, F.lit(None).cast("int"))
-
-
 REPORTS = {
     "duplicate_keys": quality.duplicate_keys,
     "rows_with_nulls": quality.rows_with_nulls,
@@ -61,7 +55,7 @@ REPORTS = {
     "regional_churn": churn.regional_churn,
     "risk_profiles": segments.risk_profiles,
     "customer_value_segments": segments.customer_value_segments,
-    "add_column": _albums_with_empty_year,
+    "add_column": functools.partial(add_column, database=None),
     "country_customer_spend": geography.country_customer_spend,
 }
 

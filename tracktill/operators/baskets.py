@@ -44,15 +44,14 @@ class Baskets:
 
     @classmethod
     def of(
-        cls, holdings: DataFrame, lines: DataFrame | None = None, block_size: int = BLOCK_SIZE
+        cls, holdings: DataFrame, sizes: DataFrame | None = None, block_size: int = BLOCK_SIZE
     ) -> Baskets:
         """Measure the baskets of ``holdings``, which may repeat rows but has no nulls.
 
-        If the holdings come from joining ``lines`` to a catalogue, pass those too (with a
-        ``basket`` column). They are cheaper to measure, and ``count`` then includes the baskets
-        that hold no item.
+        If the holdings come from joining lines to a catalogue, pass the ``count`` of lines per
+        ``basket`` as ``sizes``. They are cheaper to measure, and include the baskets without items.
         """
-        sizes = (holdings if lines is None else lines).groupBy("basket").count()
+        sizes = holdings.groupBy("basket").count() if sizes is None else sizes
         too_long = F.col("count") > block_size
         count, n_long = sizes.agg(F.count("*"), F.count_if(too_long)).collect()[0]
         if not n_long:

@@ -128,8 +128,14 @@ def purchases(store: Store, *invoice_columns: str) -> DataFrame:
     return named.join(basket_sizes(store), "invoice_id", "left")
 
 
+@shared_stage
+def _rows_per_basket(store: Store) -> DataFrame:
+    return _lines_on_invoices(store).groupBy(F.col("invoice_id").alias("basket")).count()
+
+
 def invoice_baskets(store: Store, tracks: DataFrame, item: str) -> Baskets:
     """One basket per invoice id on the lines, holding the ``item`` column of its ``tracks``."""
     lines = _lines_on_invoices(store).select(F.col("invoice_id").alias("basket"), "track_id")
     items = tracks.select("track_id", F.col(item).alias("item")).dropna()
-    return Baskets.of(lines.join(items, "track_id").select("basket", "item"), lines)
+    holdings = lines.join(items, "track_id").select("basket", "item")
+    return Baskets.of(holdings, _rows_per_basket(store))
