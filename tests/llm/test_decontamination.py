@@ -19,7 +19,11 @@ QUESTION = WALK.format("Tom", 3, "miles", "Ann", "Tom", 3, "miles", "Ann", "Tom"
 RENAMED = WALK.format("Éva", "1,200.5", "km", "Raj", "Éva", "1,200.5", "km", "Raj", "Éva")
 SHORT = "what is the capital of cheese"
 ITEMS = [
-    (1, QUESTION), (1, QUESTION), (2, SHORT), (3, "too short"), (4, None), (5, "1 2 3 4 5 6 7 8 9")
+    *[(item_id, QUESTION) for item_id in (1, 1, 6)],
+    (2, SHORT),
+    (3, "too short"),
+    (4, None),
+    (5, "1 2 3 4 5 6 7 8 9"),
 ]
 
 PLANTED = {

@@ -216,10 +216,10 @@ def find_contamination(
     UTF-8 bytes of the document from ``start_byte`` to ``stop_byte`` that match best (the first, if
     several tie). Case, white space and punctuation play no part. Null and empty texts match
     nothing, repeated rows count once, matches of rows without an id are reported under null, and
-    other columns are ignored.
+    other columns are ignored. Items with the same text are reported under their lowest id.
     """
     texts = ids_and_texts(docs, id_col, text_col)
-    items = ids_and_texts(benchmark, "item_id", "text")
+    items = ids_and_texts(benchmark, "item_id", "text").groupBy("text").agg(F.min("id").alias("id"))
     with Workspace(docs.sparkSession) as work:
         item_windows, seen = work.keep_and_measure(
             _item_windows(items, matching),

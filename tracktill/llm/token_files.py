@@ -7,6 +7,7 @@ The folder must be one that ``pyarrow.fs`` can open on the executors: a mounted
 GCS.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import quote
@@ -36,6 +37,7 @@ FILE_COLUMNS = "file string, first_doc_id long, last_doc_id long, n_tokens long,
 
 
 def _codes_folder(address: str) -> tuple[FileSystem, str]:
+    address = re.sub("^s3a:", "s3:", address)
     return FileSystem.from_uri(quote(f"{address}/codes", safe="/:@"))
 
 
