@@ -104,7 +104,7 @@ def test_a_bucketed_load_joins_invoices_and_lines_in_place(spark, sample, output
         result = report(spark, Store.from_catalog(spark, "laid_out"))
         assert "hashpartitioning(invoice_id" not in plan_of(result)
         assert_matches_sql(result, sample, sql_for(report))
-    assert StoredTable(spark, f"{output}/invoice").read(1).count() > 0
+    assert StoredTable(spark, f"{output}/edition=1/invoice").read().count() > 0
 
 
 def test_a_huge_invoice_is_not_put_into_a_bucket(spark, make_store, output):
