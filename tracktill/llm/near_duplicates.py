@@ -238,7 +238,7 @@ def near_duplicate_groups(
         groups = relabelled(copies, "group", components)
         component = F.when(F.isnotnull("id"), F.coalesce("group", "id"))
         return materialize(
-            profiles.join(groups, "digest", "left").select(
+            join_summary(profiles, groups, "digest", "left").select(
                 F.col("id").alias(id_col),
                 F.col("size").alias("n_shingles"),
                 component.alias("component_id"),
