@@ -3,9 +3,9 @@
 1. Documents with the same set of shingles are represented by the one with the lowest id.
 2. Representatives that agree in a band of their signatures share a bucket. Each is compared with
    the bucket's *pivot*, which joins a group of near copies in linear work.
-3. A bucket whose other members now lie in one component is settled. In the rest, members with too
-   many shingles of their own are ruled out, and the others meet in tiles of bounded size, where
-   parity sketches rule out most pairs of different components. Neither test can lose a link.
+3. A bucket whose other members now lie in one component is settled. In the rest, members that
+   share too few shingles with other components are ruled out. The others meet in tiles of bounded
+   size, where parity sketches rule out most pairs. Neither test can lose a link.
 
 Every link is confirmed on the two full sets of words. No bucket is capped or held by one task.
 """
@@ -131,29 +131,24 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     )
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of those buckets that hold more than one ``component``."""
-    mixed = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    return join_summary(members, mixed.where("mixed"), "bucket", "left_semi")
+def _shared_across_components(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` also occurs in another ``component``."""
+    mixed = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("mixed"))
+    return join_summary(rows, mixed.where("mixed"), key, "left_semi")
 
 
 def _sketches_if_linkable(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Sketch the texts that share enough of their shingles with any of the others to be linked."""
-    shingles = text_function(similarity.shingles, "array<long>")("text")
-    too_unusual = (
-        texts.select("id", shingles.alias("shingles"))
-        .select(
-            "id", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle")
-        )
-        .groupBy("shingle")
-        .agg(F.min("id").alias("id"), F.min("size").alias("size"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
+    """Sketch the texts that share enough of their shingles with other components to join one."""
+    hashes = text_function(similarity.shingles, "array<long>")("text")
+    shingles = texts.select("id", "component", "size", F.explode_outer(hashes).alias("shingle"))
+    linkable = (
+        _shared_across_components(shingles, "shingle")
         .groupBy("id", "size")
         .count()
-        .where(100 * F.col("count") > (100 - similarity.min_percent) * F.col("size").cast("long"))
+        .where(100 * F.col("count") >= similarity.min_percent * F.col("size"))
     )
     sketch = text_function(similarity.sketches, "binary")("text")
-    return texts.join(too_unusual, "id", "left_anti").select("id", sketch.alias("sketch"))
+    return texts.join(linkable, "id", "left_semi").select("id", sketch.alias("sketch"))
 
 
 def _tiles(members: DataFrame, block_members: int) -> DataFrame:
@@ -189,9 +184,9 @@ def _remaining_candidates(
     members: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace
 ) -> DataFrame:
     """Pairs of different components that share a bucket and may still be similar enough."""
-    members = work.keep(_unsettled(members))
-    sketches = _sketches_if_linkable(texts.join(members, "id", "left_semi"), similarity)
-    members = work.keep(members.join(sketches, "id"))
+    members = work.keep(_shared_across_components(members, "bucket"))
+    texts = texts.join(members.drop("bucket").distinct(), "id")
+    members = work.keep(members.join(_sketches_if_linkable(texts, similarity), "id"))
     tiles = _tiles(members, similarity.block_members).groupBy("bucket", "low", "high")
     return tiles.applyInArrow(lambda tile: similarity.tile_candidates(tile), LINKS)
 
