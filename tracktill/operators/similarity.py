@@ -3,7 +3,7 @@
 It rests on prefix filtering (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search",
 2007). With every set ordered from its rarest item to its commonest, two similar sets must share one
 of their early items. Likewise, the first two items that they share lie within a prefix one longer,
-and so on. So sets meet in buckets keyed by a *path* of shared items, and a bucket's path is
+and so on. So sets meet in buckets keyed by a *path* of shared items, and a crowded bucket's path is
 extended for as long as that adds no pairs. Owners of nothing but common items thus meet only once
 they have nearly enough of them in common. No bucket is capped, and no similar pair is lost.
 """
@@ -19,6 +19,11 @@ from tracktill.operators.joins import join_summary, union_all
 from tracktill.operators.ranking import with_row_number
 from tracktill.scratch import Workspace, materialize, materialize_and_measure
 
+# Longer paths are tried only where they take at most so many rows per pair at stake. The first step
+# asks much more, so that only crowded buckets ever begin to split.
+FIRST_ROWS_PER_PAIR = 0.25
+ROWS_PER_PAIR = 6
+
 
 def _needed_overlap(size1: Column, size2: Column, least: Fraction) -> Column:
     """How many items two sets of these sizes must share for a similarity of ``least``."""
@@ -38,11 +43,15 @@ def _rarest_first(held: DataFrame, sizes: DataFrame, least: Fraction, min_size:
     return ranked.where(F.col("holders") > 1).drop("holders").withColumn("needed", needed)
 
 
+def _last_rank(depth: int) -> Column:
+    """The latest place for the item that is number ``depth`` of those shared with a similar set."""
+    return F.col("size") - F.col("needed") + depth
+
+
 def _extended(members: DataFrame, ranked: DataFrame, depth: int) -> DataFrame:
     """Lengthen each path to ``depth`` by every later item after which enough others remain."""
-    last = F.col("size") - F.col("needed") + depth
     return (
-        members.withColumn("rnk", F.explode(F.sequence(F.col("rnk") + 1, last)))
+        members.withColumn("rnk", F.explode(F.sequence(F.col("rnk") + 1, _last_rank(depth))))
         .join(ranked.select("owner", "rnk", "item"), ["owner", "rnk"])
         .withColumns({"parent": F.col("path"), "path": F.xxhash64("path", "item")})
         .withColumn("depth", F.lit(depth))
@@ -50,36 +59,45 @@ def _extended(members: DataFrame, ranked: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _worth_splitting(members: DataFrame, longer: DataFrame, depth: int) -> DataFrame:
-    """Per ``path`` with several members: whether to ``split`` it, and the ``pairs`` left if so."""
-    pairs = F.col("count").cast("double") * (F.col("count") - 1) / 2
-    after = longer.groupBy("parent", "path").count().groupBy("parent").agg(F.sum(pairs))
-    no_worse = F.zeroifnull("pairs") <= pairs
-    return (
-        members.groupBy("path")
-        .agg(F.count("*").alias("count"), F.min("needed").alias("needed"))
-        .where(F.col("count") > 1)
-        .join(after.toDF("path", "pairs"), "path", "left")
-        .select("path", "pairs", (no_worse & (F.col("needed") >= depth)).alias("split"))
-    )
+def _pairs_among(count: Column) -> Column:
+    return count.cast("double") * (count - 1) / 2
+
+
+def _worth_trying(members: DataFrame, depth: int) -> DataFrame:
+    """The paths that can grow to ``depth`` safely and at a fair cost, with their ``pairs``."""
+    pairs = _pairs_among(F.count("*"))
+    allowed = pairs * (FIRST_ROWS_PER_PAIR if depth == 2 else ROWS_PER_PAIR)
+    promising = (F.sum(_last_rank(depth) - F.col("rnk")) <= allowed) & (F.min("needed") >= depth)
+    paths = members.groupBy("path").agg(pairs.alias("pairs"), promising.alias("promising"))
+    return paths.where("promising").drop("promising")
+
+
+def _worth_splitting(tried: DataFrame, longer: DataFrame) -> DataFrame:
+    """The paths whose longer ones hold no more pairs, with the ``pairs_left``."""
+    after = longer.groupBy("parent", "path").count().groupBy("parent")
+    after = after.agg(F.sum(_pairs_among(F.col("count")))).toDF("path", "pairs_left")
+    return tried.join(after, "path").where(F.col("pairs_left") <= F.col("pairs"))
 
 
 def _buckets(ranked: DataFrame, owners: int, work: Workspace) -> DataFrame:
     """Members of the final buckets. Splitting ends once it leaves about one pair per owner."""
-    early = ranked.where(F.col("rnk") <= F.col("size") - F.col("needed") + 1)
+    early = ranked.where(F.col("rnk") <= _last_rank(1))
     members = early.withColumns({"path": F.xxhash64("item"), "depth": F.lit(1)}).drop("item")
     final = []
     for depth in itertools.count(2):
-        longer = work.keep(_extended(members, ranked, depth))
-        verdicts, seen = work.keep_and_measure(
-            _worth_splitting(members, longer, depth),
-            pairs=F.zeroifnull(F.sum(F.when(F.col("split"), F.col("pairs")))),
+        tried, count = work.keep_and_count(_worth_trying(members, depth))
+        if not count:
+            break
+        longer = work.keep(_extended(members.join(tried, "path", "left_semi"), ranked, depth))
+        split, seen = work.keep_and_measure(
+            _worth_splitting(tried, longer), pairs=F.zeroifnull(F.sum("pairs_left"))
         )
-        final.append(members.join(verdicts.where(~F.col("split")), "path", "left_semi"))
-        split = verdicts.where(F.col("split") & (F.col("pairs") > 0)).select("path").toDF("parent")
-        members = longer.join(split, "parent", "left_semi").drop("parent")
+        final.append(members.join(split, "path", "left_anti"))
+        parents = split.where(F.col("pairs_left") > 0).select(F.col("path").alias("parent"))
+        members = longer.join(parents, "parent", "left_semi").drop("parent")
         if seen["pairs"] <= owners:
-            return union_all([*final, members])
+            break
+    return union_all([*final, members])
 
 
 def candidate_pairs(held: DataFrame, least: Fraction, min_size: int) -> DataFrame:
