@@ -8,10 +8,10 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import prose, with_clashing_columns
+from tests.llm.corpora import prose, very_long_text, with_clashing_columns
 from tracktill.llm.pieces import read_tokenizer
 from tracktill.llm.queries import read_table
-from tracktill.scratch import materialize
+from tracktill.scratch import materialize, small_table
 
 CLEAN, DEBRIS = range(150), range(150, 200)
 WORDLESS, COPIES, LEAKING = (200, 201, 202), (203, 204), (205,)
@@ -59,6 +59,17 @@ def test_every_stage_drops_its_own_cases(spark, planted):
     assert [(row.doc_id, row.ids, row.lossless) for row in encoded] == expected
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_takes_rows_without_an_id_and_very_long_texts(spark, planted, name):
+    docs = read_table(spark, planted, "documents")
+    odd = [(None, prose(random.Random(2), 200), "en"), (900, very_long_text(), None)]
+    docs = docs.unionByName(small_table(spark, odd, docs.schema))
+    kept = {
+        row.doc_id for row in dict(corpus_pipeline.STAGES)[name](spark, docs, planted).collect()
+    }
+    assert {*CLEAN, None, 900} <= kept
+
+
 def test_a_run_chains_the_stages(spark, planted):
     encoded = corpus_pipeline.run(spark, planted).collect()
     assert sorted(row.doc_id for row in encoded) == list(CLEAN)
