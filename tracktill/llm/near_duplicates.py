@@ -28,6 +28,7 @@ from tracktill.operators.joins import broadcast_if_few, join_summary
 from tracktill.scratch import Workspace, materialize
 
 LINKS = "left long, right long"
+TILE = ("bucket", "low", "high")
 
 
 @dataclasses.dataclass(frozen=True)
@@ -176,7 +177,7 @@ def _tiles(members: DataFrame, block_members: int) -> DataFrame:
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("bucket", "low", "high", "block", "id", "component", "size", "sketch")
+        .select(*TILE, "block", "id", "component", "size", "sketch")
     )
 
 
@@ -187,7 +188,9 @@ def _remaining_candidates(
     members = work.keep(_shared_across_components(members, "bucket"))
     texts = texts.join(members.drop("bucket").distinct(), "id")
     members = work.keep(members.join(_sketches_if_linkable(texts, similarity), "id"))
-    tiles = _tiles(members, similarity.block_members).groupBy("bucket", "low", "high")
+    # Left to itself, Spark would keep the join's layout and give one task all tiles of a bucket.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = _tiles(members, similarity.block_members).repartition(tasks, *TILE).groupBy(*TILE)
     return tiles.applyInArrow(lambda tile: similarity.tile_candidates(tile), LINKS)
 
 
