@@ -41,6 +41,8 @@ def test_snapshots_copies_and_branches(spark):
     expected = [(n, len(turns), copies) for n, (turns, copies) in by_every_pair(rows).items()]
     assert 20 < len(expected) < 100
     assert_same_rows(rows_of(maximal_conversations(log(spark, rows))), expected)
+    in_short_parts = format_chats(log(spark, rows), turns_per_row=3).where("part = 0")
+    assert_same_rows(rows_of(in_short_parts, "conv_id", "n_turns", "n_copies"), expected)
 
 
 def test_rendering_with_nulls_ties_and_markers_in_the_text(spark):

@@ -12,14 +12,18 @@ role and the text's SHA-256. A null text is empty, and a null role is ``unknown`
 """
 
 import dataclasses
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracktill.operators.ranking import with_row_number, with_running_sums
-from tracktill.scratch import materialize
+from tracktill.operators.joins import broadcast_if_few
+from tracktill.operators.ranking import with_running_sums
+from tracktill.scratch import materialize, materialize_and_measure
 
-TURN_KEY = ("conv_id", "turn", "role", "digest")
+ORDER = ["turn", "role", "digest"]
+
+TURNS_PER_ROW = 1024
 
 # Two independent 64-bit hashes, summed as decimals so that nothing overflows.
 LANES = ("lane_a", "lane_b")
@@ -50,25 +54,47 @@ def _turns(log: DataFrame) -> DataFrame:
     )
 
 
-def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Per turn, without its text: its ``position`` from 1, and the hashes ``before`` and ``after``.
+def _by_length(turns: DataFrame, most_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The turns of the conversations with at most ``most_rows``, and of the longer ones, if any."""
+    sizes = turns.groupBy("conv_id").count().where(F.col("count") > most_rows)
+    long, seen = materialize_and_measure(sizes.select("conv_id"), count=F.count("*"))
+    if not seen["count"]:
+        return turns, None
+    long = broadcast_if_few(long, seen["count"])
+    return turns.join(long, "conv_id", "left_anti"), turns.join(long, "conv_id", "left_semi")
 
-    A prefix hash is a running sum of hashes of position, role and text, so a conversation of any
-    length is spread over as many tasks as it needs.
-    """
-    numbered = with_row_number(turns.select(*TURN_KEY).distinct(), TURN_KEY[1:], ["conv_id"])
+
+def _sums_in_window(rows: DataFrame, order: list[str], group: list[str], **terms) -> DataFrame:
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
+
+
+def _rolled(keys: DataFrame, running_sums: Callable[..., DataFrame]) -> DataFrame:
+    """A prefix hash is the running sum of hashes of each turn's position, role and text."""
+    numbered = running_sums(keys, ORDER, ["conv_id"], position=F.lit(1))
     terms = {
-        lane: F.xxhash64(F.lit(lane), "rnk", "role", "digest").cast("decimal(28,0)")
+        lane: F.xxhash64(F.lit(lane), "position", "role", "digest").cast("decimal(28,0)")
         for lane in LANES
     }
-    return with_running_sums(numbered, ["rnk"], ["conv_id"], **terms).select(
-        *TURN_KEY,
-        F.col("rnk").alias("position"),
+    return running_sums(numbered, ["position"], ["conv_id"], **terms).select(
+        *numbered.columns,
         F.struct(*[(F.col(lane) - terms[lane]).alias(lane) for lane in LANES]).alias("before"),
         F.struct(*LANES).alias("after"),
     )
 
 
+def _prefix_hashes(ordinary: DataFrame, long: DataFrame | None) -> DataFrame:
+    """Per turn, without its text: its ``position`` from 1, and the hashes ``before`` and ``after``.
+
+    A long conversation is spread over as many tasks as it needs, with the same result.
+    """
+    keys = ordinary.drop("text").repartition("conv_id").distinct()
+    hashed = _rolled(keys, _sums_in_window)
+    if long is not None:
+        hashed = hashed.unionByName(_rolled(long.drop("text").distinct(), with_running_sums))
+    return materialize(hashed)
+
+
 def _maximal(hashed: DataFrame) -> DataFrame:
     ends = (
         hashed.groupBy("conv_id")
@@ -86,7 +112,27 @@ def maximal_conversations(log: DataFrame) -> DataFrame:
     Only the order, roles and texts of turns are compared. Of equal conversations the lowest id
     stays.
     """
-    return _maximal(materialize(_with_prefix_hashes(_turns(log))))
+    return _maximal(_prefix_hashes(*_by_length(_turns(log), TURNS_PER_ROW)))
+
+
+def _part_key() -> Column:
+    """One key, or Spark would drop a constant ``part`` from the join and reshuffle the texts."""
+    return F.struct("conv_id", "part").alias("key")
+
+
+def _gathered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The ``turns`` of each part in order. This is the only shuffle of an ordinary turn's text."""
+    turn = F.struct(
+        *ORDER,
+        F.concat(F.lit(template.before_role), "role", F.lit(template.after_role)).alias("header"),
+        F.concat("text", F.lit(template.after_text)).alias("body"),
+        F.col("role").isin(*template.trained_roles).alias("trained"),
+    )
+    return turns.groupBy(_part_key()).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+
+
+def _rendered(turns: Column) -> Column:
+    return F.array_join(F.transform(turns, lambda turn: F.concat(turn["header"], turn["body"])), "")
 
 
 def _trained_spans(turns: Column) -> Column:
@@ -103,7 +149,7 @@ def _trained_spans(turns: Column) -> Column:
 
 
 def format_chats(
-    log: DataFrame, template: ChatTemplate = CHATML, turns_per_row: int = 1024
+    log: DataFrame, template: ChatTemplate = CHATML, turns_per_row: int = TURNS_PER_ROW
 ) -> DataFrame:
     """Render the :func:`maximal_conversations`, adding ``part``, ``text`` and ``trained_spans``.
 
@@ -112,22 +158,22 @@ def format_chats(
     conversation of more than ``turns_per_row`` turns continues in parts 1, 2 and so on, whose texts
     together are its whole rendering. An empty log gives no rows.
     """
-    turns = _turns(log)
-    hashed = materialize(_with_prefix_hashes(turns))
-    wanted = hashed.select(*TURN_KEY, "position").join(_maximal(hashed), "conv_id")
-    turn = F.struct(
-        "position",
-        F.concat(F.lit(template.before_role), "role", F.lit(template.after_role)).alias("header"),
-        F.concat("text", F.lit(template.after_text)).alias("body"),
-        F.col("role").isin(*template.trained_roles).alias("trained"),
-    )
-    rendered = F.transform("turns", lambda each: F.concat(each["header"], each["body"]))
+
+    def part_of(position: str) -> Column:
+        return F.floor((F.col(position) - 1) / turns_per_row)
+
+    ordinary, long = _by_length(_turns(log), turns_per_row)
+    hashed = _prefix_hashes(ordinary, long)
+    turns = ordinary.withColumn("part", F.lit(0).cast("long"))
+    if long is not None:
+        parts = hashed.select("conv_id", *ORDER, part_of("position").alias("part"))
+        turns = turns.unionByName(long.join(parts, ["conv_id", *ORDER]))
+    every_part = F.explode(F.sequence(F.lit(0), part_of("n_turns")))
+    wanted = _maximal(hashed).select("conv_id", every_part.alias("part"), "n_turns", "n_copies")
     return (
-        turns.join(wanted, list(TURN_KEY))
-        .withColumn("part", F.floor((F.col("position") - 1) / turns_per_row))
-        .groupBy("conv_id", "part", "n_turns", "n_copies")
-        .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
-        .withColumn("text", F.array_join(rendered, ""))
+        wanted.select("*", _part_key())
+        .join(_gathered(turns, template), "key")
+        .withColumn("text", _rendered(F.col("turns")))
         .withColumn("trained_spans", _trained_spans(F.col("turns")))
-        .drop("turns")
+        .drop("key", "turns")
     )
