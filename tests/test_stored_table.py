@@ -63,6 +63,49 @@ def test_appends_survive_compaction(table, rows, monkeypatch):
     assert sorted(rows_of(table.read())) == [("a", n) for n in range(4)]
 
 
+def bulk(spark, count: int, n: int):
+    return spark.range(count, numPartitions=1).selectExpr("string(id) AS name", f"{n}L AS n")
+
+
+@pytest.mark.parametrize("method", ["append", "upsert"])
+def test_small_batches_are_merged_without_copying_a_large_table(
+    spark, table, rows, monkeypatch, method
+):
+    monkeypatch.setattr(stored_table, "MAX_INCREMENTS", 3)
+    write = getattr(table, method)
+    expected = []
+
+    def apply(batch) -> set[str]:
+        write(batch)
+        added = rows_of(batch)
+        replaced = dict(added) if method == "upsert" else {}
+        expected[:] = [row for row in expected if row[0] not in replaced] + added
+        assert_same_rows(rows_of(table.read()), expected)
+        return {Path(file).parent.name for file in table.read().inputFiles()}
+
+    large = apply(bulk(spark, 20_000, 0)) | apply(bulk(spark, 5_000, 1))
+    for n in range(2, 8):
+        in_use = apply(rows(("0", n), (str(n), n), (None, n)).coalesce(1))
+        assert large < in_use and len(in_use) <= 4
+
+    apply(bulk(spark, 30_000, 8))
+    for n in range(9, 12):
+        in_use = apply(rows(("0", n)))
+    assert not large & in_use
+
+
+def test_a_stop_while_merging_loses_nothing(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_INCREMENTS", 1)
+    table.upsert(bulk(spark, 5_000, 0))
+    table.upsert(rows(("1", 1)))
+    with stopped_before_commit("stock", 3):
+        table.upsert(rows(("2", 2)))
+    assert rows_of(table.read().where("n > 0")) == [("1", 1)]
+    table.upsert(rows(("2", 2)))
+    assert sorted(rows_of(table.read().where("n > 0"))) == [("1", 1), ("2", 2)]
+    assert table.read().count() == 5_000
+
+
 def test_accumulating_skips_nulls(table, rows):
     table.accumulate(rows(("a", 1), (None, 5), ("b", None)))
     table.accumulate(rows(("a", None), (None, 5), ("c", 2)))

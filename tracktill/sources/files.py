@@ -34,6 +34,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._root.suffix(f"/{name}"))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files under a subfolder."""
+        return self._system.getContentSummary(self._root.suffix(f"/{name}")).getLength()
+
     def read(self, name: str) -> str:
         stream = self._system.open(self._root.suffix(f"/{name}"))
         try:

@@ -33,7 +33,7 @@ WRITE_NO = "write_no"
 # The name that Spark gives to the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Once this many appends or upserts have piled up, the next one rewrites the table in one piece.
+# Once this many appends or upserts have piled up, the next one takes in the small recent ones.
 MAX_INCREMENTS = 24
 
 
@@ -51,9 +51,9 @@ class Commit:
     notes: dict = dataclasses.field(default_factory=dict)
 
     @property
-    def writes(self) -> set[str]:
-        """The top-level subfolders that hold this commit's rows."""
-        return {folder.partition("/")[0] for folder in (*self.folders, *self.upserts)}
+    def writes(self) -> list[str]:
+        """The top-level subfolders that hold this commit's rows, oldest first."""
+        return _writes_of([*self.folders, *self.upserts])
 
 
 class StoredTable:
@@ -105,14 +105,10 @@ class StoredTable:
         if not commit.version:
             raise FileNotFoundError(f"No table has been written to {self.folder}")
         schema = StructType.fromJson(commit.schema)
-        rows = self._scan(commit.folders, schema)
+        rows = self._scan(commit.folders, schema).select(*schema.names)
         if commit.upserts:
-            changes = self._scan(commit.upserts, schema)
-            if len(commit.upserts) > 1:
-                newest = changes.groupBy(*commit.key).agg(F.max(WRITE_NO).alias(WRITE_NO))
-                changes = join_with_nulls(changes, newest, [*commit.key, WRITE_NO], "left_semi")
-            rows = _overlay(rows, changes, commit.key)
-        return rows.select(*schema.names)
+            rows = _overlay(rows, self._newest(commit.upserts, schema, commit.key), commit.key)
+        return rows
 
     def create(self, schema: StructType | str) -> None:
         """Start the table without rows, unless it exists."""
@@ -143,27 +139,33 @@ class StoredTable:
         """Add ``rows`` to the table."""
         current = self._commit()
         rows = _shaped_like(current, rows)
+        kept, merged = self._kept_and_merged(current)
         if not current.folders:
             self.replace(rows, **notes)
-        elif current.upserts or current.increments >= MAX_INCREMENTS:
+        elif current.upserts or not kept:
             self.replace(self.read().unionByName(rows), **notes)
         else:
-            folders = [*current.folders, *self._write(rows)]
-            self._advance(current, notes, folders=folders, increments=current.increments + 1)
+            if merged:
+                rows = rows.unionByName(self._scan(merged, self.schema).drop(WRITE_NO))
+            folders = [*kept, *self._write(rows)]
+            self._advance(current, notes, folders=folders, increments=len(_writes_of(kept)))
 
     def upsert(self, rows: DataFrame, **notes) -> None:
-        """Put ``rows`` in place of all stored rows with their keys. Only ``rows`` are written."""
+        """Put ``rows`` in place of all stored rows with their keys, by writing them on top."""
         if not self.key:
             raise ValueError("An upsert needs the table's key")
         current = self._commit()
         rows = _shaped_like(current, rows)
+        kept, merged = self._kept_and_merged(current)
         if not current.folders:
             self.replace(rows, **notes)
-        elif current.increments >= MAX_INCREMENTS:
+        elif len(kept) < len(current.folders):
             self.replace(_overlay(self.read(), rows, self.key), **notes)
         else:
-            upserts = [*current.upserts, *self._write(rows)]
-            increments = current.increments + 1
+            if merged:
+                rows = _overlay(self._newest(merged, self.schema, self.key), rows, self.key)
+            upserts = [*kept[len(current.folders) :], *self._write(rows)]
+            increments = len(_writes_of(kept))
             self._advance(current, notes, key=self.key, upserts=upserts, increments=increments)
 
     def accumulate(
@@ -230,6 +232,29 @@ class StoredTable:
         writes = [name for name in self._files.names() if name.startswith(f"{WRITE_NO}=")]
         return [f"{self.folder}/{name}" for name in writes if name not in used]
 
+    def _kept_and_merged(self, commit: Commit) -> tuple[list[str], list[str]]:
+        """The folders that the next append or upsert leaves alone, and those that it takes in.
+
+        A write stays while it is larger than all later ones together. So a large table is copied
+        only once its changes have grown as large as itself, however many batches that takes.
+        """
+        folders = [*commit.folders, *commit.upserts]
+        if commit.increments < MAX_INCREMENTS:
+            return folders, []
+        sizes = [self._files.size(write) for write in commit.writes]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        staying = commit.writes[: next(outgrown, len(sizes) - 1)]
+        kept = [folder for folder in folders if folder.partition("/")[0] in staying]
+        return kept, folders[len(kept) :]
+
+    def _newest(self, upserts: Sequence[str], schema: StructType, key: Sequence[str]) -> DataFrame:
+        """For each key, its rows in the last of these upserts that has it."""
+        changes = self._scan(upserts, schema)
+        if len(upserts) > 1:
+            newest = changes.groupBy(*key).agg(F.max(WRITE_NO).alias(WRITE_NO))
+            changes = join_with_nulls(changes, newest, [*key, WRITE_NO], "left_semi")
+        return changes.select(*schema.names)
+
     def _partition_names(self, values: Iterable[date | int | None]) -> tuple[str, ...]:
         names = (NULL_PARTITION if value is None else value for value in values)
         return tuple(f"/{self.partition_by}={name}" for name in names)
@@ -272,6 +297,10 @@ def _commit_file(version: int) -> str:
     return f"_commits/{version}.json"
 
 
+def _writes_of(folders: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(folder.partition("/")[0] for folder in folders))
+
+
 def _overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     return join_with_nulls(rows, changes.select(*key), key, "left_anti").unionByName(changes)
 
