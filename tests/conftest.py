@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import stores
+from tests.comparison import plan_of
 from tracktill import build_session
 
 
@@ -72,3 +73,23 @@ def settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def written_plans(spark, settings, monkeypatch):
+    """The plans of all that is written from now on, with nothing small enough to broadcast."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": -1,
+        }
+    )
+    frame, plans = type(spark.range(0)), []
+    writer = frame.write.fget
+
+    def noting_the_plan(rows):
+        plans.append(plan_of(rows))
+        return writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(noting_the_plan))
+    return plans
