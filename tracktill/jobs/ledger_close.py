@@ -10,7 +10,7 @@ from tracktill.functions.money import MONEY, money_sum_or_zero
 from tracktill.jobs.branch_invoices import judged_lines, rejected_lines
 from tracktill.jobs.corrections import STAMP, judged_changes
 from tracktill.operators.changes import winning_changes
-from tracktill.operators.joins import join_with_nulls, union_all
+from tracktill.operators.joins import hashed, join_with_nulls, union_all
 from tracktill.plans import churn, geography
 from tracktill.scratch import Workspace, new_folder
 from tracktill.session import side_by_side
@@ -26,17 +26,21 @@ COUNTS = {
 }
 
 
-def _ledger(store: Store, lines: DataFrame, changes: DataFrame) -> DataFrame:
+def _ledger(store: Store, lines: DataFrame, changes: DataFrame, work: Workspace) -> DataFrame:
+    """The store's invoices stream past the ids of the two feeds, and are never sorted."""
+
     def marked(rows: DataFrame, source: str) -> DataFrame:
         return rows.select(*INVOICE_COLUMNS, F.lit(source).alias("source"))
 
     own = store.invoices(*INVOICE_COLUMNS[1:])
-    loaded = lines.where(F.col("status") == "loaded")
-    sent = loaded.join(store.invoices(), "invoice_id", "left_anti")
-    winners = winning_changes(changes.where(F.isnull("reason")), None, "invoice_id", STAMP)
+    loaded = work.keep(lines.where(F.col("status") == "loaded").select(*INVOICE_COLUMNS))
+    known = store.delivered("invoice").join(hashed(loaded), "invoice_id", "left_semi")
+    sent = loaded.join(work.keep(known.select("invoice_id").distinct()), "invoice_id", "left_anti")
+    usable = changes.where(F.isnull("reason"))
+    winners = work.keep(winning_changes(usable, None, "invoice_id", STAMP))
     return (
         union_all([marked(own, "store"), marked(sent, "branch")])
-        .join(winners, "invoice_id", "left_anti")
+        .join(hashed(winners), "invoice_id", "left_anti")
         .unionByName(marked(winners.where(F.col("change_kind") == "upsert"), "correction"))
     )
 
@@ -81,7 +85,7 @@ def sales_ledger_close(
     with Workspace(spark) as work, editions.new() as folder:
         lines, changes = judged_lines(store, work), judged_changes(store)
         ledger = StoredTable(spark, f"{folder}/ledger")
-        ledger.replace(_ledger(store, lines, changes))
+        ledger.replace(_ledger(store, lines, changes, work))
         tables = _reports(spark, ledger.read(), as_of) | {
             "rejected_lines": rejected_lines(lines),
             "unusable_changes": changes.where(F.isnotnull("reason")).distinct(),
