@@ -8,10 +8,22 @@ import pytest
 from tests.comparison import assert_matches_sql, plan_of, sql_for
 from tests.stores import artist_catalogue, invoice, line, write_store
 from tracktill.jobs.ledger_close import sales_ledger_close
+from tracktill.operators import layout
+from tracktill.plans import sales
 
 LINES = 900
 
 
+def dealt_by(key: str, plans: str) -> bool:
+    return bool(re.search(rf"hashpartitioning\({key}#\w+, \d+\), REPARTITION_BY_NUM", plans))
+
+
+@pytest.fixture(autouse=True)
+def small_tasks(spark, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism + 4
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", LINES // tasks)
+
+
 @pytest.fixture(scope="module")
 def lopsided(tmp_path_factory):
     """A made-up store with a huge invoice, a hit, a guest account, gaps and repeated rows."""
@@ -52,3 +64,15 @@ def checked_plans(spark, lopsided, written_plans):
 def test_the_ledger_sorts_no_invoices_to_apply_corrections(checked_plans):
     plans = checked_plans(sales_ledger_close)
     assert re.search(r"ShuffledHashJoin \[invoice_id.* LeftAnti", plans)
+
+
+def test_tasks_grow_with_the_rows_and_hot_keys_go_their_own_way(spark):
+    rows = spark.range(2 * LINES).selectExpr("IF(id % 3 = 0, -1, id DIV 2) AS key")
+    found = layout.Layout.of(rows, "key")
+    assert (found.tasks, found.hot) == (layout.tasks_for(2 * LINES), [-1])
+    counts = found.apply(lambda part: part.groupBy("key").count(), rows)
+    assert sorted(counts.collect()) == sorted(rows.groupBy("key").count().collect())
+
+
+def test_favourite_tracks_are_found_in_bounded_tasks(checked_plans):
+    assert dealt_by("invoice_id", checked_plans(sales.top_track_per_customer))
