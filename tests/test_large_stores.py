@@ -9,7 +9,7 @@ from tests.comparison import assert_matches_sql, plan_of, sql_for
 from tests.stores import artist_catalogue, invoice, line, write_store
 from tracktill.jobs.ledger_close import sales_ledger_close
 from tracktill.operators import layout
-from tracktill.plans import sales
+from tracktill.plans import customers, sales
 
 LINES = 900
 
@@ -76,3 +76,8 @@ def test_tasks_grow_with_the_rows_and_hot_keys_go_their_own_way(spark):
 
 def test_favourite_tracks_are_found_in_bounded_tasks(checked_plans):
     assert dealt_by("invoice_id", checked_plans(sales.top_track_per_customer))
+
+
+def test_cohorts_add_up_invoices_in_bounded_tasks(checked_plans):
+    plans = checked_plans(customers.tenure_cohorts)
+    assert dealt_by("invoice_id", plans)
