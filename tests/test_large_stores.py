@@ -8,6 +8,7 @@ import pytest
 from tests.comparison import assert_matches_sql, plan_of, sql_for
 from tests.stores import artist_catalogue, invoice, line, write_store
 from tracktill.jobs.ledger_close import sales_ledger_close
+from tracktill.lookups.matches import described_lines
 from tracktill.operators import layout
 from tracktill.plans import customers, sales
 
@@ -81,3 +82,9 @@ def test_favourite_tracks_are_found_in_bounded_tasks(checked_plans):
 def test_cohorts_add_up_invoices_in_bounded_tasks(checked_plans):
     plans = checked_plans(customers.tenure_cohorts)
     assert dealt_by("invoice_id", plans)
+
+
+def test_described_lines_are_never_sorted_by_track(checked_plans):
+    plans = checked_plans(described_lines)
+    assert dealt_by("invoice_id", plans)
+    assert "ShuffledHashJoin [track_id" in plans

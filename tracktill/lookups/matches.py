@@ -40,7 +40,7 @@ def described_lines(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         billed_lines(store, store.invoices("billing_country"), "track_id")
-        .join(catalogue, "track_id")
+        .join(store.lookup(catalogue), "track_id")
         .select("invoice_line_id", "billing_country", "name", "title", "artist_name", "genre_name")
     )
 
