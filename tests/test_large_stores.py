@@ -10,7 +10,7 @@ from tests.stores import artist_catalogue, invoice, line, write_store
 from tracktill.jobs.ledger_close import sales_ledger_close
 from tracktill.lookups.matches import described_lines
 from tracktill.operators import layout
-from tracktill.plans import customers, sales
+from tracktill.plans import customers, genres, sales
 
 LINES = 900
 
@@ -88,3 +88,9 @@ def test_described_lines_are_never_sorted_by_track(checked_plans):
     plans = checked_plans(described_lines)
     assert dealt_by("invoice_id", plans)
     assert "ShuffledHashJoin [track_id" in plans
+
+
+def test_foreign_genre_sales_are_summed_in_bounded_tasks(checked_plans):
+    plans = checked_plans(genres.genre_sales_outside)
+    assert dealt_by("invoice_id", plans)
+    assert "ShuffledHashJoin [track_id" in plans
