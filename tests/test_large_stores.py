@@ -9,6 +9,7 @@ from tests.comparison import assert_matches_sql, plan_of, sql_for
 from tests.stores import artist_catalogue, invoice, line, write_store
 from tracktill.jobs.ledger_close import sales_ledger_close
 from tracktill.lookups.matches import described_lines
+from tracktill.lookups.rows import line_discounts
 from tracktill.operators import layout
 from tracktill.plans import customers, genres, sales
 
@@ -94,3 +95,8 @@ def test_foreign_genre_sales_are_summed_in_bounded_tasks(checked_plans):
     plans = checked_plans(genres.genre_sales_outside)
     assert dealt_by("invoice_id", plans)
     assert "ShuffledHashJoin [track_id" in plans
+
+
+def test_discounts_sort_no_lines(checked_plans):
+    plans = checked_plans(line_discounts)
+    assert "SortMergeJoin" not in plans

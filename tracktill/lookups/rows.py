@@ -104,8 +104,8 @@ def line_discounts(spark: SparkSession, source: Source) -> DataFrame:
     store = Store.open(spark, source)
     cut = F.col("list_price") - F.col("unit_price")
     list_prices = store.tracks("unit_price").withColumnRenamed("unit_price", "list_price")
-    discounted = store.delivered("invoice_line").join(list_prices, "track_id").where(cut > 0)
-    return store.without_repeats("invoice_line", discounted).select(
+    priced = store.delivered("invoice_line").join(store.lookup(list_prices), "track_id")
+    return store.without_repeats("invoice_line", priced.where(cut > 0)).select(
         "invoice_line_id",
         (cut * F.col("quantity")).cast(MONEY).alias("forgone"),
         percent(cut, "list_price").alias("discount_percent"),
