@@ -8,6 +8,7 @@ import pytest
 from tests.comparison import assert_matches_sql, plan_of, sql_for
 from tests.stores import artist_catalogue, invoice, line, write_store
 from tracktill.jobs.ledger_close import sales_ledger_close
+from tracktill.jobs.sales_fact import sales_fact_build
 from tracktill.lookups.matches import described_lines
 from tracktill.lookups.rows import line_discounts
 from tracktill.operators import layout
@@ -100,3 +101,11 @@ def test_foreign_genre_sales_are_summed_in_bounded_tasks(checked_plans):
 def test_discounts_sort_no_lines(checked_plans):
     plans = checked_plans(line_discounts)
     assert "SortMergeJoin" not in plans
+
+
+@pytest.mark.parametrize("names_fit", [True, False])
+def test_facts_are_shuffled_without_names_where_they_fit(checked_plans, monkeypatch, names_fit):
+    if not names_fit:
+        monkeypatch.setattr("tracktill.operators.joins.MAX_BROADCAST_BYTES", 0)
+    plans = checked_plans(sales_fact_build)
+    assert bool(re.search(r"(?s)BroadcastHashJoin \[artist_id.*REBALANCE", plans)) == names_fit
