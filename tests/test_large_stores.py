@@ -12,7 +12,7 @@ from tracktill.jobs.sales_fact import sales_fact_build
 from tracktill.lookups.matches import described_lines
 from tracktill.lookups.rows import line_discounts
 from tracktill.operators import layout
-from tracktill.plans import customers, genres, sales
+from tracktill.plans import customers, genres, recommendations, sales
 
 LINES = 900
 
@@ -109,3 +109,9 @@ def test_facts_are_shuffled_without_names_where_they_fit(checked_plans, monkeypa
         monkeypatch.setattr("tracktill.operators.joins.MAX_BROADCAST_BYTES", 0)
     plans = checked_plans(sales_fact_build)
     assert bool(re.search(r"(?s)BroadcastHashJoin \[artist_id.*REBALANCE", plans)) == names_fit
+
+
+def test_album_votes_are_counted_where_the_customer_lies(checked_plans):
+    plans = checked_plans(recommendations.customer_album_suggestions)
+    assert dealt_by("customer_id", plans)
+    assert not re.search(r"hashpartitioning\(customer_id#\w+, partner", plans)
