@@ -115,3 +115,9 @@ def test_album_votes_are_counted_where_the_customer_lies(checked_plans):
     plans = checked_plans(recommendations.customer_album_suggestions)
     assert dealt_by("customer_id", plans)
     assert not re.search(r"hashpartitioning\(customer_id#\w+, partner", plans)
+
+
+def test_genre_leaders_are_found_in_bounded_tasks(checked_plans):
+    plans = checked_plans(genres.genre_leadership)
+    assert dealt_by("invoice_id", plans)
+    assert "ShuffledHashJoin [track_id" in plans
