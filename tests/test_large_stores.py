@@ -121,3 +121,9 @@ def test_genre_leaders_are_found_in_bounded_tasks(checked_plans):
     plans = checked_plans(genres.genre_leadership)
     assert dealt_by("invoice_id", plans)
     assert "ShuffledHashJoin [track_id" in plans
+
+
+def test_top_genres_are_found_in_bounded_tasks(checked_plans):
+    plans = checked_plans(genres.top_genres_per_country)
+    assert dealt_by("invoice_id", plans)
+    assert "ShuffledHashJoin [track_id" in plans
