@@ -2,6 +2,7 @@
 
 import random
 import re
+from fractions import Fraction
 
 import pytest
 
@@ -12,7 +13,9 @@ from tracktill.jobs.sales_fact import sales_fact_build
 from tracktill.lookups.matches import described_lines
 from tracktill.lookups.rows import line_discounts
 from tracktill.operators import layout
+from tracktill.operators.similarity import close_pairs, similar_sets
 from tracktill.plans import customers, genres, recommendations, sales
+from tracktill.scratch import small_table
 
 LINES = 900
 
@@ -127,3 +130,13 @@ def test_top_genres_are_found_in_bounded_tasks(checked_plans):
     plans = checked_plans(genres.top_genres_per_country)
     assert dealt_by("invoice_id", plans)
     assert "ShuffledHashJoin [track_id" in plans
+
+
+def test_sets_that_share_one_rare_item_are_not_compared_in_full(spark):
+    sets = [range(200), [*range(190), 900], [0, *range(300, 330)], [0, *range(400, 430)]]
+    rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    held = small_table(spark, rows, "owner long, item long")
+    columns = "owner1 long, owner2 long, size1 long, size2 long"
+    pairs = small_table(spark, [(0, 1, 200, 191), (2, 3, 31, 31)], columns)
+    assert close_pairs(pairs, held, Fraction(1, 2)).collect() == [(0, 1, 200, 191)]
+    assert similar_sets(held, 0.5).collect() == [(0, 1, 190, 190 / 201)]

@@ -11,11 +11,12 @@ they have nearly enough of them in common. No bucket is capped, and no similar p
 import itertools
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracktill.operators.baskets import Baskets
-from tracktill.operators.joins import join_summary, union_all
+from tracktill.operators.joins import hashed, union_all
+from tracktill.operators.layout import Layout
 from tracktill.operators.ranking import with_row_number
 from tracktill.scratch import Workspace, materialize, materialize_and_measure
 
@@ -24,6 +25,9 @@ from tracktill.scratch import Workspace, materialize, materialize_and_measure
 FIRST_ROWS_PER_PAIR = 0.25
 ROWS_PER_PAIR = 6
 
+# A set's parity sketch has this many 64-bit words.
+SKETCH_WORDS = 4
+
 
 def _needed_overlap(size1: Column, size2: Column, least: Fraction) -> Column:
     """How many items two sets of these sizes must share for a similarity of ``least``."""
@@ -33,10 +37,18 @@ def _needed_overlap(size1: Column, size2: Column, least: Fraction) -> Column:
 
 def _rarest_first(held: DataFrame, sizes: DataFrame, least: Fraction, min_size: int) -> DataFrame:
     """Each owner's items that someone else holds too, with ``rnk`` and the overlap ``needed``."""
-    holders = held.groupBy("item").agg(F.count("*").alias("holders"))
-    ranked = with_row_number(
-        join_summary(held.join(sizes, "owner"), holders, "item"), ["holders", "item"], ["owner"]
-    )
+    holders = materialize(held.groupBy("item").agg(F.count("*").alias("holders")))
+    rarest = ["holders", "item"]
+
+    def in_place(items: DataFrame, owners: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("owner").orderBy(*rarest))
+        return items.join(hashed(owners), "owner").withColumn("rnk", place.cast("bigint"))
+
+    def in_ranges(items: DataFrame, owners: DataFrame) -> DataFrame:
+        return with_row_number(items.join(F.broadcast(owners), "owner"), rarest, ["owner"])
+
+    counted = held.join(hashed(holders), "item")
+    ranked = Layout.of(held, "owner").apply(in_place, counted, sizes, if_hot=in_ranges)
     size, (top, bottom) = F.col("size"), least.as_integer_ratio()
     smallest_partner = F.call_function("div", size * top - 1, F.lit(bottom)) + 1
     needed = _needed_overlap(size, F.greatest(smallest_partner, F.lit(min_size)), least)
@@ -123,6 +135,33 @@ def candidate_pairs(held: DataFrame, least: Fraction, min_size: int) -> DataFram
     )
 
 
+def _sketches(held: DataFrame) -> DataFrame:
+    """Per ``owner``, a ``sketch`` in which each item flips one bit."""
+    place = F.pmod(F.xxhash64("item"), 64 * SKETCH_WORDS).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    words = [
+        F.bit_xor(F.when(F.shiftright(place, 6) == word, bit).otherwise(0))
+        for word in range(SKETCH_WORDS)
+    ]
+    return held.groupBy("owner").agg(F.array(*words).alias("sketch"))
+
+
+def close_pairs(pairs: DataFrame, held: DataFrame, least: Fraction) -> DataFrame:
+    """Those of :func:`candidate_pairs` that are worth comparing item by item.
+
+    Shared items cancel, so two sketches differ in no more bits than their sets do in items.
+    """
+    sketches = materialize(_sketches(held))
+    one, other, size1, size2 = map(F.col, ("sketch1", "sketch2", "size1", "size2"))
+    differing = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in range(SKETCH_WORDS))
+    return (
+        pairs.join(hashed(sketches.toDF("owner1", "sketch1")), "owner1")
+        .join(hashed(sketches.toDF("owner2", "sketch2")), "owner2")
+        .where(differing <= size1 + size2 - 2 * _needed_overlap(size1, size2, least))
+        .select(*pairs.columns)
+    )
+
+
 def similar_sets(holdings: DataFrame, min_similarity: float, min_size: int = 1) -> DataFrame:
     """All ``owner1`` < ``owner2`` that are similar enough, with ``shared`` and ``similarity``.
 
@@ -132,10 +171,10 @@ def similar_sets(holdings: DataFrame, min_similarity: float, min_size: int = 1)
         raise ValueError("min_similarity must be above 0 and at most 1")
     least = Fraction(min_similarity).limit_denominator(1_000_000)
     held = materialize(holdings.select("owner", "item").distinct())
+    pairs = materialize(close_pairs(candidate_pairs(held, least, min_size), held, least))
     shared = F.col("shared")
     return (
-        candidate_pairs(held, least, min_size)
-        .join(held.toDF("owner1", "item"), "owner1")
+        pairs.join(held.toDF("owner1", "item"), "owner1")
         .join(held.toDF("owner2", "item"), ["owner2", "item"])
         .groupBy("owner1", "owner2", "size1", "size2")
         .agg(F.count("*").alias("shared"))
