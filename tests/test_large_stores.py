@@ -140,3 +140,9 @@ def test_sets_that_share_one_rare_item_are_not_compared_in_full(spark):
     pairs = small_table(spark, [(0, 1, 200, 191), (2, 3, 31, 31)], columns)
     assert close_pairs(pairs, held, Fraction(1, 2)).collect() == [(0, 1, 200, 191)]
     assert similar_sets(held, 0.5).collect() == [(0, 1, 190, 190 / 201)]
+
+
+def test_artist_shares_are_summed_in_bounded_tasks(checked_plans):
+    plans = checked_plans(sales.artist_sales_share)
+    assert dealt_by("invoice_id", plans)
+    assert "ShuffledHashJoin [track_id" in plans
