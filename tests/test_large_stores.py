@@ -152,3 +152,9 @@ def test_the_demand_for_albums_is_summed_in_bounded_tasks(checked_plans):
     plans = checked_plans(recommendations.album_recommendations_by_country)
     assert dealt_by("invoice_id", plans)
     assert "ShuffledHashJoin [track_id" in plans
+
+
+def test_the_genre_mix_is_summed_in_bounded_tasks(checked_plans):
+    plans = checked_plans(genres.genre_mix_by_country)
+    assert dealt_by("invoice_id", plans)
+    assert "ShuffledHashJoin [track_id" in plans
