@@ -158,3 +158,9 @@ def test_the_genre_mix_is_summed_in_bounded_tasks(checked_plans):
     plans = checked_plans(genres.genre_mix_by_country)
     assert dealt_by("invoice_id", plans)
     assert "ShuffledHashJoin [track_id" in plans
+
+
+def test_completion_offers_sort_no_purchases(checked_plans):
+    plans = checked_plans(recommendations.album_completion_offers)
+    assert dealt_by("invoice_id", plans)
+    assert "ShuffledHashJoin [track_id" in plans
