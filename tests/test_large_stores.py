@@ -14,7 +14,7 @@ from tracktill.lookups.matches import described_lines
 from tracktill.lookups.rows import line_discounts
 from tracktill.operators import layout
 from tracktill.operators.similarity import close_pairs, similar_sets
-from tracktill.plans import customers, genres, recommendations, sales
+from tracktill.plans import affinity, customers, genres, recommendations, sales
 from tracktill.scratch import small_table
 
 LINES = 900
@@ -164,3 +164,9 @@ def test_completion_offers_sort_no_purchases(checked_plans):
     plans = checked_plans(recommendations.album_completion_offers)
     assert dealt_by("invoice_id", plans)
     assert "ShuffledHashJoin [track_id" in plans
+
+
+def test_partners_are_counted_and_ranked_where_their_track_lies(checked_plans):
+    plans = checked_plans(affinity.tracks_bought_together)
+    assert dealt_by("item", plans)
+    assert "ShuffledHashJoin [track_id" in plans
