@@ -170,3 +170,11 @@ def test_partners_are_counted_and_ranked_where_their_track_lies(checked_plans):
     plans = checked_plans(affinity.tracks_bought_together)
     assert dealt_by("item", plans)
     assert "ShuffledHashJoin [track_id" in plans
+
+
+def test_album_pairs_are_put_in_order_before_they_are_named(spark, lopsided, checked_plans):
+    plans = checked_plans(affinity.album_affinity)
+    assert re.search(r"(?s)BroadcastHashJoin \[item1.*rangepartitioning", plans)
+    found = affinity.album_affinity(spark, lopsided).collect()
+    order = [(-row.together_occur_in_invoices, row.album1_id, row.album2_id) for row in found]
+    assert order == sorted(order)
