@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tracktill.llm.arrays import as_lists, as_struct, offsets_of
 from tracktill.llm.components import connected_components, named_by_lowest, relabelled
 from tracktill.llm.minhash import band_keys, parity_sketch, possible_partners, signatures
-from tracktill.llm.tasks import Batches, ids_and_texts, text_function, without_keys
+from tracktill.llm.tasks import Batches, ids_and_texts, releasing, text_function, without_keys
 from tracktill.llm.words import shingle_hashes, shingle_set, split_words
 from tracktill.operators.joins import broadcast_if_few, join_summary
 from tracktill.scratch import Workspace, materialize
@@ -74,7 +74,7 @@ class Similarity:
     def confirm(self, batches: Batches) -> Batches:
         # The pairs of one pivot mostly arrive together.
         set_of = functools.lru_cache(2)(lambda text: shingle_set(text, self.shingle_words))
-        for batch in batches:
+        for batch in releasing(batches):
             texts = zip(batch["left_text"].cast(pa.binary()), batch["right_text"].cast(pa.binary()))
             linked = [self.links(set_of(a.as_py()), set_of(b.as_py())) for a, b in texts]
             yield batch.select(["left", "right"]).filter(pa.array(linked, pa.bool_()))

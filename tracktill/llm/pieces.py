@@ -19,7 +19,7 @@ LETTER, NUMBER, OTHER, SPACE = range(4)
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 # Larger than elsewhere, because every portion looks up all remembered pieces once.
-ENCODING_PORTION_BYTES = 1 << 22
+ENCODING_PORTION_BYTES = 1 << 21
 
 REMEMBERED_PIECES = 500_000
 

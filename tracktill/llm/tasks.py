@@ -1,6 +1,8 @@
 """Running array code in Spark tasks, a bounded portion of text at a time."""
 
+import ctypes
 import math
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -16,6 +18,9 @@ from tracktill.operators.joins import broadcast_if_few
 # Working arrays are some tens of times the size of their text. A longer text stands alone.
 PORTION_BYTES = 1 << 20
 
+# Where each text is treated by itself, smaller portions give the same results in less memory.
+ROW_WISE_BYTES = 1 << 18
+
 # What a row counts for besides its text, so that the rows of a portion are bounded too.
 ROW_BYTES = 256
 
@@ -34,25 +39,42 @@ def ids_and_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
 
 
+def release_memory() -> None:
+    """Hand freed arrays back to the system.
+
+    Spark keeps Python workers for later tasks, a set for each kind of function. Their allocators
+    would otherwise each hold on to the most that any task has needed, even while they sit idle.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing(batches: Iterable) -> Iterator:
+    """A task's input, at whose end the worker gives back what it has freed."""
+    yield from batches
+    release_memory()
+
+
 def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     return portions(pc.binary_length(texts).to_numpy() + ROW_BYTES, limit)
 
 
 def in_portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES) -> Batches:
     """The same rows, in batches whose ``text`` column holds about ``limit`` bytes at most."""
-    for batch in batches:
+    for batch in releasing(batches):
         for portion in text_portions(batch["text"], limit):
             yield batch[portion]
 
 
 def text_function(
-    compute: Callable[[pa.Array], pa.Array], result_type: str, limit: int = PORTION_BYTES
+    compute: Callable[[pa.Array], pa.Array], result_type: str, limit: int = ROW_WISE_BYTES
 ) -> Callable[[str], Column]:
     """Turn a function from an array of texts to an array of results into one of a named column."""
 
     @F.arrow_udf(result_type)
     def from_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing(batches):
             for portion in text_portions(texts, limit):
                 yield compute(texts[portion].cast(pa.string()))
 
@@ -76,6 +98,8 @@ def summed(
         grid.ravel()[:size] = measure(batches).ravel()
         filled = np.flatnonzero(grid.any(axis=1))
         yield pa.record_batch([filled, *grid[filled].T], ["row", *names])
+        del grid
+        release_memory()
 
     schema = ", ".join(["row long", *(f"{name} double" for name in names)])
     sums = rows.mapInArrow(partial_sums, schema).groupBy("row").sum(*names).toArrow()
