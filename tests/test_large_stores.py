@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparison import assert_matches_sql, plan_of, sql_for
 from tests.stores import artist_catalogue, invoice, line, write_store
+from tracktill.jobs import report_run
 from tracktill.jobs.ledger_close import sales_ledger_close
 from tracktill.jobs.sales_fact import sales_fact_build
 from tracktill.lookups.matches import described_lines
@@ -16,6 +17,8 @@ from tracktill.operators import layout
 from tracktill.operators.similarity import close_pairs, similar_sets
 from tracktill.plans import affinity, customers, genres, recommendations, sales
 from tracktill.scratch import small_table
+from tracktill.sources.store import Store
+from tracktill.sources.stored_table import StoredTable
 
 LINES = 900
 
@@ -178,3 +181,28 @@ def test_album_pairs_are_put_in_order_before_they_are_named(spark, lopsided, che
     found = affinity.album_affinity(spark, lopsided).collect()
     order = [(-row.together_occur_in_invoices, row.album1_id, row.album2_id) for row in found]
     assert order == sorted(order)
+
+
+def test_a_run_of_reports_drops_repeated_invoices_once(
+    spark, lopsided, output, written_plans, monkeypatch
+):
+    names = ["revenue_by_location", "purchase_patterns", "multi_genre_customers"]
+    monkeypatch.setattr(report_run, "REPORTS", {name: report_run.REPORTS[name] for name in names})
+    report_run.store_report_run(spark, lopsided, output)
+    from_export = re.compile(r"FileScan parquet \[invoice_id#\w+,[^\n]*lopsided[^\n]*customer_id")
+    assert sum(bool(from_export.search(plan)) for plan in written_plans) == 1
+    for name, report in report_run.REPORTS.items():
+        saved = StoredTable(spark, f"{output}/{name}").read()
+        assert assert_matches_sql(saved, lopsided, sql_for(report)) > 0
+
+
+@pytest.mark.parametrize("second_country", ["USA", "Peru"])
+def test_shared_invoices_keep_rows_that_differ_or_lack_an_id(spark, make_store, second_country):
+    rows = [(1, "USA"), (1, second_country), (None, "USA"), (None, "USA")]
+    folder = make_store(
+        invoice=[invoice(number, 7, "2020-01-01", country) for number, country in rows],
+        invoice_line=[line(n, 1, 1) for n in range(LINES)],
+    )
+    store = Store.open(spark, folder).sharing_stages()
+    assert sorted(store.invoices("customer_id").collect(), key=str) == [(1, 7), (None, 7)]
+    assert {*store.invoices("billing_country").collect()} == {*rows}
