@@ -27,6 +27,11 @@ def dealt_by(key: str, plans: str) -> bool:
     return bool(re.search(rf"hashpartitioning\({key}#\w+, \d+\), REPARTITION_BY_NUM", plans))
 
 
+def sized_by_bytes(key: str, plans: str) -> bool:
+    """Whether Spark alone sizes the tasks of a shuffle by ``key`` and perhaps further columns."""
+    return bool(re.search(rf"hashpartitioning\([^)]*\b{key}#[^)]*\), ENSURE_REQUIREMENTS", plans))
+
+
 @pytest.fixture(autouse=True)
 def small_tasks(spark, monkeypatch):
     tasks = spark.sparkContext.defaultParallelism + 4
@@ -57,14 +62,30 @@ def lopsided(tmp_path_factory):
     return write_store(tmp_path_factory.mktemp("lopsided"), **tables)
 
 
+@pytest.fixture(scope="module")
+def even(tmp_path_factory):
+    """A made-up store with repeated rows, in which no invoice or track has many lines."""
+    countries = ["USA", "Peru", "Chad"]
+    invoices = [invoice(n, n % 20, f"{2016 + n % 3}-01-01", countries[n % 3]) for n in range(120)]
+    lines = [line(n, n % 120, n % 53) for n in range(LINES)]
+    tables = artist_catalogue(30) | {
+        "genre": [(0, "Rock"), (1, "Jazz")],
+        "track": [(n, f"Song {n}", n // 2, 1, n % 3, None, 1, 1, "1.00") for n in range(60)],
+        "store_customer": [(n, "Ash", f"Elm {n}", "USA") for n in range(20)],
+        "invoice": invoices + invoices[:9],
+        "invoice_line": lines + lines[:40],
+    }
+    return write_store(tmp_path_factory.mktemp("even"), **tables)
+
+
 @pytest.fixture
 def checked_plans(spark, lopsided, written_plans):
     """Compare a report with its SQL, and return the plans of all its steps."""
 
-    def run(report) -> str:
-        result = report(spark, lopsided)
+    def run(report, store=lopsided) -> str:
+        result = report(spark, store)
         plans = "\n".join([*written_plans, plan_of(result)])
-        assert assert_matches_sql(result, lopsided, sql_for(report)) > 0
+        assert assert_matches_sql(result, store, sql_for(report)) > 0
         return plans
 
     return run
@@ -206,3 +227,15 @@ def test_shared_invoices_keep_rows_that_differ_or_lack_an_id(spark, make_store,
     store = Store.open(spark, folder).sharing_stages()
     assert sorted(store.invoices("customer_id").collect(), key=str) == [(1, 7), (None, 7)]
     assert {*store.invoices("billing_country").collect()} == {*rows}
+
+
+def test_cohorts_drop_repeated_invoices_where_they_meet_their_lines(checked_plans, even):
+    assert not sized_by_bytes("invoice_id", checked_plans(customers.tenure_cohorts, even))
+
+
+def test_the_copies_of_an_often_repeated_invoice_are_not_sent_to_one_task(spark, make_store):
+    invoices = [invoice(n, 7, "2020-01-01") for n in [1] * LINES + [2]]
+    lines = [line(n, n, 1) for n in range(LINES)]
+    store = Store.open(spark, make_store(invoice=invoices, invoice_line=lines))
+    assert store.line_layout.hot == [1]
+    assert sorted(store.headers("customer_id").collect()) == [(1, 7), (2, 7)]

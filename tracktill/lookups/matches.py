@@ -39,7 +39,7 @@ def described_lines(spark: SparkSession, source: Source) -> DataFrame:
         .join(genre_names(store), "genre_id")
     )
     return (
-        billed_lines(store, store.invoices("billing_country"), "track_id")
+        billed_lines(store, store.headers("billing_country"), "track_id")
         .join(store.lookup(catalogue), "track_id")
         .select("invoice_line_id", "billing_country", "name", "title", "artist_name", "genre_name")
     )
