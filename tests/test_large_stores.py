@@ -239,3 +239,9 @@ def test_the_copies_of_an_often_repeated_invoice_are_not_sent_to_one_task(spark,
     store = Store.open(spark, make_store(invoice=invoices, invoice_line=lines))
     assert store.line_layout.hot == [1]
     assert sorted(store.headers("customer_id").collect()) == [(1, 7), (2, 7)]
+
+
+def test_top_genres_sum_each_track_in_bounded_tasks_and_a_hit_in_parts(checked_plans):
+    plans = checked_plans(genres.top_genres_per_country)
+    assert dealt_by("track_id", plans) and dealt_by(r"track_id#\w+, part", plans)
+    assert not re.search(r"hashpartitioning\(billing_country#\w+, track_id", plans)
