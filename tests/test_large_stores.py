@@ -245,3 +245,9 @@ def test_top_genres_sum_each_track_in_bounded_tasks_and_a_hit_in_parts(checked_p
     plans = checked_plans(genres.top_genres_per_country)
     assert dealt_by("track_id", plans) and dealt_by(r"track_id#\w+, part", plans)
     assert not re.search(r"hashpartitioning\(billing_country#\w+, track_id", plans)
+
+
+def test_unsold_stock_is_found_in_bounded_tasks_without_a_sort(checked_plans, even):
+    plans = checked_plans(recommendations.album_recommendations_by_country, even)
+    assert re.search(r"ShuffledHashJoin \[track_id.* LeftAnti", plans)
+    assert dealt_by("track_id", plans.split("== Physical Plan ==")[1])
