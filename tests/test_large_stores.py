@@ -251,3 +251,13 @@ def test_unsold_stock_is_found_in_bounded_tasks_without_a_sort(checked_plans, ev
     plans = checked_plans(recommendations.album_recommendations_by_country, even)
     assert re.search(r"ShuffledHashJoin \[track_id.* LeftAnti", plans)
     assert dealt_by("track_id", plans.split("== Physical Plan ==")[1])
+
+
+def test_the_genre_mix_holds_a_bounded_part_of_the_catalogue(checked_plans):
+    assert not sized_by_bytes("track_id", checked_plans(genres.genre_mix_by_country))
+
+
+def test_shared_sales_meet_a_bounded_part_of_the_catalogue(spark, even, written_plans):
+    mix = genres.genre_mix_by_country(spark, Store.open(spark, even).sharing_stages())
+    assert not sized_by_bytes("track_id", "\n".join(written_plans))
+    assert assert_matches_sql(mix, even, sql_for(genres.genre_mix_by_country)) > 0
