@@ -20,6 +20,7 @@ from tracktill.streaming.invoices import (
     stream_purchase_spells,
 )
 from tracktill.streaming.lines import stream_genre_affinity, stream_genre_sales, stream_track_chart
+from tracktill.streaming.ranged_table import RangedTable
 from tracktill.streaming.runner import each_once
 
 STREAMED = ("invoice", "invoice_line")
@@ -161,6 +162,42 @@ def test_a_line_waits_for_its_invoice_and_is_then_released(spark, tmp_path, outp
     assert waiting.read().isEmpty()
 
 
+def test_lines_are_not_read_again_to_find_their_ranges(spark, corner_shop, output, monkeypatch):
+    searched, ranges_of = [], RangedTable.ranges_of
+
+    def noting_the_columns(table, rows):
+        searched.extend(rows.columns)
+        return ranges_of(table, rows)
+
+    monkeypatch.setattr(RangedTable, "ranges_of", noting_the_columns)
+    result = stream_genre_sales(spark, corner_shop, output)
+    assert assert_matches_sql(result, corner_shop, sql_for(stream_genre_sales)) > 0
+    assert "track_id" not in searched
+
+
+def test_odd_lines_wait_unchanged_and_count_once(spark, tmp_path, output):
+    feed = Feed(tmp_path / "shop", stores.corner_shop())
+    waiting = StoredTable(spark, f"{output}/waiting_lines")
+    odd = [line(1, 7), line(2, 7), line(3, 7, None), line(4, 7, 999), line(5, 7, 3, None, None)]
+    counted = [line(6, 8), line(7, 8, None), line(8, 8, 999), line(9, None)]
+    feed.deliver(
+        invoice=[invoice(8, country=None), invoice(None)], invoice_line=(odd + counted) * 2
+    )
+    assert shown(stream_genre_sales(spark, feed.folder, output)) == ["None | 1 | 1 | 1 | 1.00"]
+    assert sorted(shown(waiting.read().drop("id_range"))) == [
+        "1 | 7 | 1 | 1.00 | 1",
+        "2 | 7 | 1 | 1.00 | 1",
+        "3 | 7 | None | 1.00 | 1",
+        "4 | 7 | 999 | 1.00 | 1",
+        "5 | 7 | 3 | None | None",
+    ]
+    for arrivals in ({"invoice_line": odd}, {"invoice": [invoice(7)] * 2}):
+        feed.deliver(**arrivals)
+        result = stream_genre_sales(spark, feed.folder, output)
+    assert assert_matches_sql(result, feed.folder, sql_for(stream_genre_sales)) > 1
+    assert waiting.read().isEmpty()
+
+
 def test_a_refund_lets_an_earlier_track_back_into_the_chart(spark, tmp_path, output):
     feed = Feed(tmp_path / "shop", stores.corner_shop())
     for number, (track, quantity, leader) in enumerate([(1, 2, 1), (2, 3, 2), (2, -2, 1)]):

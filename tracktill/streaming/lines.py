@@ -48,14 +48,13 @@ def stream_genre_sales(
         for name, rows in (("invoice_countries", invoices), ("waiting_lines", lines))
     )
 
-    def apply(arrivals: DataFrame, batch: int) -> None:
+    def apply(arrivals: DataFrame, batch: int, touched: list[int]) -> None:
         new_invoices = arrivals.where(F.isnull("invoice_line_id")).select(*invoices.columns)
         new_lines = arrivals.where(F.isnotnull("invoice_line_id")).select(*lines.columns)
         if lacks(countries, batch):
             grown = countries.ranges_of(new_invoices)
             countries.replace(grown, countries.read(grown).unionByName(new_invoices), batch=batch)
 
-        touched = waiting.ranges_of(arrivals)
         known, open_lines = countries.read(touched), waiting.read(touched).unionByName(new_lines)
         # The totals are committed first, so that a replay still finds the lines it has to count.
         if lacks(totals, batch):
@@ -76,7 +75,7 @@ def stream_genre_sales(
     both = each_once(invoices, "invoice_id").unionByName(
         each_once(lines, "invoice_line_id"), allowMissingColumns=True
     )
-    for_each_batch(both, apply, output, every)
+    for_each_batch(both, apply, output, every, touched=waiting.ranges_seen())
     return totals.read()
 
 

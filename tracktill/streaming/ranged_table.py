@@ -1,6 +1,6 @@
 """A stream's stored table in partitions by id, so that a batch costs only what it touches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,10 @@ class RangedTable:
     def ranges_of(self, rows: DataFrame) -> list[int]:
         return [number for (number,) in rows.select(self._range).distinct().collect()]
 
+    def ranges_seen(self) -> Column:
+        """The ranges of some rows as an aggregate, to be measured in a pass that is made anyway."""
+        return F.collect_set(self._range)
+
     def read(self, ranges: list[int] | None = None) -> DataFrame:
         """The rows of some ranges, by default all. No other range's files are even listed."""
         rows = self._table.read() if ranges is None else self._table.read_partitions(ranges)
