@@ -67,6 +67,17 @@ def test_top_partners(baskets, k):
     assert_same_rows(rows_of(baskets.top_partners(k)), expected)
 
 
+@pytest.mark.parametrize("block_size", [1000, 6])
+def test_owners_are_kept_and_change_no_count(spark, block_size):
+    owners = {basket: [[None], [basket % 5], [1, None, 2]][basket % 3] for basket in CONTENTS}
+    rows = [(n, item, owner) for n in CONTENTS for item in CONTENTS[n] for owner in owners[n]]
+    holdings = small_table(spark, rows * 2, "basket long, item long, owner long")
+    baskets = Baskets.of(holdings, block_size=block_size).materialized()
+    owned = baskets.owned().select(F.explode("items"), "owner")
+    assert_same_rows(rows_of(owned), [row[1:] for row in rows if row[2] is not None])
+    assert_same_rows(rows_of(baskets.pair_counts()), [(*key, n) for key, n in together(2).items()])
+
+
 def test_a_giant_basket_counts_in_full_without_being_paired_up(spark):
     """Pairing up this basket would make twenty billion rows."""
     giant = spark.range(200_000).select(F.lit(0).alias("basket"), F.col("id").alias("item"))

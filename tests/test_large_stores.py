@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparison import assert_matches_sql, plan_of, sql_for
 from tests.stores import artist_catalogue, invoice, line, write_store
+from tracktill import scratch
 from tracktill.jobs import report_run
 from tracktill.jobs.ledger_close import sales_ledger_close
 from tracktill.jobs.sales_fact import sales_fact_build
@@ -144,6 +145,34 @@ def test_album_votes_are_counted_where_the_customer_lies(checked_plans):
     assert not re.search(r"hashpartitioning\(customer_id#\w+, partner", plans)
 
 
+def test_suggestions_store_no_row_per_line_to_read_again(spark, even, checked_plans, monkeypatch):
+    sizes, write = [], scratch._write_scratch
+
+    def noting_the_size(*arguments):
+        stored, folder = write(*arguments)
+        sizes.append(stored.count())
+        return stored, folder
+
+    monkeypatch.setattr(scratch, "_write_scratch", noting_the_size)
+    checked_plans(recommendations.customer_album_suggestions, even)
+    assert sorted(sizes) == [27, 120]
+
+
+@pytest.mark.parametrize("copies", [2, 600], ids=["ordinary", "long invoices"])
+def test_suggestions_from_odd_invoices(spark, make_store, copies):
+    """Invoice 1 names two buyers, invoice 2 none, and invoice 9 never came."""
+    buyers = [(1, 7), (1, 8), (2, None), (3, 7), (3, 7), (4, 9), (None, 9)]
+    tracks = {1: [0, 1], 2: [1, 2, None], 3: [3], 4: [0, 99], 9: [0, 3], None: [0, 2]}
+    sold = [(number, track) for number in tracks for track in tracks[number]]
+    store = make_store(
+        **artist_catalogue(4),
+        invoice=[invoice(number, customer) for number, customer in buyers],
+        invoice_line=[line(n, *sale) for n, sale in enumerate(sold)] * copies,
+    )
+    found = recommendations.customer_album_suggestions(spark, store)
+    assert sorted(found.collect()) == [(7, 1, 2, 1), (8, 1, 2, 1), (9, 1, 1, 1)]
+
+
 def test_genre_leaders_are_found_in_bounded_tasks(checked_plans):
     plans = checked_plans(genres.genre_leadership)
     assert dealt_by("invoice_id", plans)

customer_album_suggestions: read purchases as one row per invoice

Symptom: The purchases were stored with a row per line and read back seven times, and the baskets were shuffled once more only to be sampled.
Evidence: On 7.4 million lines it read 79,911,426 rows in 19 scans and 49 stages and shuffled 731 MB; the largest task held 285 MB, and it took 1,041 CPU seconds a GB.
Fix: Baskets now keep their owners, so partners and owned albums both come from one stored row per invoice. It is sampled where it lies and dealt by customer once, with task counts set so that none holds more than before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2030 -> 1681 s, shuffle 8.03 -> 8.20 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 2.57 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 9028 -> 7172 s, shuffle 52.55 -> 55.56 GB, spill 0.08 -> 0.08 GB, read 26.23 -> 14.66 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 1409 -> 906 MB; with hot keys, at 1 GB of input CPU 1852 -> 1841 s, shuffle 6.11 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 4.13 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 966 -> 966 MB.

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracktill.operators.joins import broadcast_if_few
@@ -38,7 +38,7 @@ class Baskets:
 
     ``sets`` has the ``items`` of each ordinary basket, and ``wide`` the distinct holdings of all
     others with the basket's ``width``. ``giants`` lists the widest of those, in order. The pairs
-    in the sets fill so many ``tasks``.
+    in the sets fill so many ``tasks``. Once ``stored``, the sets are read from a table.
     """
 
     count: int
@@ -47,6 +47,7 @@ class Baskets:
     wide: DataFrame | None = None
     giants: Sequence = ()
     tasks: int = 1
+    stored: bool = False
 
     @classmethod
     def of(
@@ -56,6 +57,9 @@ class Baskets:
 
         If the holdings come from joining lines to a catalogue, pass the ``count`` of lines per
         ``basket`` as ``sizes``. They are cheaper to measure, and include the baskets without items.
+
+        A third column, ``owner``, is kept for :meth:`owned`. It may be null, and a basket with
+        several owners belongs wholly to each.
         """
         sizes = holdings.groupBy("basket").count() if sizes is None else sizes
         too_long = F.col("count") > block_size
@@ -66,7 +70,12 @@ class Baskets:
             return cls(count, block_size, _as_sets(holdings, tasks), tasks=tasks)
 
         long_baskets = broadcast_if_few(materialize(sizes.where(too_long).select("basket")), n_long)
-        wide = materialize(holdings.join(long_baskets, "basket", "left_semi").distinct())
+        owners = _owners(holdings)
+        if owners:
+            # Finding the owners takes a join of its own, which the two routes should not repeat.
+            holdings = materialize(holdings)
+        wide = holdings.join(long_baskets, "basket", "left_semi").distinct()
+        wide = materialize(wide.groupBy("basket", "item").agg(*owners) if owners else wide)
         widths = materialize(wide.groupBy("basket").agg(F.count("*").alias("width")))
         giants = widths.where(F.col("width") > block_size).orderBy(F.desc("width"), "basket")
         return cls(
@@ -85,7 +94,14 @@ class Baskets:
 
     def materialized(self) -> Baskets:
         """The same baskets, gathered only once for several questions."""
-        return replace(self, sets=materialize(self.sets))
+        return self if self.stored else replace(self, sets=materialize(self.sets), stored=True)
+
+    def owned(self) -> DataFrame:
+        """Each known ``owner`` and short lists of ``items``, which name an item once per basket."""
+        lists = self.sets.select("owners", "items")
+        if self.wide is not None:
+            lists = lists.union(self.wide.select("owners", F.array("item")))
+        return lists.select(F.explode("owners").alias("owner"), "items")
 
     def item_counts(self) -> DataFrame:
         """``item`` and the number of ``baskets`` that hold it."""
@@ -103,14 +119,7 @@ class Baskets:
 
         An item may be named in its own lists.
         """
-        sets = self.sets.where(F.size("items") > 1)
-        if self.many_pairs:
-            sets = sets.repartition(self.tasks, "basket")
-        lists = sets.select(F.explode("items").alias("item"), F.col("items").alias("partners"))
-        if self.wide is None:
-            return lists
-        wide = both_ways(self._wide_pairs(skip=()))
-        return lists.union(wide.select("item", F.array("partner")))
+        return self._dealt()._companions()
 
     def pair_counts(self, min_baskets: int = 1) -> DataFrame:
         """``item1`` < ``item2`` and the number of baskets that hold them ``together``.
@@ -131,9 +140,12 @@ class Baskets:
 
         if self.many_pairs and not self.giants:
             # Many pairs travel once, as lists, and are counted and ranked where their item lies.
-            companions = self.materialized().companions()
-            return by_item(companions).apply(lambda lists: best(partner_counts(lists)), companions)
-        counts = both_ways(_count(self._pairs(skip=self.giants), "item1", "item2"))
+            baskets = self.materialized()
+            layout = by_item(baskets._companions())
+            # A sample can miss the few long baskets, and each pair is counted from both its ends.
+            layout = replace(layout, tasks=max(layout.tasks, 2 * self.tasks))
+            return layout.apply(lambda lists: best(partner_counts(lists)), baskets.companions())
+        counts = both_ways(_count(self._dealt()._pairs(skip=self.giants), "item1", "item2"))
         if self.giants:
             hopefuls = self._best_partners_in_giants(k).withColumn("together", F.lit(0))
             counts = (
@@ -169,12 +181,26 @@ class Baskets:
         counts = counts.select(*[ordered[n].alias(names[n]) for n in range(3)], "together")
         return self._credit(counts, names, giants).where(F.col("together") >= min_baskets)
 
+    def _dealt(self) -> Baskets:
+        """Stored sets are read in tasks sized by their bytes; this sizes them by their pairs."""
+        if not (self.stored and self.many_pairs):
+            return self
+        return replace(self, sets=self.sets.repartition(self.tasks, "basket"))
+
+    def _companions(self) -> DataFrame:
+        sets = self.sets.where(F.size("items") > 1)
+        lists = sets.select(F.explode("items").alias("item"), F.col("items").alias("partners"))
+        if self.wide is None:
+            return lists
+        wide = both_ways(self._wide_pairs(skip=()))
+        return lists.union(wide.select("item", F.array("partner")))
+
     def _giants_below(self, min_baskets: int) -> Sequence:
         return self.giants[: max(min_baskets - 1, 0)]
 
     def _pairs(self, skip: Sequence) -> DataFrame:
         """``basket``, ``item1`` < ``item2``, once each, for all baskets but those to ``skip``."""
-        pairs = pairs_in_sets(self.sets)
+        pairs = pairs_in_sets(self.sets.select("basket", "items"))
         return pairs if self.wide is None else pairs.unionByName(self._wide_pairs(skip))
 
     def _wide_pairs(self, skip: Sequence) -> DataFrame:
@@ -264,7 +290,12 @@ def _as_sets(ordinary: DataFrame, tasks: int = 1) -> DataFrame:
     items = F.sort_array(F.collect_set("item"))
     many = tasks > ordinary.sparkSession.sparkContext.defaultParallelism
     dealt = ordinary.repartition(tasks, "basket") if many else ordinary.repartition("basket")
-    return dealt.groupBy("basket").agg(items.alias("items"))
+    return dealt.groupBy("basket").agg(items.alias("items"), *_owners(ordinary))
+
+
+def _owners(holdings: DataFrame) -> list[Column]:
+    """The aggregate that keeps the ``owners`` of a basket, if the holdings name any."""
+    return [F.collect_set("owner").alias("owners")] if "owner" in holdings.columns else []
 
 
 def _count(rows: DataFrame, *members: str) -> DataFrame:
