@@ -3,12 +3,14 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
+from tracktill.operators import layout
 from tracktill.operators.baskets import Baskets
 from tracktill.operators.similarity import candidate_pairs, similar_sets
 from tracktill.scratch import small_table
@@ -53,6 +55,17 @@ def test_trios(baskets, least):
     assert_same_rows(rows_of(baskets.trio_counts(least)), expected)
 
 
+@pytest.mark.parametrize("block_size", [1000, 30, 6], ids=["ordinary", "wide", "many followers"])
+def test_trios_of_many_pairs_with_hot_items(spark, monkeypatch, block_size):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 60)
+    rows = [(basket, item) for basket, items in CONTENTS.items() for item in items * 2]
+    holdings = small_table(spark, rows, "basket long, item long")
+    stored = Baskets.of(holdings, block_size=block_size).materialized()
+    baskets = replace(stored, tasks=spark.sparkContext.defaultParallelism + 1)
+    expected = [(*trio, n) for trio, n in together(3).items() if n >= 3]
+    assert_same_rows(rows_of(baskets.trio_counts(3)), expected)
+
+
 @pytest.mark.parametrize("k", [1, 5])
 def test_top_partners(baskets, k):
     partners = defaultdict(list)

@@ -225,6 +225,17 @@ def test_partners_are_counted_and_ranked_where_their_track_lies(checked_plans):
     assert "ShuffledHashJoin [track_id" in plans
 
 
+def test_trios_are_counted_in_bounded_tasks_without_sorting_pairs(checked_plans, make_store):
+    """Among the lines are a hit, repeated rows, and null or unknown invoices and tracks."""
+    sold = [(n, track) for n in range(300) for track in [0, *range(n % 8, n % 8 + 5)]]
+    sold += [(None, 1), (None, 2), (None, 3)] * 12 + [(1, None), (2, 99)]
+    lines = [line(n, *sale) for n, sale in enumerate(sold)]
+    store = make_store(**artist_catalogue(12), invoice_line=lines + lines[:40])
+    plans = checked_plans(affinity.frequent_artist_trios, store)
+    assert dealt_by("item", plans)
+    assert not re.search(r"hashpartitioning\(item1#\w+, item2", plans)
+
+
 def test_album_pairs_are_put_in_order_before_they_are_named(spark, lopsided, checked_plans):
     plans = checked_plans(affinity.album_affinity)
     assert re.search(r"(?s)BroadcastHashJoin \[item1.*rangepartitioning", plans)

frequent_artist_trios: count pairs and trios in bounded tasks

Symptom: Large stores spilled to disk, because all pairs of artists were counted, sorted for a join and regrouped by basket in tasks that Spark sized by compressed bytes.
Evidence: On 7.4 million lines, too few to spill, the largest task already held 168 MB; 14.2 million pairs were sorted, 519 MB shuffled, and it took 1,225 CPU seconds a GB.
Fix: Baskets travel as lists to their artists, in a number of tasks that follows the pairs, and pairs and trios are counted there without a sort. The baskets of hit artists stay where they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1145 -> 811 s, shuffle 5.74 -> 4.44 GB, spill 0.97 -> 0.00 GB, read 1.03 -> 1.29 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 772 -> 168 MB; at 6 GB of input CPU 6475 -> 3689 s, shuffle 37.23 -> 29.94 GB, spill 6.61 -> 0.29 GB, read 6.58 -> 8.33 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 1208 -> 839 MB; with hot keys, at 1 GB of input CPU 935 -> 630 s, shuffle 3.78 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.62 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 539 -> 168 MB.

@@ -18,10 +18,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracktill.operators.joins import broadcast_if_few
+from tracktill.operators.joins import broadcast_if_few, hashed
 from tracktill.operators.layout import Layout, tasks_for
 from tracktill.operators.ranking import top_per_group
-from tracktill.scratch import materialize, small_table
+from tracktill.scratch import materialize, materialize_and_measure, small_table
 
 BLOCK_SIZE = 1_000
 
@@ -121,14 +121,19 @@ class Baskets:
         """
         return self._dealt()._companions()
 
-    def pair_counts(self, min_baskets: int = 1) -> DataFrame:
+    def pair_counts(self, min_baskets: int = 1, layout: Layout | None = None) -> DataFrame:
         """``item1`` < ``item2`` and the number of baskets that hold them ``together``.
 
         A pair that reaches ``min_baskets`` also occurs outside any ``min_baskets - 1`` baskets, so
-        that many giants need not be paired up.
+        that many giants need not be paired up. With a ``layout`` by item, the pairs travel as lists
+        and are counted where their first item lies.
         """
         giants = self._giants_below(min_baskets)
-        counts = _count(self._pairs(skip=giants), "item1", "item2")
+        if layout:
+            lists = self._dealt()._later_partners(skip=giants)
+            counts = layout.apply(partner_counts, lists).toDF("item1", "item2", "together")
+        else:
+            counts = _count(self._pairs(skip=giants), "item1", "item2")
         counts = self._credit(counts, ["item1", "item2"], giants)
         return counts.where(F.col("together") >= min_baskets)
 
@@ -162,25 +167,59 @@ class Baskets:
         All three pairs of such a trio are frequent themselves. It is counted from its anchor, the
         member with the fewest frequent partners, by pairing up the anchor's partners in each
         basket. A hit that goes with everything is thus hardly ever an anchor.
+
+        An ordinary basket travels to each of its items as one list, which is cut down to that
+        item's followers and counted in place, so no task has to sort or regroup the pairs.
         """
         giants = self._giants_below(min_baskets)
-        frequent = materialize(self.pair_counts(min_baskets).drop("together"))
-        followers = (
-            self._pairs(skip=giants)
-            .join(_anchored(frequent), ["item1", "item2"])
-            .select(F.struct("basket", "anchor").alias("basket"), F.col("follower").alias("item"))
+        layout = self._pair_layout(skip=giants) if self.many_pairs else None
+        frequent = materialize(self.pair_counts(min_baskets, layout).drop("together"))
+        anchored = _anchored(frequent)
+        followers, seen = materialize_and_measure(
+            _follower_lists(anchored),
+            longest=F.zeroifnull(F.max(F.size("followers"))),
+            total=F.zeroifnull(F.sum(F.size("followers"))),
         )
-        if self.wide is None:
-            around_anchors = Baskets(self.count, self.block_size, _as_sets(followers))
+        if seen["longest"] > self.block_size:
+            # Going through such lists for every basket would cost more than joining its pairs.
+            trios = self._trios_of_pairs(self._pairs(skip=giants), anchored, frequent)
+            counts = _count(trios, "anchor", "item1", "item2")
         else:
-            around_anchors = Baskets.of(materialize(followers), block_size=self.block_size)
-        trios = around_anchors._pairs(skip=()).join(frequent, ["item1", "item2"], "left_semi")
-        counts = _count(trios, "basket.anchor", "item1", "item2")
+            lists = _partner_lists(self._dealt().sets.where(F.size("items") > 2))
+            if self.wide is not None:
+                trios = self._trios_of_pairs(self._wide_pairs(skip=giants), anchored, frequent)
+                lists = lists.union(trios.select("anchor", F.array("item1", "item2")))
+            if layout:
+                counts = layout.apply(_count_in_place, lists, followers, if_hot=_count_for_hits)
+            else:
+                counts = _count_by_anchor(lists, broadcast_if_few(followers, seen["total"]))
+        counts = counts.where(F.col("together") >= min_baskets - len(giants))
         ordered = F.sort_array(F.array("anchor", "item1", "item2"))
         names = ["item1", "item2", "item3"]
         counts = counts.select(*[ordered[n].alias(names[n]) for n in range(3)], "together")
         return self._credit(counts, names, giants).where(F.col("together") >= min_baskets)
 
+    def _trios_of_pairs(
+        self, pairs: DataFrame, anchored: DataFrame, frequent: DataFrame
+    ) -> DataFrame:
+        """An ``anchor`` and its followers ``item1`` < ``item2``, once per basket of ``pairs``."""
+        followers = pairs.join(anchored, ["item1", "item2"]).select(
+            F.struct("basket", "anchor").alias("basket"), F.col("follower").alias("item")
+        )
+        if self.wide is None:
+            around_anchors = Baskets(self.count, self.block_size, _as_sets(followers))
+        else:
+            around_anchors = Baskets.of(materialize(followers), block_size=self.block_size)
+        trios = around_anchors._pairs(skip=()).join(frequent, ["item1", "item2"], "left_semi")
+        return trios.select("basket.anchor", "item1", "item2")
+
+    def _pair_layout(self, skip: Sequence) -> Layout:
+        """How to deal out items so that a task gets no more pairs than it has room for rows."""
+        held = self.sets.select(F.explode("items").alias("item"), F.size("items").alias("width"))
+        if self.wide is not None:
+            held = held.union(self._wide_but(skip).select("item", "width"))
+        return Layout.of(held, "item", F.col("width") / 2)
+
     def _dealt(self) -> Baskets:
         """Stored sets are read in tasks sized by their bytes; this sizes them by their pairs."""
         if not (self.stored and self.many_pairs):
@@ -188,13 +227,24 @@ class Baskets:
         return replace(self, sets=self.sets.repartition(self.tasks, "basket"))
 
     def _companions(self) -> DataFrame:
-        sets = self.sets.where(F.size("items") > 1)
-        lists = sets.select(F.explode("items").alias("item"), F.col("items").alias("partners"))
+        lists = _partner_lists(self.sets.where(F.size("items") > 1))
         if self.wide is None:
             return lists
         wide = both_ways(self._wide_pairs(skip=()))
         return lists.union(wide.select("item", F.array("partner")))
 
+    def _later_partners(self, skip: Sequence) -> DataFrame:
+        """The same pairs as :meth:`_pairs`, as ``item`` and short lists of higher ``partners``."""
+        lists = (
+            self.sets.where(F.size("items") > 1)
+            .select("items", F.posexplode("items").alias("place", "item"))
+            .where(F.col("place") + 1 < F.size("items"))
+            .select("item", _later_items().alias("partners"))
+        )
+        if self.wide is None:
+            return lists
+        return lists.union(self._wide_pairs(skip).select("item1", F.array("item2")))
+
     def _giants_below(self, min_baskets: int) -> Sequence:
         return self.giants[: max(min_baskets - 1, 0)]
 
@@ -203,9 +253,11 @@ class Baskets:
         pairs = pairs_in_sets(self.sets.select("basket", "items"))
         return pairs if self.wide is None else pairs.unionByName(self._wide_pairs(skip))
 
+    def _wide_but(self, skip: Sequence) -> DataFrame:
+        return self.wide.where(~F.col("basket").isin(*skip)) if skip else self.wide
+
     def _wide_pairs(self, skip: Sequence) -> DataFrame:
-        wide = self.wide.where(~F.col("basket").isin(*skip)) if skip else self.wide
-        return _pairs_by_block(wide, self.block_size)
+        return _pairs_by_block(self._wide_but(skip), self.block_size)
 
     def _masks(self, giants: Sequence) -> DataFrame:
         """``item`` and a ``mask`` with one bit for each of the ``giants`` that holds it."""
@@ -253,11 +305,10 @@ class Baskets:
 
 def pairs_in_sets(sets: DataFrame) -> DataFrame:
     """Replace ``items``, a short sorted array, by a row for each ``item1`` < ``item2`` in it."""
-    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
     return (
         sets.where(F.size("items") > 1)
         .select("*", F.posexplode("items").alias("place", "item1"))
-        .withColumn("item2", F.explode(later_items))
+        .withColumn("item2", F.explode(_later_items()))
         .drop("items", "place")
     )
 
@@ -282,6 +333,15 @@ def partner_counts(companions: DataFrame) -> DataFrame:
     return _count(pairs.where(F.col("item") != F.col("partner")), "item", "partner")
 
 
+def _later_items() -> Column:
+    """The ``items`` after the one at the zero-based ``place``."""
+    return F.slice("items", F.col("place") + 2, F.size("items"))
+
+
+def _partner_lists(sets: DataFrame) -> DataFrame:
+    return sets.select(F.explode("items").alias("item"), F.col("items").alias("partners"))
+
+
 def _as_sets(ordinary: DataFrame, tasks: int = 1) -> DataFrame:
     """Shuffles the plain rows, which for baskets of checked size is cheaper than partial sets.
 
@@ -318,6 +378,34 @@ def _anchored(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _follower_lists(anchored: DataFrame) -> DataFrame:
+    """The sorted ``followers`` of each ``item`` that has several.
+
+    No follower is in fewer pairs than its anchor, so n pairs give at most the root of 2n per list.
+    """
+    return (
+        anchored.groupBy(F.col("anchor").alias("item"))
+        .agg(F.sort_array(F.collect_list("follower")).alias("followers"))
+        .where(F.size("followers") > 1)
+    )
+
+
+def _count_by_anchor(lists: DataFrame, followers: DataFrame) -> DataFrame:
+    """How often an ``anchor`` has its followers ``item1`` < ``item2`` in one list of partners."""
+    present = F.array_intersect("followers", "partners").alias("items")
+    sets = lists.join(followers, "item").select(F.col("item").alias("anchor"), present)
+    return _count(pairs_in_sets(sets), "anchor", "item1", "item2")
+
+
+def _count_in_place(lists: DataFrame, followers: DataFrame) -> DataFrame:
+    return _count_by_anchor(lists, hashed(followers))
+
+
+def _count_for_hits(lists: DataFrame, followers: DataFrame) -> DataFrame:
+    """Hot items are few and have one short list each, so their baskets stay where they are."""
+    return _count_by_anchor(lists, F.broadcast(followers))
+
+
 def _pairs_by_block(wide: DataFrame, block_size: int) -> DataFrame:
     """The pairs of wide baskets, with each two blocks of a basket as one unit of work."""
     n_blocks = F.ceil(F.col("width") / block_size)
